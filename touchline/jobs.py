@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans import cleanse as C
 from touchline.plans import marts as M
+from touchline.plans import match_analytics as MA
+from touchline.plans import team_analytics as TA
 from touchline.sources import raw as R
 from touchline.sources.catalog import Lakehouse
 
@@ -91,3 +93,131 @@ def foul_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_card_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.match_card_totals(_matches(spark, data_dir))
+
+
+# --- match and team analytics ----------------------------------------------------------------
+
+
+def goals_by_calendar_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MA.goals_by_calendar_period(_matches(spark, data_dir))
+
+
+def kickoff_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MA.kickoff_hour_profile(_matches(spark, data_dir))
+
+
+def scoreline_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MA.scoreline_frequencies(_matches(spark, data_dir))
+
+
+def half_time_full_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MA.half_time_full_time(_matches(spark, data_dir))
+
+
+def competition_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MA.competition_season_summary(_matches(spark, data_dir))
+
+
+def goals_by_time_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MA.goals_by_time_window(_matches(spark, data_dir))
+
+
+def xg_by_game_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MA.xg_by_game_week(_matches(spark, data_dir))
+
+
+def distinct_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MA.distinct_teams(_matches(spark, data_dir))
+
+
+def goal_timing_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MA.goal_timing_consistency(_matches(spark, data_dir))
+
+
+def card_count_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MA.card_count_consistency(_matches(spark, data_dir))
+
+
+def team_match_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TA.team_match_rows(_matches(spark, data_dir))
+
+
+def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TA.league_table(_matches(spark, data_dir))
+
+
+def standings_by_game_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TA.standings_by_game_week(_matches(spark, data_dir))
+
+
+def team_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TA.team_form(_matches(spark, data_dir))
+
+
+def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TA.head_to_head(_matches(spark, data_dir))
+
+
+def team_gameweek_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TA.team_gameweek_profile(_matches(spark, data_dir))
+
+
+def season_card_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TA.season_card_extremes(_matches(spark, data_dir))
+
+
+def goals_by_half_per_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TA.goals_by_half_per_team(_matches(spark, data_dir))
+
+
+def top_scoring_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TA.top_scoring_teams(_matches(spark, data_dir))
+
+
+def team_shooting_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TA.team_shooting_profile(_matches(spark, data_dir))
+
+
+def cards_by_half_per_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TA.cards_by_half_per_team(_matches(spark, data_dir))
+
+
+def referee_card_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TA.referee_card_leaders(_matches(spark, data_dir))
+
+
+def over_under_btts_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TA.over_under_btts_rates(_matches(spark, data_dir))
+
+
+def first_goal_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TA.first_goal_advantage(_matches(spark, data_dir))
+
+
+def possession_vs_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TA.possession_vs_result(_matches(spark, data_dir))
+
+
+def average_attendance_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TA.average_attendance_by_team(_matches(spark, data_dir))
+
+
+def peak_attendance_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TA.peak_attendance_by_team(_matches(spark, data_dir))
+
+
+def rivalry_attendance_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TA.rivalry_attendance_uplift(_matches(spark, data_dir))
+
+
+def home_fortress_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TA.home_fortress_ranking(_matches(spark, data_dir))
+
+
+def ground_conceded_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TA.ground_conceded_record(_matches(spark, data_dir))
+
+
+def stoppage_time_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Added-time goals need the raw timing texts of each match's chosen delivery."""
+    return TA.stoppage_time_goals(cleansed_matches(spark, data_dir, keep=C.TIMING_COLUMNS_RAW))

@@ -43,6 +43,7 @@ OPTIONAL_COUNTS = [
 ]
 
 TIMING_COLUMNS = ["home_team_goal_timings", "away_team_goal_timings"]
+TIMING_COLUMNS_RAW = tuple(TIMING_COLUMNS)
 
 # Columns of the cleansed matches table, in order.
 MATCH_COLUMNS = [
