@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.plans import cleanse as C
 from touchline.plans import marts as M
 from touchline.plans import match_analytics as MA
+from touchline.plans import players as PL
+from touchline.plans import quality as Q
+from touchline.plans import teams as T
 from touchline.plans import team_analytics as TA
+from touchline.operators.profile import columns_below_max as _below_max
+from touchline.operators.profile import columns_with_nulls as _with_nulls
+from touchline.operators.profile import total_nulls as _total_nulls
 from touchline.sources import raw as R
 from touchline.sources.catalog import Lakehouse
 
@@ -221,3 +227,121 @@ def ground_conceded_record(spark: SparkSession, data_dir: str) -> DataFrame:
 def stoppage_time_goals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Added-time goals need the raw timing texts of each match's chosen delivery."""
     return TA.stoppage_time_goals(cleansed_matches(spark, data_dir, keep=C.TIMING_COLUMNS_RAW))
+
+
+# --- players ---------------------------------------------------------------------------------
+
+
+def _players(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.read_raw(spark, data_dir, R.PLAYERS)
+
+
+def cleanse_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed players table; overwrites ``cleansed.players``."""
+    lake = Lakehouse(spark)
+    return lake.overwrite(PL.cleanse_players(_players(spark, data_dir)), lake.cleansed, "players")
+
+
+def def_stats_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Defender table; overwrites ``cleansed.def_stats_dim``."""
+    lake = Lakehouse(spark)
+    return lake.overwrite(PL.def_stats_dim(_players(spark, data_dir)), lake.cleansed, "def_stats_dim")
+
+
+def goalkeeper_stats_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PL.goalkeeper_stats_dim(_players(spark, data_dir))
+
+
+def midfielder_stats_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PL.midfielder_stats_dim(_players(spark, data_dir))
+
+
+def forward_stats_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PL.forward_stats_dim(_players(spark, data_dir))
+
+
+def discipline_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PL.discipline_dim(_players(spark, data_dir))
+
+
+def top_decile_players_over_30(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PL.top_decile_players_over_30(_players(spark, data_dir))
+
+
+def player_scoring_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PL.player_scoring_leaders(_players(spark, data_dir))
+
+
+def player_transfers_within_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PL.player_transfers_within_season(_players(spark, data_dir))
+
+
+def player_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PL.player_career_summary(_players(spark, data_dir))
+
+
+def squad_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PL.squad_age_profile(_players(spark, data_dir))
+
+
+def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PL.approx_distinct_players(_players(spark, data_dir))
+
+
+# --- teams -----------------------------------------------------------------------------------
+
+
+def cleanse_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed team season table (latest delivery per team); overwrites ``cleansed.teams``."""
+    lake = Lakehouse(spark)
+    return lake.overwrite(T.cleanse_teams(R.read_raw(spark, data_dir, R.TEAMS)), lake.cleansed, "teams")
+
+
+def team_stats_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    teams = T.cleanse_teams(R.read_raw(spark, data_dir, R.TEAMS))
+    return T.team_stats_reconciliation(teams, _matches(spark, data_dir))
+
+
+# --- data quality ----------------------------------------------------------------------------
+
+
+def _raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.profile_tables({name: R.read_raw(spark, data_dir, name) for name in R.RAW_TABLES})
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _raw_profile(spark, data_dir)
+
+
+def total_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _total_nulls(_raw_profile(spark, data_dir))
+
+
+def columns_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _with_nulls(_raw_profile(spark, data_dir))
+
+
+def columns_below_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _below_max(Q.profile_tables({R.PLAYERS: _players(spark, data_dir)}))
+
+
+def columns_below_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.columns_below_count(R.read_raw(spark, data_dir, R.MATCHES), R.read_competitions(spark, data_dir))
+
+
+def clean_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.clean_column_names(spark, R.read_raw(spark, data_dir, R.MATCHES), _players(spark, data_dir))
+
+
+def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.infer_column_types(_players(spark, data_dir), R.read_raw(spark, data_dir, R.TEAMS))
+
+
+def season_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = R.read_raw(spark, data_dir, R.MATCHES)
+    validated = C.validate(raw)
+    return Q.season_completeness(raw, C.cleanse_validated(validated), validated, R.read_competitions(spark, data_dir))
+
+
+def late_match_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.late_match_deliveries(R.read_raw(spark, data_dir, R.MATCHES))

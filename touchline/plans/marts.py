@@ -2,8 +2,8 @@
 
 Every product is computed per competition season (the *scope*), so one job covers all leagues.
 Team totals read each match once: the match is reshaped into its two sides (a narrow ``inline``),
-aggregated with map-side partial sums, and shuffled once on (scope, team).  The reference's
-home-total/away-total inner join becomes conditional sums plus a "seen at both venues" filter.
+aggregated with map-side partial sums, and shuffled once on (scope, team).  Joining home totals
+to away totals becomes conditional sums plus a "seen at both venues" filter, one shuffle instead of three.
 """
 
 from __future__ import annotations
@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 from touchline.functions import parsing as P
 from touchline.operators.relational import SCOPE, arg_max, arg_min, number_within, team_rows
 
-HOME = F.col("venue") == "home"
-AWAY = F.col("venue") == "away"
+
+def _home() -> F.Column:
+    return F.col("venue") == "home"
+
+
+def _away() -> F.Column:
+    return F.col("venue") == "away"
 
 
 def _venue_totals(matches: DataFrame, measure: str, home_name: str, away_name: str) -> DataFrame:
@@ -27,10 +32,10 @@ def _venue_totals(matches: DataFrame, measure: str, home_name: str, away_name: s
     return (
         rows.groupBy(*SCOPE, "team_name")
         .agg(
-            F.sum(F.when(HOME, F.col(measure))).alias(home_name),
-            F.sum(F.when(AWAY, F.col(measure))).alias(away_name),
-            F.max(HOME.cast("int")).alias("_home"),
-            F.max(AWAY.cast("int")).alias("_away"),
+            F.sum(F.when(_home(), F.col(measure))).alias(home_name),
+            F.sum(F.when(_away(), F.col(measure))).alias(away_name),
+            F.max(_home().cast("int")).alias("_home"),
+            F.max(_away().cast("int")).alias("_away"),
         )
         .where((F.col("_home") == 1) & (F.col("_away") == 1))
         .drop("_home", "_away")

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from touchline.operators.relational import SCOPE, team_rows
 
-CARDS = (F.col("home_team_yellow_cards") + F.col("away_team_yellow_cards")
-         + F.col("home_team_red_cards") + F.col("away_team_red_cards"))
+def cards() -> F.Column:
+    """All four card columns of a match summed (a red card counts once)."""
+    return (F.col("home_team_yellow_cards") + F.col("away_team_yellow_cards")
+            + F.col("home_team_red_cards") + F.col("away_team_red_cards"))
 
 
 def goals_by_calendar_period(matches: DataFrame) -> DataFrame:
@@ -30,7 +32,7 @@ def kickoff_hour_profile(matches: DataFrame) -> DataFrame:
     return matches.groupBy(*SCOPE, "hour").agg(
         F.count(F.lit(1)).alias("matches"),
         F.sum("total_goal_count").alias("goals"),
-        F.sum(CARDS).alias("cards"),
+        F.sum(cards()).alias("cards"),
         F.avg("attendance").alias("avg_attendance"),
     )
 
@@ -67,7 +69,7 @@ def competition_season_summary(matches: DataFrame) -> DataFrame:
         F.avg((h == a).cast("double")).alias("draw_share"),
         F.avg((h < a).cast("double")).alias("away_win_share"),
         F.avg("attendance").alias("avg_attendance"),
-        F.avg(CARDS).alias("cards_per_match"),
+        F.avg(cards()).alias("cards_per_match"),
     )
 
 

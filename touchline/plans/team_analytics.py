@@ -15,7 +15,11 @@ from touchline.functions import parsing as P
 from touchline.operators.relational import SCOPE, arg_max, arg_min, number_within, safe_ratio, team_rows
 
 TEAM = [*SCOPE, "team_name"]
-TABLE_ORDER = [F.desc("points"), F.desc("goal_difference"), F.desc("goals_for"), F.asc("team_name")]
+
+
+def table_order() -> list[F.Column]:
+    """League table order: points, goal difference and goals for descending, then team name."""
+    return [F.desc("points"), F.desc("goal_difference"), F.desc("goals_for"), F.asc("team_name")]
 
 
 def team_match_rows(matches: DataFrame) -> DataFrame:
@@ -40,7 +44,7 @@ def league_table(matches: DataFrame) -> DataFrame:
     t = t.withColumn("goal_difference", F.col("goals_for") - F.col("goals_against")).withColumn(
         "points", 3 * F.col("won") + F.col("drawn")
     )
-    t = number_within(t, "position", SCOPE, TABLE_ORDER)
+    t = number_within(t, "position", SCOPE, table_order())
     return t.select(*TEAM, "played", "won", "drawn", "lost", "goals_for", "goals_against", "goal_difference",
                     "points", "position")
 
@@ -67,7 +71,7 @@ def standings_by_game_week(matches: DataFrame) -> DataFrame:
         *TEAM, "game_week", cum("w_played").alias("played"), cum("w_points").alias("points"),
         cum("w_for").alias("goals_for"), (cum("w_for") - cum("w_against")).alias("goal_difference"),
     )
-    g = number_within(g, "position", [*SCOPE, "game_week"], TABLE_ORDER)
+    g = number_within(g, "position", [*SCOPE, "game_week"], table_order())
     return g.select(*TEAM, "game_week", "played", "points", "goals_for", "goal_difference", "position")
 
 
