@@ -7,6 +7,9 @@ overwrite that table and return it read back from storage.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans import cleanse as C
@@ -20,7 +23,9 @@ from touchline.operators.profile import columns_below_max as _below_max
 from touchline.operators.profile import columns_with_nulls as _with_nulls
 from touchline.operators.profile import total_nulls as _total_nulls
 from touchline.sources import raw as R
-from touchline.sources.catalog import Lakehouse
+from touchline.plans import incremental as I
+from touchline.sources.catalog import Lakehouse, checkpoint_root
+from touchline.streaming import match_stream as S
 
 
 def cleansed_matches(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -345,3 +350,49 @@ def season_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_match_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.late_match_deliveries(R.read_raw(spark, data_dir, R.MATCHES))
+
+
+# --- incremental loads and streams -----------------------------------------------------------
+
+# Deliveries before this instant build the table; later ones are merged into it.
+UPSERT_SPLIT = dt.datetime(2019, 7, 1, tzinfo=dt.timezone.utc)
+
+
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A fresh state folder for one run of a stateful job, under the shared checkpoint root."""
+    return f"{checkpoint_root(spark)}/touchline/{name}/run-{uuid.uuid4().hex[:12]}"
+
+
+def upsert_match_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleanse deliveries before mid-2019, then merge the later ones into the stored table in batches."""
+    raw = R.read_raw(spark, data_dir, R.MATCHES)
+    return I.upsert_deliveries(spark, raw, run_dir(spark, "upsert"), UPSERT_SPLIT, later_batches=3,
+                               table_name="cleansed.matches")
+
+
+def resume_match_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load match files in landing order in batches with recorded progress."""
+    raw = R.read_raw(spark, data_dir, R.MATCHES)
+    return I.load_in_batches(spark, raw, run_dir(spark, "resume"), files_per_batch=1000,
+                             table_name="cleansed.matches")
+
+
+def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    schema = R.read_raw(spark, data_dir, R.MATCHES).schema
+    return S.raw_match_stream(spark, R.stream_glob(data_dir, R.MATCHES), schema)
+
+
+def stream_match_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = run_dir(spark, "stream_match_ingest")
+    return S.ingest_matches(spark, _raw_stream(spark, data_dir), f"{state}/table", f"{state}/checkpoint",
+                            table_name="cleansed.matches")
+
+
+def live_league_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = run_dir(spark, "live_league_table_stream")
+    return S.live_league_tables(spark, _raw_stream(spark, data_dir), f"{state}/tables", f"{state}/checkpoint")
+
+
+def daily_goals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = run_dir(spark, "daily_goals_stream")
+    return S.daily_goals(spark, _raw_stream(spark, data_dir), f"{state}/tables", f"{state}/checkpoint")
