@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans import cleanse as C
 from touchline.plans import marts as M
+from touchline.plans import lakehouse as LH
 from touchline.plans import match_analytics as MA
+from touchline.plans import models as MO
 from touchline.plans import players as PL
 from touchline.plans import quality as Q
 from touchline.plans import teams as T
@@ -396,3 +398,35 @@ def live_league_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_goals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     state = run_dir(spark, "daily_goals_stream")
     return S.daily_goals(spark, _raw_stream(spark, data_dir), f"{state}/tables", f"{state}/checkpoint")
+
+
+# --- pipeline --------------------------------------------------------------------------------
+
+
+def refresh_lakehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the layers, rebuild the cleansed tables and every mart, report stored row counts."""
+    return LH.refresh_lakehouse(spark, data_dir)
+
+
+# --- ratings, models and approximate statistics ----------------------------------------------
+
+
+def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MO.elo_ratings(_matches(spark, data_dir))
+
+
+def team_strength_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MO.team_strength_model(_matches(spark, data_dir))
+
+
+def result_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pre-match result probabilities; needs the raw odds and points-per-game texts."""
+    return MO.result_predictor(cleansed_matches(spark, data_dir, keep=MO.ODDS_COLUMNS))
+
+
+def attendance_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MO.attendance_forecast(_matches(spark, data_dir), R.read_competitions(spark, data_dir))
+
+
+def approx_attendance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MO.approx_attendance_quantiles(_matches(spark, data_dir))
