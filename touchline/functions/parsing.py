@@ -30,21 +30,31 @@ def clean_text(c: Column | str) -> Column:
     return F.when(t != "", t)
 
 
+def _unsigned(t: Column) -> Column:
+    return ~(t.startswith("+") | t.startswith("-"))
+
+
+# Digit checks avoid regular expressions: casting text to long succeeds exactly for optionally
+# signed ASCII digit strings that fit in a long (no fraction, exponent or other digits), so a cast
+# plus a sign test decides "digits only" without turning every value into a Java string.
+
+
 def is_digits(c: Column | str) -> Column:
-    """True when the trimmed text is one or more ASCII digits; NULL input gives False."""
-    return F.coalesce(F.trim(_col(c)).rlike(DIGITS), F.lit(False))
+    """True when the trimmed text is one or more ASCII digits (fitting a long); NULL gives False."""
+    t = F.trim(_col(c))
+    return F.coalesce(t.try_cast("long").isNotNull() & _unsigned(t), F.lit(False))
 
 
 def digits_to_long(c: Column | str) -> Column:
-    """Long from digit-only text after trimming, else NULL ('N/A', '1O' and NULL give NULL)."""
+    """Long from digit-only text after trimming, else NULL ('N/A', '1O', '-3' and NULL give NULL)."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(DIGITS), t.try_cast("long"))
+    return F.when(_unsigned(t), t.try_cast("long"))
 
 
 def signed_to_long(c: Column | str) -> Column:
     """Long from trimmed text of an optional '-' and digits, else NULL."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(r"^-?[0-9]+$"), t.try_cast("long"))
+    return F.when(~t.startswith("+"), t.try_cast("long"))
 
 
 def numeric_to_double(c: Column | str) -> Column:
@@ -54,20 +64,24 @@ def numeric_to_double(c: Column | str) -> Column:
 
 
 def kickoff_parts(c: Column | str) -> dict[str, Column]:
-    """Calendar fields of a kick-off text, each NULL when the text does not match the pattern."""
+    """Calendar fields of a kick-off text; ``matched`` says whether the text has the expected shape.
+
+    One regular-expression match validates the shape; the fields are then cut out with a plain
+    split on spaces and ':' (much cheaper than one regular-expression extraction per field).
+    """
     t = F.trim(_col(c))
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.regexp_extract(t, KICKOFF_PATTERN, 1))
-    hour12 = F.regexp_extract(t, KICKOFF_PATTERN, 4).try_cast("int")
-    pm = F.lower(F.regexp_extract(t, KICKOFF_PATTERN, 6)) == "pm"
-    matched = t.rlike(KICKOFF_PATTERN)
+    parts = F.split(t, " ")
+    clock = F.get(parts, 4)
+    hour12 = F.substring_index(clock, ":", 1).try_cast("int")
+    pm = F.lower(F.substring(clock, -2, 2)) == "pm"
     return {
-        "matched": F.coalesce(matched, F.lit(False)),
-        "year": F.regexp_extract(t, KICKOFF_PATTERN, 3).try_cast("int"),
-        "month": month.cast("int"),
-        "day": F.regexp_extract(t, KICKOFF_PATTERN, 2).try_cast("int"),
+        "matched": F.coalesce(t.rlike(KICKOFF_PATTERN), F.lit(False)),
+        "year": F.get(parts, 2).try_cast("int"),
+        "month": F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.get(parts, 0)).cast("int"),
+        "day": F.get(parts, 1).try_cast("int"),
         "hour12": hour12,
         "hour": (hour12 % 12) + F.when(pm, 12).otherwise(0),
-        "minute": F.regexp_extract(t, KICKOFF_PATTERN, 5).try_cast("int"),
+        "minute": F.substring(F.substring_index(clock, ":", -1), 1, 2).try_cast("int"),
     }
 
 

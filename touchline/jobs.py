@@ -8,25 +8,28 @@ overwrite that table and return it read back from storage.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import inspect
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.functions import parsing as _parsing
+from touchline.operators.profile import columns_below_max as _below_max
+from touchline.operators.profile import columns_with_nulls as _with_nulls
+from touchline.operators.profile import total_nulls as _total_nulls
 from touchline.plans import cleanse as C
-from touchline.plans import marts as M
+from touchline.plans import incremental as I
 from touchline.plans import lakehouse as LH
+from touchline.plans import marts as M
 from touchline.plans import match_analytics as MA
 from touchline.plans import models as MO
 from touchline.plans import players as PL
 from touchline.plans import quality as Q
-from touchline.plans import teams as T
 from touchline.plans import team_analytics as TA
-from touchline.operators.profile import columns_below_max as _below_max
-from touchline.operators.profile import columns_with_nulls as _with_nulls
-from touchline.operators.profile import total_nulls as _total_nulls
+from touchline.plans import teams as T
 from touchline.sources import raw as R
-from touchline.plans import incremental as I
-from touchline.sources.catalog import Lakehouse, checkpoint_root
+from touchline.sources.catalog import Lakehouse, checkpoint_root, input_fingerprint
 from touchline.streaming import match_stream as S
 
 
@@ -35,8 +38,40 @@ def cleansed_matches(spark: SparkSession, data_dir: str, keep: tuple[str, ...] =
     return C.cleanse_matches(R.read_raw(spark, data_dir, R.MATCHES), keep)
 
 
+# Raw texts some products need besides the typed columns: goal timings as written, odds and
+# pre-match points per game.
+SNAPSHOT_KEEP = (*C.TIMING_COLUMNS_RAW, *MO.ODDS_COLUMNS)
+
+
+def _code_version() -> str:
+    source = inspect.getsource(C) + inspect.getsource(_parsing)
+    return hashlib.sha1(source.encode()).hexdigest()[:12]
+
+
+def _snapshot_key(raw: DataFrame) -> str:
+    return f"{input_fingerprint(raw)}-{_code_version()}"
+
+
+def cleansed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleansed matches of a raw table, built once and then read back by every product.
+
+    Marts and analytics read the cleansed layer instead of re-cleansing raw rows per query.  The
+    snapshot key covers the raw files (path, size, modification time) and the cleansing code, so
+    a changed input or rule builds a new snapshot.
+    """
+    raw = R.read_raw(spark, data_dir, R.MATCHES)
+    return Lakehouse(spark).snapshot("cleansed_matches", _snapshot_key(raw),
+                                     lambda: C.cleanse_matches(raw, SNAPSHOT_KEEP))
+
+
+def quarantine_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined raw match rows, materialized once per raw input like the cleansed matches."""
+    raw = R.read_raw(spark, data_dir, R.MATCHES)
+    return Lakehouse(spark).snapshot("match_quarantine", _snapshot_key(raw), lambda: C.quarantine(C.validate(raw)))
+
+
 def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.cleansed_view(cleansed_matches(spark, data_dir))
+    return C.cleansed_view(cleansed_snapshot(spark, data_dir))
 
 
 # --- cleansed layer --------------------------------------------------------------------------
@@ -45,15 +80,15 @@ def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleanse_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate raw match rows, keep the latest delivery per match, overwrite ``cleansed.matches``."""
     lake = Lakehouse(spark)
-    stored = lake.overwrite(cleansed_matches(spark, data_dir), lake.cleansed, "matches")
+    cleansed = cleansed_snapshot(spark, data_dir).drop(*[f"raw_{c}" for c in SNAPSHOT_KEEP])
+    stored = lake.overwrite(cleansed, lake.cleansed, "matches")
     return C.cleansed_view(stored)
 
 
 def quarantine_match_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw match rows failing validation with the first failing rule; overwrites ``cleansed.match_quarantine``."""
     lake = Lakehouse(spark)
-    rows = C.quarantine(C.validate(R.read_raw(spark, data_dir, R.MATCHES)))
-    return lake.overwrite(rows, lake.cleansed, "match_quarantine")
+    return lake.overwrite(quarantine_snapshot(spark, data_dir), lake.cleansed, "match_quarantine")
 
 
 # --- marts -----------------------------------------------------------------------------------
@@ -233,7 +268,7 @@ def ground_conceded_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stoppage_time_goals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Added-time goals need the raw timing texts of each match's chosen delivery."""
-    return TA.stoppage_time_goals(cleansed_matches(spark, data_dir, keep=C.TIMING_COLUMNS_RAW))
+    return TA.stoppage_time_goals(cleansed_snapshot(spark, data_dir))
 
 
 # --- players ---------------------------------------------------------------------------------
@@ -345,9 +380,8 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def season_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = R.read_raw(spark, data_dir, R.MATCHES)
-    validated = C.validate(raw)
-    return Q.season_completeness(raw, C.cleanse_validated(validated), validated, R.read_competitions(spark, data_dir))
+    return Q.season_completeness(R.read_raw(spark, data_dir, R.MATCHES), cleansed_snapshot(spark, data_dir),
+                                 quarantine_snapshot(spark, data_dir), R.read_competitions(spark, data_dir))
 
 
 def late_match_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -405,7 +439,8 @@ def daily_goals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_lakehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the layers, rebuild the cleansed tables and every mart, report stored row counts."""
-    return LH.refresh_lakehouse(spark, data_dir)
+    cleansed = cleansed_snapshot(spark, data_dir).drop(*[f"raw_{c}" for c in SNAPSHOT_KEEP])
+    return LH.refresh_lakehouse(spark, data_dir, cleansed=cleansed, quarantined=quarantine_snapshot(spark, data_dir))
 
 
 # --- ratings, models and approximate statistics ----------------------------------------------
@@ -421,7 +456,7 @@ def team_strength_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def result_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pre-match result probabilities; needs the raw odds and points-per-game texts."""
-    return MO.result_predictor(cleansed_matches(spark, data_dir, keep=MO.ODDS_COLUMNS))
+    return MO.result_predictor(cleansed_snapshot(spark, data_dir))
 
 
 def attendance_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from touchline.functions import parsing as P
 from touchline.operators.profile import column_profile, non_null_counts_by, union_all
 from touchline.operators.schema import clean_names, inferred_types, normalize_player_name, sanitize_match_name
-from touchline.plans.cleanse import quarantine
 from touchline.sources.raw import MATCH_PROVIDER_COLUMNS, distinct_rows
 
 SCOPE = ["competition_id", "season"]
@@ -57,12 +56,12 @@ def infer_column_types(players_raw: DataFrame, teams_raw: DataFrame) -> DataFram
     return players.unionByName(teams)
 
 
-def season_completeness(matches_raw: DataFrame, cleansed: DataFrame, validated: DataFrame,
+def season_completeness(matches_raw: DataFrame, cleansed: DataFrame, quarantined: DataFrame,
                         competitions: DataFrame) -> DataFrame:
     """Per competition season: expected matches, cleansed matches, quarantined rows and the gap."""
     scopes = matches_raw.select(*SCOPE).distinct()
     clean = cleansed.groupBy(*SCOPE).agg(F.count(F.lit(1)).alias("cleansed_matches"))
-    quar = quarantine(validated).groupBy(*SCOPE).agg(F.count(F.lit(1)).alias("quarantined_rows"))
+    quar = quarantined.groupBy(*SCOPE).agg(F.count(F.lit(1)).alias("quarantined_rows"))
     out = (
         scopes.join(expected_matches(competitions), "competition_id", "left")
         .join(clean, SCOPE, "left")

@@ -9,8 +9,11 @@ cluster points at shared storage.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,6 +81,20 @@ class Lakehouse:
         """Tables registered in one layer (``SHOW TABLES``)."""
         return self.spark.sql(f"SHOW TABLES IN `{layer}`")
 
+    def snapshot(self, name: str, key: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A derived table materialized once per ``key`` and read back afterwards.
+
+        The folder is complete only once Spark's job commit wrote ``_SUCCESS``; an unfinished
+        folder (a stop mid-write) is rebuilt.  Callers put everything the content depends on into
+        the key, so a snapshot is never stale.
+        """
+        path = f"{self.base}/_snapshots/{name}/{key}"
+        try:
+            self.spark.read.text(f"{path}/_SUCCESS").count()
+        except AnalysisException:
+            build().write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def row_count_report(self, written: list[tuple[str, str]]) -> DataFrame:
         """One row per written table with its stored row count, counted by Spark from the stored files."""
         frames = [
@@ -89,3 +106,14 @@ class Lakehouse:
         for f in frames[1:]:
             out = out.unionByName(f)
         return out
+
+
+def input_fingerprint(df: DataFrame) -> str:
+    """Digest of the files behind a file-source DataFrame: path, size and modification time.
+
+    Reads only file metadata; a rewritten or appended input gives a different digest.
+    """
+    meta = df.select(F.concat_ws("|", "_metadata.file_path", F.col("_metadata.file_size").cast("string"),
+                                 F.col("_metadata.file_modification_time").cast("string")).alias("f")).distinct()
+    files = sorted(r["f"] for r in meta.collect())
+    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
