@@ -125,3 +125,30 @@ def test_refresh_twice_gives_identical_tables(spark, data_root):
     assert first[("cleansed_rerun", "matches")] == C.cleanse_matches(R.read_raw(spark, d, R.MATCHES)).count()
     assert set(t for _, t in first) == {"matches", "match_quarantine", "teams", "def_stats_dim", "dim_goals",
                                         "dim_fouls", "dim_referee", "dim_shooting"}
+
+
+def test_reconciliation_matches_brute_force(spark, data_root):
+    from touchline.operators.relational import team_rows
+    from touchline.plans import teams as T
+
+    d = os.path.join(data_root, "sf0.001")
+    teams = T.cleanse_teams(R.read_raw(spark, d, R.TEAMS))
+    matches = C.cleansed_view(C.cleanse_matches(R.read_raw(spark, d, R.MATCHES)))
+    provider = {(r[0], r[1], r[2]): r[3:] for r in teams.select(
+        "competition_id", "season", "common_name", *[F.col(m).cast("long") for m in T.RECONCILED_MEASURES]).collect()}
+    rebuilt = {}
+    for r in team_rows(matches).collect():
+        k = (r["competition_id"], r["season"], r["team_name"])
+        t = rebuilt.setdefault(k, [0, 0, 0, 0, 0])
+        for i, v in enumerate((1, r["goals_for"], r["goals_against"], r["fouls_for"],
+                               r["yellow_cards_for"] + r["red_cards_for"])):
+            t[i] += v
+    expected = []
+    for k in set(provider) | set(rebuilt):
+        for i, m in enumerate(T.RECONCILED_MEASURES):
+            pv = provider[k][i] if k in provider else None
+            mv = rebuilt[k][i] if k in rebuilt else None
+            expected.append((*k, m, pv, mv, None if pv is None or mv is None else pv - mv))
+    from tests.compare import normalize
+
+    assert spark_rows(T.team_stats_reconciliation(teams, matches)) == normalize(expected)

@@ -52,6 +52,12 @@ def _snapshot_key(raw: DataFrame) -> str:
     return f"{input_fingerprint(raw)}-{_code_version()}"
 
 
+def _cleansed_snapshot_path(spark: SparkSession, data_dir: str) -> str:
+    cleansed_snapshot(spark, data_dir)
+    raw = R.read_raw(spark, data_dir, R.MATCHES)
+    return Lakehouse(spark).snapshot_path("cleansed_matches", _snapshot_key(raw))
+
+
 def cleansed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleansed matches of a raw table, built once and then read back by every product.
 
@@ -80,8 +86,7 @@ def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleanse_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate raw match rows, keep the latest delivery per match, overwrite ``cleansed.matches``."""
     lake = Lakehouse(spark)
-    cleansed = cleansed_snapshot(spark, data_dir).drop(*[f"raw_{c}" for c in SNAPSHOT_KEEP])
-    stored = lake.overwrite(cleansed, lake.cleansed, "matches")
+    stored = lake.publish(lake.cleansed, "matches", _cleansed_snapshot_path(spark, data_dir))
     return C.cleansed_view(stored)
 
 

@@ -50,16 +50,19 @@ def league_table(matches: DataFrame) -> DataFrame:
 
 
 def standings_by_game_week(matches: DataFrame) -> DataFrame:
-    """The league table as it stood after each game week 1..last week of the season."""
-    rows = team_rows(matches)
-    weekly = rows.groupBy(*TEAM, "game_week").agg(
+    """The league table as it stood after each game week 1..last week of the season.
+
+    Per-team weekly totals are aggregated once; the (team, week) grid, running sums and weekly
+    ranks are all derived from those few rows (teams x weeks), not from the matches again.
+    """
+    weekly = team_rows(matches).groupBy(*TEAM, "game_week").agg(
         F.count(F.lit(1)).alias("w_played"),
         F.sum("points").alias("w_points"),
         F.sum("goals_for").alias("w_for"),
         F.sum("goals_against").alias("w_against"),
     )
-    last_week = matches.groupBy(*SCOPE).agg(F.max("game_week").alias("last_week"))
-    teams = rows.select(*TEAM).distinct().join(last_week, SCOPE)
+    last_week = F.max("game_week").over(Window.partitionBy(*SCOPE))
+    teams = weekly.select(*TEAM, last_week.alias("last_week")).distinct()
     grid = teams.select(*TEAM, F.explode(F.sequence(F.lit(1).cast("long"), F.col("last_week"))).alias("game_week"))
     g = grid.join(weekly, [*TEAM, "game_week"], "left")
     running = Window.partitionBy(*TEAM).orderBy("game_week").rowsBetween(Window.unboundedPreceding, 0)

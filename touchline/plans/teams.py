@@ -52,17 +52,15 @@ def team_stats_reconciliation(teams: DataFrame, matches: DataFrame) -> DataFrame
         F.sum(F.col("yellow_cards_for") + F.col("red_cards_for")).alias("cards_total"),
     )
     provider = teams.select(*SCOPE, F.col("common_name").alias("team_name"),
-                            *[F.col(m).cast("long").alias(m) for m in RECONCILED_MEASURES])
-
-    def long_form(df: DataFrame, value: str) -> DataFrame:
-        return df.select(*SCOPE, "team_name", F.inline(F.array(*[
-            F.struct(F.lit(m).alias("measure"), F.col(m).alias(value)) for m in RECONCILED_MEASURES
-        ])))
-
-    joined = long_form(provider, "provider_value").join(
-        long_form(rebuilt, "match_value"), [*SCOPE, "team_name", "measure"], "full"
-    )
-    return joined.select(
+                            *[F.col(m).cast("long").alias(f"p_{m}") for m in RECONCILED_MEASURES])
+    # One row per team on each side: join wide (full outer), then unpivot to one row per measure.
+    joined = provider.join(rebuilt.select(*SCOPE, "team_name", *[F.col(m).alias(f"m_{m}") for m in RECONCILED_MEASURES]),
+                           [*SCOPE, "team_name"], "full")
+    long = joined.select(*SCOPE, "team_name", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(f"p_{m}").alias("provider_value"), F.col(f"m_{m}").alias("match_value"))
+        for m in RECONCILED_MEASURES
+    ])))
+    return long.select(
         *SCOPE, "team_name", "measure", "provider_value", "match_value",
         (F.col("provider_value") - F.col("match_value")).alias("difference"),
     )

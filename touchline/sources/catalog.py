@@ -81,6 +81,16 @@ class Lakehouse:
         """Tables registered in one layer (``SHOW TABLES``)."""
         return self.spark.sql(f"SHOW TABLES IN `{layer}`")
 
+    def publish(self, layer: str, table: str, path: str) -> DataFrame:
+        """Point a table name at an already written, immutable Parquet folder (replacing it whole)."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+        self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{table}`")
+        self.spark.catalog.createTable(f"`{layer}`.`{table}`", path=path, source="parquet")
+        return self.read(layer, table)
+
+    def snapshot_path(self, name: str, key: str) -> str:
+        return f"{self.base}/_snapshots/{name}/{key}"
+
     def snapshot(self, name: str, key: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A derived table materialized once per ``key`` and read back afterwards.
 
@@ -88,7 +98,7 @@ class Lakehouse:
         folder (a stop mid-write) is rebuilt.  Callers put everything the content depends on into
         the key, so a snapshot is never stale.
         """
-        path = f"{self.base}/_snapshots/{name}/{key}"
+        path = self.snapshot_path(name, key)
         try:
             self.spark.read.text(f"{path}/_SUCCESS").count()
         except AnalysisException:
