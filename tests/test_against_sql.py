@@ -72,6 +72,8 @@ CASES = [
     ("stream_match_ingest", jobs.stream_match_ingest, cleanse_sql.CLEANSED_MATCHES_SQL),
     ("live_league_table_stream", jobs.live_league_table_stream, analytics_sql.LEAGUE_TABLE_SQL),
     ("daily_goals_stream", jobs.daily_goals_stream, match_stream_sql.DAILY_GOALS_STREAM_SQL),
+    ("xg_performance", jobs.xg_performance, analytics_sql.XG_PERFORMANCE_SQL),
+    ("referee_home_bias", jobs.referee_home_bias, analytics_sql.REFEREE_HOME_BIAS_SQL),
 ]
 
 # Expensive stateful jobs run on the smallest tables only.

@@ -271,6 +271,14 @@ def ground_conceded_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return TA.ground_conceded_record(_matches(spark, data_dir))
 
 
+def xg_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TA.xg_performance(_matches(spark, data_dir))
+
+
+def referee_home_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TA.referee_home_bias(_matches(spark, data_dir))
+
+
 def stoppage_time_goals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Added-time goals need the raw timing texts of each match's chosen delivery."""
     return TA.stoppage_time_goals(cleansed_snapshot(spark, data_dir))

@@ -50,6 +50,8 @@ def _side(prefix: str, other: str, venue: str) -> Column:
         F.col("attendance").alias("attendance"),
         F.col("stadium_name").alias("stadium_name"),
         F.col("referee").alias("referee"),
+        F.col("team_a_xg" if prefix == "home" else "team_b_xg").alias("xg_for"),
+        F.col("team_b_xg" if prefix == "home" else "team_a_xg").alias("xg_against"),
     )
 
 

@@ -273,3 +273,18 @@ SELECT competition_id, season, stadium_name, home_team_name, count(*) AS matches
   CAST(sum(away_team_goal_count) AS BIGINT) AS goals_conceded, sum(away_team_goal_count) / count(*) AS conceded_per_match,
   count(*) FILTER (WHERE away_team_goal_count = 0) AS clean_sheets
 FROM cleansed_matches GROUP BY ALL""")
+
+XG_PERFORMANCE_SQL = with_matches("""
+SELECT competition_id, season, team_name, count(*) AS matches, CAST(sum(goals_for) AS BIGINT) AS goals_for,
+  sum(xg_for) AS xg_for, CAST(sum(goals_against) AS BIGINT) AS goals_against, sum(xg_against) AS xg_against,
+  sum(goals_for) - sum(xg_for) AS goals_minus_xg, sum(goals_against) - sum(xg_against) AS conceded_minus_xg_against
+FROM team_rows WHERE xg_for IS NOT NULL AND xg_against IS NOT NULL GROUP BY ALL""", team_rows=True)
+
+REFEREE_HOME_BIAS_SQL = with_matches("""
+WITH t AS (SELECT competition_id, season, referee, count(*) AS matches,
+             CAST(sum(home_team_yellow_cards + home_team_red_cards) AS BIGINT) AS home_cards,
+             CAST(sum(away_team_yellow_cards + away_team_red_cards) AS BIGINT) AS away_cards
+           FROM cleansed_matches WHERE referee IS NOT NULL GROUP BY ALL)
+SELECT *, away_cards - home_cards AS away_minus_home,
+  CASE WHEN home_cards + away_cards > 0 THEN away_cards / (home_cards + away_cards) END AS away_card_share
+FROM t""")

@@ -122,6 +122,7 @@ def _side(own: str, other: str, venue: str) -> str:
   {own}_team_first_half_cards AS first_half_cards_for, {own}_team_second_half_cards AS second_half_cards_for,
   {own}_team_goal_timings AS timings_for, {other}_team_goal_timings AS timings_against,
   total_goal_count, attendance, stadium_name, referee,
+  {"team_a_xg" if own == "home" else "team_b_xg"} AS xg_for, {"team_b_xg" if own == "home" else "team_a_xg"} AS xg_against,
   CASE WHEN {own}_team_goal_count > {other}_team_goal_count THEN 'W'
        WHEN {own}_team_goal_count < {other}_team_goal_count THEN 'L' ELSE 'D' END AS result,
   CAST(CASE WHEN {own}_team_goal_count > {other}_team_goal_count THEN 3

@@ -329,3 +329,32 @@ def ground_conceded_record(matches: DataFrame) -> DataFrame:
         (F.sum("away_team_goal_count") / F.count(F.lit(1))).alias("conceded_per_match"),
         F.count(F.when(F.col("away_team_goal_count") == 0, 1)).alias("clean_sheets"),
     )
+
+
+def xg_performance(matches: DataFrame) -> DataFrame:
+    """Goals against expected goals per team and season, over matches where both xG values are known.
+
+    Positive ``goals_minus_xg`` means a team scored more than its chances suggested;
+    positive ``conceded_minus_xg_against`` means it conceded more than its opponents' chances.
+    """
+    rows = team_rows(matches).where(F.col("xg_for").isNotNull() & F.col("xg_against").isNotNull())
+    t = rows.groupBy(*TEAM).agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.sum("goals_for").alias("goals_for"),
+        F.sum("xg_for").alias("xg_for"),
+        F.sum("goals_against").alias("goals_against"),
+        F.sum("xg_against").alias("xg_against"),
+    )
+    return t.withColumn("goals_minus_xg", F.col("goals_for") - F.col("xg_for")).withColumn(
+        "conceded_minus_xg_against", F.col("goals_against") - F.col("xg_against"))
+
+
+def referee_home_bias(matches: DataFrame) -> DataFrame:
+    """Cards a referee showed to home and to away sides per season, with the away share."""
+    home = F.col("home_team_yellow_cards") + F.col("home_team_red_cards")
+    away = F.col("away_team_yellow_cards") + F.col("away_team_red_cards")
+    t = matches.where(F.col("referee").isNotNull()).groupBy(*SCOPE, "referee").agg(
+        F.count(F.lit(1)).alias("matches"), F.sum(home).alias("home_cards"), F.sum(away).alias("away_cards"))
+    total = F.col("home_cards") + F.col("away_cards")
+    return t.withColumn("away_minus_home", F.col("away_cards") - F.col("home_cards")).withColumn(
+        "away_card_share", F.when(total > 0, F.col("away_cards") / total))
