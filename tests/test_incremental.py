@@ -34,20 +34,20 @@ def fresh(name):
 
 def test_batched_load_survives_planned_stop_and_resumes(spark, raw, expected):
     state = fresh("resume")
-    partial = I.load_in_batches(spark, raw, state, files_per_batch=60, max_batches=2)
+    partial = I.load_in_batches(spark, raw, state, period_days=400, max_batches=2)
     assert spark_rows(partial) != expected
-    done = I.load_in_batches(spark, raw, state, files_per_batch=60)
+    done = I.load_in_batches(spark, raw, state, period_days=400)
     assert spark_rows(done) == expected
-    again = I.load_in_batches(spark, raw, state, files_per_batch=60)
+    again = I.load_in_batches(spark, raw, state, period_days=400)
     assert spark_rows(again) == expected
     versions = I.VersionedTable(spark, state).commits().count()
-    I.load_in_batches(spark, raw, state, files_per_batch=60)
+    I.load_in_batches(spark, raw, state, period_days=400)
     assert I.VersionedTable(spark, state).commits().count() == versions
 
 
 def test_stop_inside_a_batch_before_its_commit(spark, raw, expected, monkeypatch):
     state = fresh("crash")
-    I.load_in_batches(spark, raw, state, files_per_batch=60, max_batches=1)
+    I.load_in_batches(spark, raw, state, period_days=400, max_batches=1)
 
     def crashing_commit(self, df, batch, files=None, quarantine=None):
         df.write.parquet(f"{self.state_dir}/vcrashed-{batch}")  # data written, commit record never appended
@@ -55,9 +55,9 @@ def test_stop_inside_a_batch_before_its_commit(spark, raw, expected, monkeypatch
 
     monkeypatch.setattr(I.VersionedTable, "commit", crashing_commit)
     with pytest.raises(RuntimeError):
-        I.load_in_batches(spark, raw, state, files_per_batch=60)
+        I.load_in_batches(spark, raw, state, period_days=400)
     monkeypatch.undo()
-    assert spark_rows(I.load_in_batches(spark, raw, state, files_per_batch=60)) == expected
+    assert spark_rows(I.load_in_batches(spark, raw, state, period_days=400)) == expected
 
 
 def test_replaying_a_batch_changes_nothing(spark, raw):

@@ -121,9 +121,13 @@ class Lakehouse:
 def input_fingerprint(df: DataFrame) -> str:
     """Digest of the files behind a file-source DataFrame: path, size and modification time.
 
-    Reads only file metadata; a rewritten or appended input gives a different digest.
+    Computed by Spark as one aggregate row (count, XOR of per-file hashes, latest modification), so
+    the file list never travels to the driver; a rewritten, added or removed file changes it.
     """
-    meta = df.select(F.concat_ws("|", "_metadata.file_path", F.col("_metadata.file_size").cast("string"),
-                                 F.col("_metadata.file_modification_time").cast("string")).alias("f")).distinct()
-    files = sorted(r["f"] for r in meta.collect())
-    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+    files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    row = files.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time")).alias("x"),
+        F.max("file_modification_time").alias("t"),
+    ).first()
+    return hashlib.sha1(f"{row['n']}|{row['x']}|{row['t']}".encode()).hexdigest()[:16]
