@@ -422,7 +422,7 @@ def upsert_match_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_match_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load match files in landing order in batches with recorded progress."""
     raw = R.read_raw(spark, data_dir, R.MATCHES)
-    return I.load_in_batches(spark, raw, run_dir(spark, "resume"), period_days=365, table_name="cleansed.matches")
+    return I.load_in_batches(spark, raw, run_dir(spark, "resume"), period_days=730, table_name="cleansed.matches")
 
 
 def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
