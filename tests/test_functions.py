@@ -7,11 +7,14 @@ from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from touchline.functions import parsing as P
+from touchline.operators.relational import preview
 from touchline.operators.schema import (
+    cast_columns,
     clean_names,
     infer_types,
     normalize_player_name,
     promote_header,
+    reorder_columns,
     sanitize_match_name,
 )
 from touchline.operators.profile import column_profile, columns_below_max, columns_with_nulls, total_nulls
@@ -141,3 +144,23 @@ def test_promote_header_rejects_mixed_headers(spark):
     df = spark.createDataFrame(rows, "source_file string, row_no long, _c0 string")
     with pytest.raises(ValueError):
         promote_header(df, "row_no", "source_file")
+
+
+def test_reorder_adds_typed_nulls(spark):
+    df = spark.createDataFrame([(1, "a")], "x long, y string")
+    out = reorder_columns(df, ["y", "z", "x"], {"z": "long"})
+    assert out.columns == ["y", "z", "x"] and out.schema["z"].dataType.simpleString() == "bigint"
+    assert tuple(out.first()) == ("a", None, 1)
+
+
+def test_strict_cast_fails_on_malformed_values(spark):
+    good = spark.createDataFrame([("1", "x")], "a string, b string")
+    assert tuple(cast_columns(good, {"a": "long"}).first()) == (1, "x")
+    bad = spark.createDataFrame([("1O",)], "a string")
+    with pytest.raises(Exception, match="cannot convert 1O"):
+        cast_columns(bad, {"a": "long"}).collect()
+
+
+def test_preview_is_ordered_top_k(spark):
+    df = spark.createDataFrame([(i, 10 - i) for i in range(10)], "a long, b long")
+    assert [r["a"] for r in preview(df, ["b"], 3).collect()] == [9, 8, 7]

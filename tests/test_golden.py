@@ -146,3 +146,11 @@ def test_season_card_extremes_add_both_venues(matches):
 def test_league_table(matches):
     assert rows(TA.league_table(matches), "position", "team_name", "points", "goal_difference") == [
         (1, "Birch", 4, 2), (2, "AZ Town", 4, 1), (3, "Cedar", 1, 0), (4, "Alder", 1, -3)]
+
+
+def test_corrected_modes(matches):
+    assert rows(M.second_half_goals(matches, corrected=True), "home_team_name", "away_team_name",
+                "home_team_second_half_goals", "away_team_second_half_goals") == [
+        ("AZ Town", "Alder", 1, 1), ("Alder", "AZ Town", 0, 2), ("Alder", "Birch", 0, 0), ("Birch", "Cedar", 0, 0)]
+    assert rows(M.card_extremes(matches, corrected=True), "max_cards_team", "max_cards_value", "min_cards_team",
+                "min_cards_value") == [("Alder", 5, "Cedar", 1)]

@@ -87,6 +87,11 @@ def number_within(df: DataFrame, name: str, scope: Sequence[str], order: Sequenc
     return df.withColumn(name, F.row_number().over(w).cast("long"))
 
 
+def preview(df: DataFrame, order: Sequence[Column | str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in a total order (a top-k, planned as TakeOrderedAndProject)."""
+    return df.orderBy(*order).limit(n)
+
+
 def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """Double quotient, NULL when the denominator is 0 or NULL."""
     n = F.col(numerator) if isinstance(numerator, str) else numerator

@@ -114,3 +114,28 @@ def promote_header(df: DataFrame, order_col: str, group_col: str | None = None)
     body = marked.where(~F.col("_is_header"))
     lead = [F.col(group_col)] if group_col else []
     return body.select(*lead, *[F.col(c).alias(n) for c, n in zip(data_cols, names)])
+
+
+def reorder_columns(df: DataFrame, columns: list[str], types: dict[str, str] | None = None) -> DataFrame:
+    """Select ``columns`` in order; a name the frame lacks comes back as a typed NULL column."""
+    types = types or {}
+    present = set(df.columns)
+    return df.select(*[F.col(c) if c in present else F.lit(None).cast(types.get(c, "string")).alias(c)
+                       for c in columns])
+
+
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast columns by a map, failing the job on a value that is missing or does not convert.
+
+    For loads where a malformed value must stop the load rather than become NULL.
+    """
+    out = []
+    for c in df.columns:
+        if c not in types:
+            out.append(F.col(c))
+            continue
+        converted = F.col(c).try_cast(types[c])
+        out.append(F.when(converted.isNull(), F.raise_error(F.concat(
+            F.lit(f"column {c}: cannot convert "), F.coalesce(F.col(c).cast("string"), F.lit("NULL")))
+        )).otherwise(converted).cast(types[c]).alias(c))
+    return df.select(*out)

@@ -107,26 +107,28 @@ def match_winner(matches: DataFrame) -> DataFrame:
                           "away_team_goal_count", winner.alias("winner"))
 
 
-def _second_half(side: str) -> F.Column:
-    # The source definition: both teams' full-time goals minus this side's half-time goals.
-    return F.col("total_goal_count") - F.col(f"{side}_team_goal_count_half_time")
+def _second_half(side: str, corrected: bool = False) -> F.Column:
+    # Default: both teams' full-time goals minus this side's half-time goals, as the figure was
+    # first defined.  ``corrected`` uses the side's own goals instead.
+    total = F.col(f"{side}_team_goal_count") if corrected else F.col("total_goal_count")
+    return total - F.col(f"{side}_team_goal_count_half_time")
 
 
-def second_half_goals(matches: DataFrame) -> DataFrame:
-    """Per side: total goals of the match minus the side's half-time goals (the original definition)."""
+def second_half_goals(matches: DataFrame, corrected: bool = False) -> DataFrame:
+    """Per side: total goals of the match minus the side's half-time goals (own goals if ``corrected``)."""
     return matches.select(
         *SCOPE, "home_team_name", "away_team_name",
-        _second_half("home").alias("home_team_second_half_goals"),
-        _second_half("away").alias("away_team_second_half_goals"),
+        _second_half("home", corrected).alias("home_team_second_half_goals"),
+        _second_half("away", corrected).alias("away_team_second_half_goals"),
     )
 
 
-def half_proficiency(matches: DataFrame) -> DataFrame:
+def half_proficiency(matches: DataFrame, corrected: bool = False) -> DataFrame:
     """Per side: whether its half-time goals exceed, trail or equal its second-half figure."""
     labels = ("More Goals in First Half", "More Goals in Second Half", "Equal Halves")
 
     def label(side: str) -> F.Column:
-        return P.three_way(F.col(f"{side}_team_goal_count_half_time"), _second_half(side), *labels)
+        return P.three_way(F.col(f"{side}_team_goal_count_half_time"), _second_half(side, corrected), *labels)
 
     return matches.select(
         *SCOPE, "home_team_name", "away_team_name",
@@ -145,12 +147,17 @@ def team_cards_by_venue(matches: DataFrame) -> DataFrame:
     )
 
 
-def card_extremes(matches: DataFrame) -> DataFrame:
+def card_extremes(matches: DataFrame, corrected: bool = False) -> DataFrame:
     """Team and value at the most and fewest cards over team-and-venue totals (stacked, not added).
 
-    Ties go to home rows before away rows, then to the smaller team name.
+    Ties go to home rows before away rows, then to the smaller team name.  ``corrected`` first
+    adds each team's home and away totals, giving season extremes.
     """
-    t = team_cards_by_venue(matches).where(F.col("total_cards").isNotNull())
+    t = team_cards_by_venue(matches)
+    if corrected:
+        t = t.groupBy(*SCOPE, "team_name").agg(F.sum("total_cards").alias("total_cards")).withColumn(
+            "venue", F.lit("home"))
+    t = t.where(F.col("total_cards").isNotNull())
     venue_rank = F.when(F.col("venue") == "home", 0).otherwise(1)
     return t.groupBy(*SCOPE).agg(
         arg_max("team_name", "total_cards", venue_rank, F.col("team_name")).alias("max_cards_team"),

@@ -10,6 +10,7 @@ cluster points at shared storage.
 from __future__ import annotations
 
 import hashlib
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -18,6 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+_SNAPSHOT_LOCKS: dict[str, threading.Lock] = {}
+_SNAPSHOT_GUARD = threading.Lock()
+
+
 def warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
@@ -99,10 +104,13 @@ class Lakehouse:
         the key, so a snapshot is never stale.
         """
         path = self.snapshot_path(name, key)
-        try:
-            self.spark.read.text(f"{path}/_SUCCESS").count()
-        except AnalysisException:
-            build().write.mode("overwrite").parquet(path)
+        with _SNAPSHOT_GUARD:
+            lock = _SNAPSHOT_LOCKS.setdefault(path, threading.Lock())
+        with lock:  # callers in other threads of this application wait instead of writing twice
+            try:
+                self.spark.read.text(f"{path}/_SUCCESS").count()
+            except AnalysisException:
+                build().write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
     def row_count_report(self, written: list[tuple[str, str]]) -> DataFrame:
