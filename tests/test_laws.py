@@ -152,3 +152,12 @@ def test_reconciliation_matches_brute_force(spark, data_root):
     from tests.compare import normalize
 
     assert spark_rows(T.team_stats_reconciliation(teams, matches)) == normalize(expected)
+
+
+def test_refresh_after_cleanse_job_publishes_the_snapshot(spark, data_root):
+    from touchline import jobs
+
+    d = os.path.join(data_root, "sf0.001")
+    jobs.cleanse_matches(spark, d)
+    report = {r["table_name"]: r["row_count"] for r in jobs.refresh_lakehouse(spark, d).collect()}
+    assert report["matches"] == jobs.cleanse_matches(spark, d).count()

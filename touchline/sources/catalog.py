@@ -69,6 +69,9 @@ class Lakehouse:
     def overwrite(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None) -> DataFrame:
         """Replace a table whole and return it read back from storage (which also cuts lineage)."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+        # Tables are external: dropping the old registration keeps its files, so the new content may
+        # be computed from them (e.g. a snapshot the name pointed at) while it is written elsewhere.
+        self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{table}`")
         writer = df.write.format("parquet").mode("overwrite").option("path", self.location(layer, table))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
