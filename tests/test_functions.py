@@ -164,3 +164,13 @@ def test_strict_cast_fails_on_malformed_values(spark):
 def test_preview_is_ordered_top_k(spark):
     df = spark.createDataFrame([(i, 10 - i) for i in range(10)], "a long, b long")
     assert [r["a"] for r in preview(df, ["b"], 3).collect()] == [9, 8, 7]
+
+
+def test_connected_groups(spark):
+    from touchline.operators.relational import connected_groups
+
+    edges = [(1, "d", "c"), (1, "c", "b"), (1, "b", "a"), (1, "x", "y"), (2, "a", "z")]
+    df = spark.createDataFrame(edges, "k long, a string, b string")
+    got = {(r["k"], r["node"]): r["group"] for r in connected_groups(df, ["k"]).collect()}
+    assert got == {(1, "a"): "a", (1, "b"): "a", (1, "c"): "a", (1, "d"): "a", (1, "x"): "x", (1, "y"): "x",
+                   (2, "a"): "a", (2, "z"): "a"}

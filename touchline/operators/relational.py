@@ -97,3 +97,31 @@ def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     n = F.col(numerator) if isinstance(numerator, str) else numerator
     d = F.col(denominator) if isinstance(denominator, str) else denominator
     return F.when(d != 0, n.cast("double") / d.cast("double"))
+
+
+def connected_groups(edges: DataFrame, key: Sequence[str], max_rounds: int = 100) -> DataFrame:
+    """Connected components of an undirected graph per ``key``: (key..., node, group).
+
+    ``edges`` has the key columns plus ``a`` and ``b``.  Each node's group is the smallest node
+    reachable from it, found by min-label propagation: every round, each node takes the smallest
+    label among itself and its neighbours, until no label changes.  Rounds are bounded by the
+    graph's diameter; each round's labels are checkpointed to cut the growing lineage.
+    """
+    from touchline.sources.catalog import checkpoint_root
+
+    key = list(key)
+    both = edges.select(*key, "a", "b").unionByName(edges.select(*key, F.col("b").alias("a"), F.col("a").alias("b")))
+    both = both.distinct()
+    labels = both.select(*key, F.col("a").alias("node")).distinct().withColumn("group", F.col("node"))
+    checkpoint_root(labels.sparkSession)
+    for _ in range(max_rounds):
+        offered = both.join(labels.withColumnRenamed("node", "a"), [*key, "a"]).select(
+            *key, F.col("b").alias("node"), "group")
+        updated = labels.unionByName(offered).groupBy(*key, "node").agg(F.min("group").alias("group"))
+        updated = updated.checkpoint(eager=True)
+        changed = updated.join(labels.withColumnRenamed("group", "old"), [*key, "node"]).where(
+            F.col("group") != F.col("old")).limit(1).count()
+        labels = updated
+        if changed == 0:
+            return labels
+    raise RuntimeError(f"labels still changing after {max_rounds} rounds")

@@ -4,8 +4,8 @@ Plan shape (no Python in the data path):
 
 1. one projection validates every raw row and names the first failing rule;
 2. valid rows compete per match key (competition_id, season, trimmed team names); the winner is the
-   row with the greatest (ingested_at, source_file, line_no), picked by a ``row_number`` window
-   after one shuffle on the match key;
+   row with the greatest (ingested_at, source_file, line_no).  This is a ``max_by`` aggregation, so
+   Spark combines repeated deliveries map-side before the one shuffle on the match key;
 3. one projection types the winners.
 
 Invalid rows form the quarantine side output; valid rows that lose to a later delivery are not
@@ -15,7 +15,7 @@ later batch can be merged into a stored table by the same rule.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import parsing as P
@@ -99,12 +99,17 @@ def quarantine(validated: DataFrame) -> DataFrame:
 def latest_per_match(df: DataFrame) -> DataFrame:
     """Keep, per match key, the row with the greatest delivery (ingested_at, source_file, line_no).
 
-    A ``row_number`` window partitioned by the match key: one shuffle on the key, then each
-    partition is sorted in parallel.  A match has only a handful of deliveries, so no key is hot,
-    and map-side combining would save little (repeats are a few percent of rows).
+    A ``max_by`` aggregate: partial aggregation keeps one row per match key in every map task
+    before the shuffle, so repeated deliveries (files landed twice, or one match delivered very
+    many times) collapse map-side and no match key can flood a single reducer.
     """
-    order = Window.partitionBy(*MATCH_KEY).orderBy(*[F.desc(c) for c in DELIVERY_COLUMNS])
-    return df.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1).drop("_rank")
+    payload = [c for c in df.columns if c not in MATCH_KEY]
+    order = F.struct(*[F.col(c) for c in DELIVERY_COLUMNS])
+    return (
+        df.groupBy(*MATCH_KEY)
+        .agg(F.max_by(F.struct(*[F.col(c) for c in payload]), order).alias("_w"))
+        .select(*MATCH_KEY, "_w.*")
+    )
 
 
 def _typed_columns(keep: tuple[str, ...] = ()) -> list[Column]:

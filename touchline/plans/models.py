@@ -1,9 +1,9 @@
 """Ratings, fitted models, forecasts and approximate statistics over the cleansed matches.
 
-- ``elo_ratings`` is a recurrence: each match's update depends on every earlier match of the
-  competition.  Matches are hash-partitioned by competition and sorted within partitions, and a
-  ``mapInPandas`` pass streams them in kick-off order keeping only a rating per team, so memory is
-  O(teams), never O(matches).  Competitions run in parallel.
+- ``elo_ratings`` is a recurrence: each match's update depends on every earlier match between
+  connected teams.  Matches are hash-partitioned by (competition, connected group of teams) and
+  sorted within partitions, and a ``mapInPandas`` pass streams them in kick-off order keeping only
+  a rating per team, so memory is O(teams), never O(matches).  Groups run in parallel.
 - ``team_strength_model`` reduces each season to per-fixture sufficient statistics in Spark (goal
   sums and match counts per home/away pair) and fits the Poisson model per season with Newton's
   method in ``applyInPandas``; the fit sees one row per fixture pair, not raw rows.
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import parsing as P
+from touchline.operators.relational import connected_groups
 
 SCOPE = ["competition_id", "season"]
 TEST_SEASONS = ("2022/2023", "2023/2024")
@@ -61,13 +62,25 @@ def _elo_pass(k: float, start: float):
 def elo_ratings(matches: DataFrame, k: float = 20.0, start: float = 1500.0) -> DataFrame:
     """Elo rating of every team after its last match, carried across the seasons of its competition.
 
-    Matches are taken per competition in order of kick-off, game week, home and away name.
+    Matches are taken per competition in order of kick-off, game week, home and away name.  Teams
+    only exchange rating points with opponents they meet, so each connected group of teams (a
+    league, or one of the many fixed groups of an open league) is rated independently: the
+    recurrence runs per (competition, group), and a competition made of many groups spreads over
+    many tasks instead of one.
     """
+    cols = ["competition_id", "date_gmt", "game_week", "home_team_name", "away_team_name",
+            "home_team_goal_count", "away_team_goal_count"]
+    m = matches.select(*cols)
+    groups = connected_groups(
+        m.select("competition_id", F.col("home_team_name").alias("a"), F.col("away_team_name").alias("b")),
+        ["competition_id"],
+    )
+    grouped = m.join(groups.select("competition_id", F.col("node").alias("home_team_name"), "group"),
+                     ["competition_id", "home_team_name"])
     ordered = (
-        matches.select("competition_id", "date_gmt", "game_week", "home_team_name", "away_team_name",
-                       "home_team_goal_count", "away_team_goal_count")
-        .repartition("competition_id")
-        .sortWithinPartitions("competition_id", "date_gmt", "game_week", "home_team_name", "away_team_name")
+        grouped.repartition("competition_id", "group")
+        .sortWithinPartitions("competition_id", "group", "date_gmt", "game_week", "home_team_name", "away_team_name")
+        .select(*cols)
     )
     return ordered.mapInPandas(_elo_pass(k, start), ELO_SCHEMA)
 
