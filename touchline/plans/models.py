@@ -112,6 +112,20 @@ def _poisson_fitter():
         nan = pd.Series(np.nan, index=out.index)
         if n_teams < 2 or (scored <= 0).any() or (conceded <= 0).any():
             return out.assign(attack=nan, defence=nan, mu=nan, home=nan)
+        # Fixtures that split into separate groups leave the optimum non-unique: checked with a
+        # union-find over the fixture pairs before any matrix work.
+        parent = list(range(n_teams))
+
+        def root(i: int) -> int:
+            while parent[i] != i:
+                parent[i] = parent[parent[i]]
+                i = parent[i]
+            return i
+
+        for x, y in zip(h, a):
+            parent[root(x)] = root(y)
+        if len({root(i) for i in range(n_teams)}) > 1:
+            return out.assign(attack=nan, defence=nan, mu=nan, home=nan)
         # Parameters: mu, home, attack[0..T-2], defence[0..T-2]; the last team's value keeps each sum at 0.
         t1 = n_teams - 1
         p = 2 + 2 * t1
@@ -134,9 +148,6 @@ def _poisson_fitter():
             lam = np.exp(x @ beta + offset)
             grad = x.T @ (y - lam)
             hess = x.T @ (x * lam[:, None])
-            if np.linalg.matrix_rank(hess) < p:
-                # Disconnected fixture graph: the optimum is not unique.
-                return out.assign(attack=nan, defence=nan, mu=nan, home=nan)
             step = np.linalg.solve(hess, grad)
             beta = beta + step
             if np.max(np.abs(step)) < 1e-12:
