@@ -125,3 +125,19 @@ def connected_groups(edges: DataFrame, key: Sequence[str], max_rounds: int = 100
         if changed == 0:
             return labels
     raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+
+
+def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
+               max_rows: int = 2_000_000) -> DataFrame:
+    """Join ``big`` with a side that is usually small, broadcasting it only after checking its size.
+
+    ``small`` is saved once to the checkpoint folder and counted; within ``max_rows`` it is
+    broadcast (no shuffle of ``big``, so a hot key in ``big`` cannot flood one task), beyond that
+    it is a shuffle join, where adaptive execution splits skewed keys.
+    """
+    from touchline.sources.catalog import checkpoint_root
+
+    checkpoint_root(small.sparkSession)
+    small = small.checkpoint(eager=True)
+    side = F.broadcast(small) if small.count() <= max_rows else small
+    return big.join(side, list(on), how)

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from touchline.operators.relational import join_small
+
 # Characters the match cleansing rule turns into '_': space, newline, tab and , ; { } ( ) =
 MATCH_NAME_CHARACTERS = r"[ ,;{}()\n\t=]"
 
@@ -104,7 +106,7 @@ def promote_header(df: DataFrame, order_col: str, group_col: str | None = None)
     key = group_col or "_group"
     keyed = df if group_col else df.withColumn(key, F.lit(0))
     firsts = keyed.groupBy(key).agg(F.min(order_col).alias("_first"))
-    marked = keyed.join(firsts, key).withColumn("_is_header", F.col(order_col) == F.col("_first"))
+    marked = join_small(keyed, firsts, [key]).withColumn("_is_header", F.col(order_col) == F.col("_first"))
     headers = (
         marked.where("_is_header").select(F.array(*[F.col(c) for c in data_cols]).alias("h")).distinct().limit(2).collect()
     )
