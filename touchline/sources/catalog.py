@@ -71,7 +71,7 @@ class Lakehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
         # Tables are external: dropping the old registration keeps its files, so the new content may
         # be computed from them (e.g. a snapshot the name pointed at) while it is written elsewhere.
-        self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{table}`")
+        self._drop(layer, table)
         writer = df.write.format("parquet").mode("overwrite").option("path", self.location(layer, table))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -79,8 +79,10 @@ class Lakehouse:
         return self.read(layer, table)
 
     def read(self, layer: str, table: str) -> DataFrame:
-        self.spark.catalog.refreshTable(f"`{layer}`.`{table}`")
-        return self.spark.table(f"`{layer}`.`{table}`")
+        name = f"`{layer}`.`{table}`"
+        if self.spark.catalog.getTable(name).tableType != "VIEW":
+            self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
 
     def exists(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(f"`{layer}`.`{table}`")
@@ -89,11 +91,24 @@ class Lakehouse:
         """Tables registered in one layer (``SHOW TABLES``)."""
         return self.spark.sql(f"SHOW TABLES IN `{layer}`")
 
-    def publish(self, layer: str, table: str, path: str) -> DataFrame:
-        """Point a table name at an already written, immutable Parquet folder (replacing it whole)."""
+    def _drop(self, layer: str, table: str) -> None:
+        name = f"`{layer}`.`{table}`"
+        if self.spark.catalog.tableExists(name) and self.spark.catalog.getTable(name).tableType == "VIEW":
+            self.spark.sql(f"DROP VIEW {name}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def publish(self, layer: str, table: str, *paths: str) -> DataFrame:
+        """Point a name at already written, immutable Parquet folders (replacing it whole).
+
+        One folder becomes an external table; several become a view over their union.
+        """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-        self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{table}`")
-        self.spark.catalog.createTable(f"`{layer}`.`{table}`", path=path, source="parquet")
+        self._drop(layer, table)
+        if len(paths) == 1:
+            self.spark.catalog.createTable(f"`{layer}`.`{table}`", path=paths[0], source="parquet")
+        else:
+            union = " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in paths)
+            self.spark.sql(f"CREATE VIEW `{layer}`.`{table}` AS {union}")
         return self.read(layer, table)
 
     def snapshot_path(self, name: str, key: str) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions import parsing as P
 from touchline.plans import cleanse as C
-from touchline.plans.incremental import VersionedTable, merge_batch
+from touchline.plans.incremental import MATCH_BUCKETS, VersionedTable, merge_batch
 from touchline.plans.team_analytics import league_table
 
 
@@ -45,7 +45,7 @@ def _run(stream: DataFrame, checkpoint: str, handler, query_name: str) -> None:
 def ingest_matches(spark: SparkSession, stream: DataFrame, state_dir: str, checkpoint: str,
                    table_name: str | None = None) -> DataFrame:
     """Keep the cleansed matches table current from a raw-row stream; returns the final table."""
-    table = VersionedTable(spark, state_dir, table_name)
+    table = VersionedTable(spark, state_dir, table_name, buckets=MATCH_BUCKETS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_batch(table, batch, batch_id)
@@ -57,7 +57,7 @@ def ingest_matches(spark: SparkSession, stream: DataFrame, state_dir: str, check
 
 def live_league_tables(spark: SparkSession, stream: DataFrame, state_dir: str, checkpoint: str) -> DataFrame:
     """League tables kept current from a raw-row stream; returns the final standings."""
-    matches = VersionedTable(spark, f"{state_dir}/matches")
+    matches = VersionedTable(spark, f"{state_dir}/matches", buckets=MATCH_BUCKETS)
     standings = VersionedTable(spark, f"{state_dir}/standings")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
