@@ -99,32 +99,40 @@ def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.when(d != 0, n.cast("double") / d.cast("double"))
 
 
-def connected_groups(edges: DataFrame, key: Sequence[str], max_rounds: int = 100) -> DataFrame:
+def connected_groups(edges: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     """Connected components of an undirected graph per ``key``: (key..., node, group).
 
-    ``edges`` has the key columns plus ``a`` and ``b``.  Each node's group is the smallest node
-    reachable from it, found by min-label propagation: every round, each node takes the smallest
-    label among itself and its neighbours, until no label changes.  Rounds are bounded by the
-    graph's diameter; each round's labels are checkpointed to cut the growing lineage.
+    ``edges`` has the key columns plus ``a`` and ``b``; an edge from a node to itself keeps a lone
+    node in the result.  A node's group is the smallest node reachable from it.  Every round hooks
+    each node's neighbours to the smallest node it knows, first the larger neighbours, then the
+    smaller ones, which shrinks any graph to one star per component in a logarithmic number of
+    rounds.  Rounds go on until the links no longer change; each is checkpointed, which also cuts
+    the lineage.
     """
     from touchline.sources.catalog import checkpoint_root
 
     key = list(key)
-    both = edges.select(*key, "a", "b").unionByName(edges.select(*key, F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.distinct()
-    labels = both.select(*key, F.col("a").alias("node")).distinct().withColumn("group", F.col("node"))
-    checkpoint_root(labels.sparkSession)
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "a"), [*key, "a"]).select(
-            *key, F.col("b").alias("node"), "group")
-        updated = labels.unionByName(offered).groupBy(*key, "node").agg(F.min("group").alias("group"))
-        updated = updated.checkpoint(eager=True)
-        changed = updated.join(labels.withColumnRenamed("group", "old"), [*key, "node"]).where(
-            F.col("group") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    checkpoint_root(edges.sparkSession)
+    nodes = edges.select(*key, F.explode(F.array("a", "b")).alias("node")).distinct()
+    links = edges.where("a != b").select(
+        *key, F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    before = None
+    while True:
+        both = links.unionByName(links.select(*key, F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy(*key, "a").agg(F.min(F.least("a", "b")).alias("low"))
+        hooked = both.where("b > a").join(lowest, [*key, "a"]).select(
+            *key, F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        lowest = hooked.groupBy(*key, "a").agg(F.min("b").alias("low"))
+        links = hooked.join(lowest, [*key, "a"]).select(
+            *key, F.inline(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b"))))
+        ).where("a != b").distinct().checkpoint()
+        digest = F.xxhash64(*key, "a", "b")
+        state = links.agg(F.count(F.lit(1)), F.bit_xor(digest), F.sum(digest.bitwiseAND(0xFFFFFFFF))).first()
+        if state == before:
+            break
+        before = state
+    return nodes.join(links.select(*key, F.col("a").alias("node"), F.col("b").alias("group")), [*key, "node"], "left").select(
+        *key, "node", F.coalesce("group", "node").alias("group"))
 
 
 def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
