@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.llm.labelled import labelled_sample
 from touchline.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from touchline.llm.toxicity import labelled_sample, score_toxicity, train_toxicity
+from touchline.llm.toxicity import score_toxicity, train_toxicity
 
 #: Labelled rows of each class that the toxicity model is fitted to at most.
 TOXICITY_SAMPLE = 2000
@@ -29,7 +30,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document: (doc_id, held_out, score, predicted); fold 0 of 5 is never learned from."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    learned = labelled_sample(docs.where(_fold(5) != 0), _table(spark, data_dir, "labels"), "toxic", TOXICITY_SAMPLE)
+    labels = _table(spark, data_dir, "labels").where(_fold(5) != 0)
+    learned = labelled_sample(docs, labels, "toxic", TOXICITY_SAMPLE)
     scored = score_toxicity(docs, train_toxicity(learned["text"], learned["label"]))
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

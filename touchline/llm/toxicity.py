@@ -124,11 +124,12 @@ def _ratios(texts: list[pa.Array]) -> ToxicityModel:
     """Fit the two models to ordinary texts and toxic texts."""
     seen = []
     for part in texts:
-        grams = [np.zeros(0, np.uint64)]
+        counted = [(np.zeros(0, np.uint64), np.zeros(0))]
         for block in blocks(part):
-            grams.append(_grams(block, np.arange(len(block.starts)))[1])
-        grams = np.concatenate(grams)
-        seen.append(_counts(grams, np.ones(len(grams))))
+            _, first, n = np.unique(block.hashes, return_index=True, return_counts=True)
+            _, gram, owner = _grams(block, first)
+            counted.append(_counts(gram, n[owner]))
+        seen.append(_counts(*(np.concatenate(x) for x in zip(*counted))))
     every = np.union1d(seen[0][0], seen[1][0])
     backoff = _shared(every, ORDER - 1)
     contexts = np.unique(every & ~np.uint64(255))
@@ -169,17 +170,6 @@ def train_toxicity(texts: pd.Series, toxic: pd.Series) -> ToxicityModel:
     return model
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, longest: int = 50_000) -> pd.DataFrame:
-    """At most ``rows`` labelled texts of each class, of up to ``longest`` characters, in an order set by doc_id alone."""
-    known = labels.select(F.col("doc_id").alias("_id"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
-    texts = docs.select("doc_id", "text").where(F.length("text").between(1, longest))
-    found = texts.join(known, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "label")
-    order = F.xxhash64("doc_id"), F.col("doc_id")
-    parts = [found.where(F.col("label") == c).orderBy(*order).limit(rows).toPandas() for c in (0, 1)]
-    both = pd.concat(parts, ignore_index=True)
-    return both.iloc[np.argsort(both["doc_id"].to_numpy() * 2654435761 % 1_000_003, kind="stable")].reset_index(drop=True)
-
-
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """All columns of ``docs`` and ``score``, the probability that the text is toxic (replaces a column of that name).
 
