@@ -17,7 +17,10 @@ from touchline.sources.catalog import checkpoint_root
 
 STAGES = [
     ("toxicity", jobs.drop_toxic),
+    ("boilerplate lines", jobs.drop_boilerplate_lines),
     ("near duplicates", jobs.drop_copies),
+    ("benchmark decontamination", jobs.drop_contaminated),
+    ("token ids", jobs.encode_for_training),
 ]
 
 

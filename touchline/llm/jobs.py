@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.llm.byte_pairs import encode_documents
+from touchline.llm.contamination import contamination, is_contaminated
 from touchline.llm.labelled import labelled_sample
+from touchline.llm.line_templates import drop_boilerplate
 from touchline.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from touchline.llm.toxicity import score_toxicity, train_toxicity
 
@@ -46,3 +51,47 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of every group that shares at least 80 % of its five-word shingles."""
     return drop_near_duplicates(docs, k=5, percent=80)
+
+
+def _rank_file(folder: str | None = None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts of every document, with digests of its token ids and of the text they decode to."""
+    coded = encode_documents(_table(spark, data_dir, "documents").select("doc_id", "text"), _rank_file())
+    return coded.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def encode_for_training(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Add the token ids of every text, their number, and whether they decode to the text exactly."""
+    coded = encode_documents(docs, _rank_file())
+    same = F.coalesce(F.col("text").cast("binary"), F.lit(b"")) == F.col("decoded")
+    return coded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trip": same}).drop("decoded")
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats passages of the benchmark's items, and whether that is too much."""
+    found = contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), is_contaminated().alias("contaminated"))
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents of which at least a twentieth are passages of the benchmark."""
+    found = contamination(docs, _table(spark, data_dir, "benchmark")).where(is_contaminated())
+    return docs.join(found.select(F.col("doc_id").alias("_found_id")), F.col("doc_id") == F.col("_found_id"), "left_anti")
+
+
+def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that recur across documents: (doc_id, text)."""
+    return drop_boilerplate(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Take lines out of the texts that recur across documents."""
+    return drop_boilerplate(docs)
