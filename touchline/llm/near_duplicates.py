@@ -4,16 +4,16 @@
    round all shingles are thrown into hashed bins, and a bin keeps the smallest value of the first
    round that reached it.  From round 128 on, a round serves one bin only, so each bin fills.
 2. Documents with equal sets are one class.  Class representatives meet in 32 bands of 4 values.
-3. In each band the documents are first compared with the one of smallest id.  What these links
-   leave in different components is then compared pair by pair, so no link between components is
-   missed, and a large group of similar documents costs one comparison per document.
+3. In each band all documents are compared with a lead, the one that meets most others over all its
+   bands, such as the original of many edited copies.  Only documents that the lead does not cover
+   are compared with others of the band, and only with those that share a shingle the lead lacks.
+   No link is lost, and a large group of similar documents costs about one comparison per document.
 4. Candidates are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,16 +46,6 @@ def sketch(elements: np.ndarray) -> np.ndarray:
     return out
 
 
-def least_shared_bands(similarity: float, miss: float = 1e-6) -> int:
-    """How many bands two documents of this similarity share at least, but for the given probability."""
-    p, total = similarity**ROWS, 0.0
-    for shared in range(BANDS):
-        total += math.comb(BANDS, shared) * p**shared * (1 - p) ** (BANDS - shared)
-        if total > miss:
-            return max(1, shared)
-    return BANDS
-
-
 def _signatures(docs: DataFrame, k: int) -> DataFrame:
     """(doc_id, n_shingles, set_key, bands); without words set_key and bands are null."""
 
@@ -109,43 +99,39 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     classes = signed.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc"))
     banded = classes.join(signed.select("doc_id", "n_shingles", "bands"), F.col("doc") == F.col("doc_id")).select(
         "doc", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("doc").alias("lead"), F.max("doc").alias("last")).where("lead < last")
-    members = banded.join(shared.select("band", "lead"), "band").checkpoint()
+    crowd = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = banded.join(crowd, "band").checkpoint()
+    central = members.groupBy("doc").agg(F.sum("size").alias("rank"))
+    leads = members.join(central, "doc").groupBy("band").agg(F.max_by("doc", F.struct("rank", -F.col("doc"))).alias("lead"))
+    led = members.join(leads, "band").where("doc != lead").select("lead", "doc").distinct()
 
-    least = least_shared_bands(percent / 100)
-    similar_size = f"least(n, other_n) * 100 >= greatest(n, other_n) * {percent}"
     involved = members.select(F.col("doc").alias("doc_id")).distinct()
     sets = _shingle_sets(docs.join(involved, "doc_id", "left_semi"), k).dropDuplicates(["doc_id"]).checkpoint()
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """Pairs (a, b) that share enough bands and whose sets are similar enough."""
-        pairs = pairs.groupBy("a", "b").count().where(F.col("count") >= least)
-        both = pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
-        common = F.size(F.array_intersect("a_set", "b_set"))
-        return both.where(100 * common >= percent * (F.size("a_set") + F.size("b_set") - common)).select("a", "b")
+    def compared(pairs: DataFrame) -> DataFrame:
+        """Pairs (a, b) with their shingle sets, the number of common shingles and whether they are similar enough."""
+        both = pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b").withColumn(
+            "common", F.size(F.array_intersect("a_set", "b_set")))
+        return both.withColumn("linked", F.expr(f"100 * common >= {percent} * (size(a_set) + size(b_set) - common)"))
+
+    known = compared(led.toDF("a", "b")).select(
+        F.col("a").alias("lead"), F.col("b").alias("doc"), F.size("b_set").alias("n"), "common", "linked",
+        F.array_except("b_set", "a_set").alias("own")).checkpoint()
+
+    # Whoever is not linked with the lead can still be linked with another of its followers.  They then
+    # have a shingle in common that the lead lacks, unless the other set is small enough to do without.
+    apart = known.where("not linked")
+    other = known.select("lead", F.col("doc").alias("other"), F.col("n").alias("other_n"), "own")
+    sharing = apart.select("lead", "doc", F.explode("own").alias("shingle")).join(
+        other.select("lead", "other", F.explode("own").alias("shingle")), ["lead", "shingle"]).where("doc != other")
+    small = apart.drop("own").join(other.drop("own"), "lead").where(
+        f"doc != other and 100 * other_n >= {percent} * n and {100 + percent} * common >= {percent} * (n + other_n)")
+    pairs = sharing.select("doc", "other").unionByName(small.select("doc", "other"))
+    late = compared(pairs.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()).where("linked")
 
-    sizes = members.where("doc = lead").select("band", F.col("n").alias("other_n"))
-    led = confirmed(members.where("doc != lead").join(sizes, "band").where(similar_size).select(
-        F.col("lead").alias("a"), F.col("doc").alias("b"))).checkpoint()
     alone = involved.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b"))
-    groups = connected_groups(led.unionByName(alone)).select(F.col("node").alias("doc"), "group")
-
-    # Bands that still hold several components: compare all but the largest component with everything else.
-    held = members.join(groups, "doc").select("band", "doc", "n", "group")
-    counted = held.groupBy("band", "group").count().groupBy("band").agg(
-        F.max_by("group", F.struct("count", "group")).alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    mixed = held.join(counted.select("band", "main"), "band")
-    minor = mixed.where("group != main")
-    other = mixed.select("band", F.col("doc").alias("other"), F.col("n").alias("other_n"), F.col("group").alias("other_group"))
-    crossed = minor.join(other, "band").where(
-        f"group != other_group and (other_group = main or doc < other) and {similar_size}")
-    late = confirmed(crossed.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")))
-    ends = groups.select(F.col("doc").alias("a"), F.col("group").alias("a_group")), groups.select(
-        F.col("doc").alias("b"), F.col("group").alias("b_group"))
-    merged = connected_groups(late.join(ends[0], "a").join(ends[1], "b").select(
-        F.col("a_group").alias("a"), F.col("b_group").alias("b")))
-    final = groups.join(merged.toDF("group", "joined"), "group", "left").select(
-        "doc", F.coalesce("joined", "group").alias("component"))
+    links = known.where("linked").select(F.col("lead").alias("a"), F.col("doc").alias("b")).unionByName(late.select("a", "b"))
+    final = connected_groups(links.unionByName(alone)).toDF("doc", "component")
 
     of_class = classes.join(final, "doc", "left").select("set_key", F.coalesce("component", "doc").alias("component"))
     component = F.coalesce("component", "doc_id")
