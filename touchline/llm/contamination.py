@@ -34,7 +34,6 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     no words; repeated items count once; an empty table of items leaves every document clean.
     """
     checkpoint_root(docs.sparkSession)
-    texts = docs.select("doc_id", words(F.col("text")).alias("words"))
     tests = items.select(F.col("item_id").cast("string").alias("item"), words(F.col("text")).alias("item_words")).where(
         "item is not null and size(item_words) > 0").distinct().withColumn("item_key", F.xxhash64("item", "item_words"))
     placed = tests.select("item_key", F.posexplode("item_words").alias("item_at", "word"))
@@ -55,13 +54,16 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     postings = docs.where("doc_id is not null").select("doc_id", F.posexplode(words(F.col("text"))).alias("at", "word"))
     places = postings.join(anchors, "word").select("doc_id", "item_key", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
 
+    # Texts, not arrays of words, are shuffled to meet the places found in them.
+    wanted = places.join(tests, "item_key").groupBy("doc_id").agg(F.collect_list(F.struct("item", "item_words", "shift")).alias("places"))
+    met = docs.select("doc_id", "text").join(wanted, "doc_id").select(
+        "doc_id", words(F.col("text")).alias("words"), "places").select("doc_id", "words", F.inline("places"))
     begin = F.greatest(F.lit(0), -F.col("shift"))
     end = F.least(F.size("item_words"), F.size("words") - F.col("shift")) - width
     starts = F.when(begin <= end, F.filter(F.sequence(begin, end), lambda start: F.slice(
         "words", start + F.col("shift") + 1, width) == F.slice("item_words", start + 1, width)))
-    found = texts.join(places, "doc_id").join(tests, "item_key").select(
-        "doc_id", "item", F.array_distinct(F.flatten(F.transform(
-            starts, lambda start: F.sequence(start + F.col("shift"), start + F.col("shift") + width - 1)))).alias("hit"))
+    found = met.select("doc_id", "item", F.array_distinct(F.flatten(F.transform(
+        starts, lambda start: F.sequence(start + F.col("shift"), start + F.col("shift") + width - 1)))).alias("hit"))
     hits = found.where("size(hit) > 0").groupBy("doc_id").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("hit")))).cast("long").alias("n_hit"),
         F.sort_array(F.collect_set("item")).alias("item_ids"))
