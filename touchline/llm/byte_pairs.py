@@ -11,20 +11,21 @@ per byte than a short one.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from array import array
 from functools import lru_cache
 from pathlib import Path
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Contractions, letters, digits and other signs with the space before them, and white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LEAF_BYTES = 24
 #: Pieces of text whose tokens a process remembers, in each of two generations.
-KEPT_PIECES = 400_000
+KEPT_PIECES = 300_000
 
 
 class BytePairs:
@@ -38,7 +39,7 @@ class BytePairs:
         self.split = regex.compile(SPLIT)
         self.pieces: dict[str, tuple[int, ...]] = {}
         self.older: dict[str, tuple[int, ...]] = {}
-        self.stays = lru_cache(1 << 18)(self._stays)
+        self.stays = lru_cache(1 << 16)(self._stays)
 
     def _merge(self, data: bytes) -> list[int]:
         """Encode a short byte string: merge the neighbours of lowest rank until none can be merged."""
@@ -114,34 +115,23 @@ def load(path: str) -> BytePairs:
     return BytePairs({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))})
 
 
-def encode_text(text: Column, rank_file: str) -> Column:
-    """Token ids of a text column as array<int>; a null text counts as empty.
+def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
+    """All columns of ``docs``, ``token_ids`` and ``decoded``, the bytes the ids stand for (columns of these names are replaced).
 
-    ``rank_file`` is read once in every Python process, so it must exist on all machines.
+    A null text counts as empty.  ``rank_file`` is read once in every Python process, so it must
+    exist on all machines.
     """
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pairs = load(rank_file)
-        for texts in batches:
-            yield pd.Series([pairs.encode(t or "") for t in texts], dtype=object)
-
-    return encode(text.cast("string"))
-
-
-def decode_ids(ids: Column, rank_file: str) -> Column:
-    """The bytes of an array<int> of token ids; null stays null."""
-
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pairs = load(rank_file)
-        for rows in batches:
-            yield pd.Series([None if row is None else pairs.decode(row) for row in rows], dtype=object)
-
-    return decode(ids)
-
-
-def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
-    """All columns of ``docs``, ``token_ids`` and ``decoded``, the bytes the ids stand for (columns of these names are replaced)."""
-    return docs.withColumn("token_ids", encode_text(F.col("text"), rank_file)).withColumn(
-        "decoded", decode_ids(F.col("token_ids"), rank_file))
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
+    def code(texts: pa.Array) -> pa.Array:
+        pairs, ids, ends, decoded = load(rank_file), array("i"), [0], []
+        for text in texts:
+            own = pairs.encode(text.as_py() or "")
+            ids.extend(own)
+            ends.append(len(ids))
+            decoded.append(pairs.decode(own))
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+        return pa.StructArray.from_arrays([lists, pa.array(decoded, pa.binary())], ["token_ids", "decoded"])
+
+    coded = docs.withColumn("_coded", code(F.col("text").cast("string")))
+    return coded.withColumns({"token_ids": F.col("_coded.token_ids"), "decoded": F.col("_coded.decoded")}).drop("_coded")
