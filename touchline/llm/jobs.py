@@ -10,12 +10,22 @@ from pyspark.sql import functions as F
 from touchline.llm.byte_pairs import encode_documents
 from touchline.llm.contamination import contamination, is_contaminated
 from touchline.llm.labelled import labelled_sample
+from touchline.llm.language_model import score_texts
 from touchline.llm.line_templates import drop_boilerplate
 from touchline.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from touchline.llm.order_fingerprints import compare_with_edited
+from touchline.llm.quality import score_quality, train_quality
+from touchline.llm.repeated_passages import repeated_passages
 from touchline.llm.toxicity import score_toxicity, train_toxicity
+from touchline.llm.url_templates import judge_urls, matching_rule, url_parts
 
 #: Labelled rows of each class that the toxicity model is fitted to at most.
 TOXICITY_SAMPLE = 2000
+#: Labelled rows of each class that the quality model is fitted to at most.
+QUALITY_SAMPLE = 1500
+#: Known parts of the web, by host and start of the path.
+ALLOWED = ("com/", "www.example.com/en/")
+BLOCKED = ("example.com/en/", "net/es/", "net/fr/")
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -95,3 +105,38 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take lines out of the texts that recur across documents."""
     return drop_boilerplate(docs)
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page: by the longest rule that fits its url, else by its template's purity under these rules."""
+    host, path = url_parts(F.col("url"))
+    pages = _table(spark, data_dir, "pages").select("page_id", host.alias("host"), path.alias("path"))
+    ruled = pages.withColumn("rule", matching_rule(F.col("host"), F.col("path"), ALLOWED + BLOCKED)).withColumn(
+        "good", F.when(F.col("rule").isNotNull(), F.col("rule").isin(*ALLOWED)))
+    allow = F.coalesce("good", F.col("purity") >= 0.5)
+    return judge_urls(ruled).select(
+        "page_id", "host", "path", "rule", F.when(allow, "allow").otherwise("block").alias("verdict"), "template", "purity")
+
+
+def fingerprinted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and an edited version, and how alike it is to that and to the next document."""
+    return compare_with_edited(_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document: (doc_id, held_out, score, predicted); fold 2 of 4 is never learned from."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    learned = labelled_sample(docs, _table(spark, data_dir, "labels").where(_fold(4) != 2), "quality", QUALITY_SAMPLE)
+    scored = score_quality(docs, train_quality(learned["text"], learned["label"]))
+    return scored.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of at least 50 words that more than one document has."""
+    return repeated_passages(_table(spark, data_dir, "documents"), least=50)
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a model that never learns from fold 2 of 7."""
+    scored = score_texts(_table(spark, data_dir, "documents"), "crc32(cast(doc_id as string)) % 7 != 2")
+    return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
