@@ -9,6 +9,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +35,8 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     passage), item_ids (items with a passage in it, sorted as strings).  Null and blank texts have
     no words; repeated items count once; an empty table of items leaves every document clean.
     """
-    checkpoint_root(docs.sparkSession)
+    spark = docs.sparkSession
+    stored = f"{checkpoint_root(spark)}/contamination-{uuid.uuid4().hex}"
     tests = items.select(F.col("item_id").cast("string").alias("item"), words(F.col("text")).alias("item_words")).where(
         "item is not null and size(item_words) > 0").distinct().withColumn("item_key", F.xxhash64("item", "item_words"))
     placed = tests.select("item_key", F.posexplode("item_words").alias("item_at", "word"))
@@ -49,7 +52,9 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
         lambda start: F.array_min(F.transform(
             F.filter("known", lambda k: (k.item_at >= start) & (k.item_at < start + width)),
             lambda k: F.struct(k["count"].alias("n"), k.item_at.alias("item_at"), k.word.alias("word"))))))).alias("rare"))
-    anchors = anchors.select("item_key", "rare.item_at", "rare.word").where("word is not null").checkpoint()
+    # Stored as a table, so that Spark knows its size and can choose the join with the postings by it.
+    anchors.select("item_key", "rare.item_at", "rare.word").where("word is not null").write.parquet(stored)
+    anchors = spark.read.parquet(stored)
 
     postings = docs.where("doc_id is not null").select("doc_id", F.posexplode(words(F.col("text"))).alias("at", "word"))
     places = postings.join(anchors, "word").select("doc_id", "item_key", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
