@@ -93,6 +93,18 @@ def _counts_of_counts(table: DataFrame) -> dict[int, int]:
     return {r["n"]: r["count"] for r in table.where("n <= 6").groupBy("n").count().collect()}
 
 
+def _most_frequent(table: DataFrame, most: int) -> DataFrame:
+    """The rows of largest ``n``, at most ``most`` of them, cut where ``n`` grows by an eighth of a doubling."""
+    level = F.floor(F.log2("n") * 8)
+    held, least = 0, None
+    for row in table.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        held += row["count"]
+        if held > most:
+            break
+        least = row["level"]
+    return table.where(level >= least) if least is not None else table.limit(0)
+
+
 def score_texts(docs: DataFrame, learned: str) -> DataFrame:
     """Score every text by a model of those texts for which the SQL condition ``learned`` holds.
 
@@ -111,7 +123,7 @@ def score_texts(docs: DataFrame, learned: str) -> DataFrame:
     total, kinds = (int(x or 0) for x in words.agg(F.sum("n"), F.count(F.lit(1))).first())
     n_texts = next(iter(words.where(F.col("key") == int((END | _WORD).view(np.int64))).collect()), {"n": 0})["n"]
     having = _counts_of_counts(words)
-    top = words.orderBy(F.desc("n"), "key").limit(HEAD).toPandas()
+    top = _most_frequent(words, HEAD).toPandas()
     order = np.argsort(top["key"].to_numpy(np.int64).view(np.uint64))
     head = Head(top["key"].to_numpy(np.int64).view(np.uint64)[order], top["n"].to_numpy(np.int64)[order])
 
@@ -148,7 +160,7 @@ def score_texts(docs: DataFrame, learned: str) -> DataFrame:
             yield pa.record_batch({"key": key, "n": n, "gain": gain})
 
     scored_pairs = pairs.mapInArrow(gains, "key long, n long, gain double")
-    often = scored_pairs.orderBy(F.desc("n"), "key").limit(FREQUENT_PAIRS).toPandas().sort_values("key")
+    often = _most_frequent(scored_pairs, FREQUENT_PAIRS).toPandas().sort_values("key")
     model = context.broadcast((head, weight, word_log, often["key"].to_numpy(np.int64), often["gain"].to_numpy(float)))
 
     def parts(batches: Iterator[pa.RecordBatch], rest: bool) -> Iterator[pa.RecordBatch]:
