@@ -52,12 +52,6 @@ def _snapshot_key(raw: DataFrame) -> str:
     return f"{input_fingerprint(raw)}-{_code_version()}"
 
 
-def _cleansed_snapshot_path(spark: SparkSession, data_dir: str) -> str:
-    cleansed_snapshot(spark, data_dir)
-    raw = R.read_raw(spark, data_dir, R.MATCHES)
-    return Lakehouse(spark).snapshot_path("cleansed_matches", _snapshot_key(raw))
-
-
 def cleansed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleansed matches of a raw table, built once and then read back by every product.
 
@@ -84,16 +78,21 @@ def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleanse_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate raw match rows, keep the latest delivery per match, overwrite ``cleansed.matches``."""
-    lake = Lakehouse(spark)
-    stored = lake.publish(lake.cleansed, "matches", _cleansed_snapshot_path(spark, data_dir))
-    return C.cleansed_view(stored)
+    """Validate every raw match row, keep the latest delivery per match, overwrite ``cleansed.matches``.
+
+    Invalid rows go to ``cleansed.match_quarantine`` with the reason.  The result is also published
+    as the snapshot that the match products read.
+    """
+    lake, raw = Lakehouse(spark), R.read_raw(spark, data_dir, R.MATCHES)
+    quarantine_match_rows(spark, data_dir)
+    fresh = lake.publish_snapshot("cleansed_matches", _snapshot_key(raw), C.cleanse_matches(raw, SNAPSHOT_KEEP))
+    return lake.overwrite(C.cleansed_view(fresh), lake.cleansed, "matches")
 
 
 def quarantine_match_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw match rows failing validation with the first failing rule; overwrites ``cleansed.match_quarantine``."""
     lake = Lakehouse(spark)
-    return lake.overwrite(quarantine_snapshot(spark, data_dir), lake.cleansed, "match_quarantine")
+    return lake.overwrite(C.quarantine(C.validate(R.read_raw(spark, data_dir, R.MATCHES))), lake.cleansed, "match_quarantine")
 
 
 # --- marts -----------------------------------------------------------------------------------
@@ -408,10 +407,15 @@ UPSERT_SPLIT = dt.datetime(2019, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh state folder for one run of a stateful job, under the shared checkpoint root."""
+    """A fresh state folder for one run of a job that starts from nothing, under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/touchline/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
+def state_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The state folder of a job that resumes: the same for every run over the same input folder."""
+    return f"{checkpoint_root(spark)}/touchline/{name}/{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def upsert_match_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleanse deliveries before mid-2019, then merge the later ones into the stored table in batches."""
     raw = R.read_raw(spark, data_dir, R.MATCHES)
@@ -422,7 +426,7 @@ def upsert_match_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_match_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load match files in landing order in batches with recorded progress."""
     raw = R.read_raw(spark, data_dir, R.MATCHES)
-    return I.load_in_batches(spark, raw, run_dir(spark, "resume"), period_days=730, table_name="cleansed.matches")
+    return I.load_in_batches(spark, raw, state_dir(spark, "resume", data_dir), period_days=730, table_name="cleansed.matches")
 
 
 def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -431,18 +435,18 @@ def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_match_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = run_dir(spark, "stream_match_ingest")
+    state = state_dir(spark, "stream_match_ingest", data_dir)
     return S.ingest_matches(spark, _raw_stream(spark, data_dir), f"{state}/table", f"{state}/checkpoint",
                             table_name="cleansed.matches")
 
 
 def live_league_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = run_dir(spark, "live_league_table_stream")
+    state = state_dir(spark, "live_league_table_stream", data_dir)
     return S.live_league_tables(spark, _raw_stream(spark, data_dir), f"{state}/tables", f"{state}/checkpoint")
 
 
 def daily_goals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = run_dir(spark, "daily_goals_stream")
+    state = state_dir(spark, "daily_goals_stream", data_dir)
     return S.daily_goals(spark, _raw_stream(spark, data_dir), f"{state}/tables", f"{state}/checkpoint")
 
 
@@ -451,8 +455,7 @@ def daily_goals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_lakehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the layers, rebuild the cleansed tables and every mart, report stored row counts."""
-    cleansed = cleansed_snapshot(spark, data_dir).drop(*[f"raw_{c}" for c in SNAPSHOT_KEEP])
-    return LH.refresh_lakehouse(spark, data_dir, cleansed=cleansed, quarantined=quarantine_snapshot(spark, data_dir))
+    return LH.refresh_lakehouse(spark, data_dir)
 
 
 # --- ratings, models and approximate statistics ----------------------------------------------

@@ -1,7 +1,7 @@
 """Relational building blocks shared by the marts and analytics.
 
 - ``team_rows``: one row per side of every match (the home/away reshaping many products need).
-  It is a narrow ``inline`` over an array of two structs, so it adds no shuffle.
+  It adds no shuffle and reads only the columns that are used.
 - ``arg_max`` / ``arg_min``: the label at an extreme with explicit tie-breaking, as aggregate
   expressions that Spark partially aggregates.
 - ``number_within``: gap-free 1..n numbering inside each scope (competition season), a window
@@ -20,47 +20,36 @@ from touchline.functions import parsing as P
 SCOPE = ["competition_id", "season"]
 
 
-def _side(prefix: str, other: str, venue: str) -> Column:
-    def own(c: str) -> Column:
-        return F.col(f"{prefix}_team_{c}")
-
-    return F.struct(
-        F.col("competition_id").alias("competition_id"),
-        F.col("season").alias("season"),
-        F.col(f"{prefix}_team_name").alias("team_name"),
-        F.col(f"{other}_team_name").alias("opponent"),
-        F.lit(venue).alias("venue"),
-        F.col("game_week").alias("game_week"),
-        F.col("date_gmt").alias("date_gmt"),
-        own("goal_count").alias("goals_for"),
-        F.col(f"{other}_team_goal_count").alias("goals_against"),
-        own("goal_count_half_time").alias("half_time_goals_for"),
-        F.col(f"{other}_team_goal_count_half_time").alias("half_time_goals_against"),
-        own("shots").alias("shots_for"),
-        own("shots_on_target").alias("shots_on_target_for"),
-        own("yellow_cards").alias("yellow_cards_for"),
-        own("red_cards").alias("red_cards_for"),
-        own("fouls").alias("fouls_for"),
-        own("possession").alias("possession_for"),
-        own("first_half_cards").alias("first_half_cards_for"),
-        own("second_half_cards").alias("second_half_cards_for"),
-        own("goal_timings").alias("timings_for"),
-        F.col(f"{other}_team_goal_timings").alias("timings_against"),
-        F.col("total_goal_count").alias("total_goal_count"),
-        F.col("attendance").alias("attendance"),
-        F.col("stadium_name").alias("stadium_name"),
-        F.col("referee").alias("referee"),
-        F.col("team_a_xg" if prefix == "home" else "team_b_xg").alias("xg_for"),
-        F.col("team_b_xg" if prefix == "home" else "team_a_xg").alias("xg_against"),
-    )
+#: A team's own figures by their name in match rows, and its opponent's.
+_OWN = {
+    "name": "team_name", "goal_count": "goals_for", "goal_count_half_time": "half_time_goals_for", "shots": "shots_for",
+    "shots_on_target": "shots_on_target_for", "yellow_cards": "yellow_cards_for", "red_cards": "red_cards_for",
+    "fouls": "fouls_for", "possession": "possession_for", "first_half_cards": "first_half_cards_for",
+    "second_half_cards": "second_half_cards_for", "goal_timings": "timings_for",
+}
+_OPPONENT = {
+    "name": "opponent", "goal_count": "goals_against", "goal_count_half_time": "half_time_goals_against",
+    "goal_timings": "timings_against",
+}
+_SHARED = ["game_week", "date_gmt", "total_goal_count", "attendance", "stadium_name", "referee"]
 
 
 def team_rows(matches: DataFrame) -> DataFrame:
     """Two rows per match: venue 'home' (team = home side) and 'away' (team = away side).
 
-    Adds ``result`` ('W'/'D'/'L' from the team's view) and ``points`` (3/1/0).
+    Adds ``result`` ('W'/'D'/'L' from the team's view) and ``points`` (3/1/0).  Every field is an
+    expression of its own, so a product reads only the match columns behind the fields it uses.
     """
-    rows = matches.select(F.inline(F.array(_side("home", "away", "home"), _side("away", "home", "away"))))
+    home = F.col("venue") == "home"
+
+    def side(own: str, other: str) -> Column:
+        return F.when(home, F.col(own)).otherwise(F.col(other))
+
+    rows = matches.withColumn("venue", F.explode(F.array(F.lit("home"), F.lit("away")))).select(
+        *SCOPE, "venue", *_SHARED,
+        *[side(f"home_team_{c}", f"away_team_{c}").alias(name) for c, name in _OWN.items()],
+        *[side(f"away_team_{c}", f"home_team_{c}").alias(name) for c, name in _OPPONENT.items()],
+        side("team_a_xg", "team_b_xg").alias("xg_for"), side("team_b_xg", "team_a_xg").alias("xg_against"))
     return rows.withColumn("result", P.result_code("goals_for", "goals_against")).withColumn(
         "points", P.result_points("goals_for", "goals_against")
     )
@@ -133,19 +122,3 @@ def connected_groups(edges: DataFrame, key: Sequence[str] = ()) -> DataFrame:
         before = state
     return nodes.join(links.select(*key, F.col("a").alias("node"), F.col("b").alias("group")), [*key, "node"], "left").select(
         *key, "node", F.coalesce("group", "node").alias("group"))
-
-
-def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
-               max_rows: int = 2_000_000) -> DataFrame:
-    """Join ``big`` with a side that is usually small, broadcasting it only after checking its size.
-
-    ``small`` is saved once to the checkpoint folder and counted; within ``max_rows`` it is
-    broadcast (no shuffle of ``big``, so a hot key in ``big`` cannot flood one task), beyond that
-    it is a shuffle join, where adaptive execution splits skewed keys.
-    """
-    from touchline.sources.catalog import checkpoint_root
-
-    checkpoint_root(small.sparkSession)
-    small = small.checkpoint(eager=True)
-    side = F.broadcast(small) if small.count() <= max_rows else small
-    return big.join(side, list(on), how)

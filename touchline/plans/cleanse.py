@@ -175,18 +175,3 @@ def cleanse_matches(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def cleansed_view(cleansed: DataFrame) -> DataFrame:
     """The cleansed table's published columns (drops delivery bookkeeping)."""
     return cleansed.select(*MATCH_COLUMNS)
-
-
-def merge_deliveries(stored: DataFrame, batch_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch of raw rows into a stored cleansed table (with ``delivery_*`` columns).
-
-    A valid delivery replaces the stored row of its match only when its delivery is greater;
-    unknown matches are inserted and nothing is deleted.  Merging the same batch twice changes
-    nothing, and the result is independent of how deliveries are split into batches.
-    Returns (merged table, quarantined rows of the batch).
-    """
-    validated = validate(batch_raw)
-    incoming = cleanse_validated(validated)
-    cols = MATCH_COLUMNS + DELIVERY_COLUMNS
-    merged = latest_per_match(stored.select(*cols).unionByName(incoming.select(*cols)))
-    return merged.select(*cols), quarantine(validated)

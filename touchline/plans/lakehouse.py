@@ -24,21 +24,15 @@ MARTS = {
 }
 
 
-def refresh_lakehouse(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None,
-                      cleansed: DataFrame | None = None, quarantined: DataFrame | None = None) -> DataFrame:
-    """Rebuild every layer from the raw tables under ``data_dir``.
-
-    ``cleansed`` and ``quarantined`` may pass in already materialized cleansing results of the same
-    raw match table; otherwise they are computed here.
-    """
+def refresh_lakehouse(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    """Rebuild every layer from the raw tables under ``data_dir``."""
     lake = lake or Lakehouse(spark)
     lake.create_layers()
     written: list[tuple[str, str]] = []
 
-    if cleansed is None or quarantined is None:
-        validated = C.validate(R.read_raw(spark, data_dir, R.MATCHES))
-        cleansed, quarantined = C.cleanse_validated(validated), C.quarantine(validated)
-    matches = lake.overwrite(cleansed, lake.cleansed, "matches")
+    validated = C.validate(R.read_raw(spark, data_dir, R.MATCHES))
+    cleansed, quarantined = C.cleanse_validated(validated), C.quarantine(validated)
+    matches = lake.overwrite(C.cleansed_view(cleansed), lake.cleansed, "matches")
     written.append((lake.cleansed, "matches"))
     lake.overwrite(quarantined, lake.cleansed, "match_quarantine")
     written.append((lake.cleansed, "match_quarantine"))

@@ -144,14 +144,23 @@ def _poisson_fitter():
         offset = np.log(np.concatenate([n, n]))
         beta = np.zeros(p)
         beta[0] = np.log(max(y.sum() / (2 * n.sum()), 1e-9))
+        if np.linalg.matrix_rank(x) < p:  # too few fixtures to tell the parameters apart
+            return out.assign(attack=nan, defence=nan, mu=nan, home=nan)
+        settled = False
         for _ in range(100):
             lam = np.exp(x @ beta + offset)
             grad = x.T @ (y - lam)
             hess = x.T @ (x * lam[:, None])
-            step = np.linalg.solve(hess, grad)
+            try:
+                step = np.linalg.solve(hess, grad)
+            except np.linalg.LinAlgError:
+                break
             beta = beta + step
+            settled = np.max(np.abs(step)) < 1e-9
             if np.max(np.abs(step)) < 1e-12:
                 break
+        if not settled:  # the likelihood grows without bound, as when no home side ever scored
+            return out.assign(attack=nan, defence=nan, mu=nan, home=nan)
         attack = np.append(beta[2:2 + t1], -beta[2:2 + t1].sum())
         defence = np.append(beta[2 + t1:], -beta[2 + t1:].sum())
         return out.assign(attack=attack, defence=defence, mu=beta[0], home=beta[1])

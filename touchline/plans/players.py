@@ -28,13 +28,14 @@ def _ident(df: DataFrame) -> list:
 
 def cleanse_players(raw: DataFrame) -> DataFrame:
     """Typed players table: normalized column names, numeric types inferred per column over all rows."""
-    players = normalize_player_names(distinct_rows(raw))
-    return cast_inferred(players, infer_types(players))
+    # Repeated rows cannot change a column's type, so types are inferred without removing them.
+    types = infer_types(normalize_player_names(raw))
+    return cast_inferred(normalize_player_names(distinct_rows(raw)), types)
 
 
 def def_stats_dim(raw: DataFrame) -> DataFrame:
     """Defensive measures of every row listed exactly as 'Defender'."""
-    d = distinct_rows(raw).where(F.col("position") == "Defender")
+    d = distinct_rows(raw.where(F.col("position") == "Defender"))
     counts = ["clean_sheets_overall", "clean_sheets_home", "clean_sheets_away",
               "conceded_overall", "conceded_home", "conceded_away"]
     return d.select(*_ident(d), "nationality", *[P.digits_to_long(c).alias(c) for c in counts],
@@ -43,7 +44,7 @@ def def_stats_dim(raw: DataFrame) -> DataFrame:
 
 def goalkeeper_stats_dim(raw: DataFrame) -> DataFrame:
     """Goalkeepers: clean sheets, goals conceded, appearances and appearances per clean sheet."""
-    d = distinct_rows(raw).where(F.col("position") == "Goalkeeper")
+    d = distinct_rows(raw.where(F.col("position") == "Goalkeeper"))
     cs, apps = P.signed_to_long("clean_sheets_overall"), P.signed_to_long("appearances_overall")
     return d.select(
         *_ident(d), cs.alias("clean_sheets_overall"), P.signed_to_long("conceded_overall").alias("conceded_overall"),
@@ -54,7 +55,7 @@ def goalkeeper_stats_dim(raw: DataFrame) -> DataFrame:
 
 def midfielder_stats_dim(raw: DataFrame) -> DataFrame:
     """Midfielders: minutes, appearances, goals, assists and cards."""
-    d = distinct_rows(raw).where(F.col("position") == "Midfielder")
+    d = distinct_rows(raw.where(F.col("position") == "Midfielder"))
     counts = ["minutes_played_overall", "appearances_overall", "goals_overall", "assists_overall",
               "yellow_cards_overall", "red_cards_overall"]
     return d.select(*_ident(d), *[P.signed_to_long(c).alias(c) for c in counts])
@@ -62,7 +63,7 @@ def midfielder_stats_dim(raw: DataFrame) -> DataFrame:
 
 def forward_stats_dim(raw: DataFrame) -> DataFrame:
     """Forwards: goals by venue, penalties, assists, minutes per goal and league attacking rank."""
-    d = distinct_rows(raw).where(F.col("position") == "Forward")
+    d = distinct_rows(raw.where(F.col("position") == "Forward"))
     counts = ["goals_overall", "goals_home", "goals_away", "penalty_goals", "assists_overall", "min_per_goal_overall"]
     rank = P.signed_to_long("rank_in_league_top_attackers")
     return d.select(*_ident(d), *[P.signed_to_long(c).alias(c) for c in counts],
@@ -154,19 +155,16 @@ def squad_age_profile(raw: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_players(raw: DataFrame, rsd: float = 0.004) -> DataFrame:
+def approx_distinct_players(raw: DataFrame, log_size: int = 15) -> DataFrame:
     """Estimated distinct players per league season, plus one whole-table row (NULL keys).
 
-    HyperLogLog++ sketches are merged map-side, so the shuffle carries sketches, not players.
+    HyperLogLog sketches of up to 2^``log_size`` values are merged map-side, so the shuffle carries
+    sketches, not players; a small group's sketch stays small.
     """
-    players = raw.select(*SCOPE, F.struct(*player_key()).alias("p")).where(
-        F.col("p.full_name").isNotNull() & F.col("p.birthday_gmt").isNotNull()
-    )
-    per_season = players.groupBy(*SCOPE).agg(F.approx_count_distinct("p", rsd).alias("distinct_players"))
-    overall = players.agg(F.approx_count_distinct("p", rsd).alias("distinct_players")).select(
-        F.lit(None).cast("long").alias("competition_id"), F.lit(None).cast("string").alias("season"),
-        "distinct_players",
-    )
-    return per_season.select(*SCOPE, F.col("distinct_players").cast("long")).unionByName(
-        overall.select(*SCOPE, F.col("distinct_players").cast("long"))
-    )
+    name, born = player_key()
+    players = raw.select(*SCOPE, name, born).where("full_name is not null and birthday_gmt is not null").select(
+        *SCOPE, F.xxhash64("full_name", "birthday_gmt").alias("player"))
+    count = F.hll_sketch_estimate(F.hll_sketch_agg("player", F.lit(log_size))).alias("distinct_players")
+    overall = players.agg(count).select(
+        F.lit(None).cast("long").alias("competition_id"), F.lit(None).cast("string").alias("season"), "distinct_players")
+    return players.groupBy(*SCOPE).agg(count).unionByName(overall)

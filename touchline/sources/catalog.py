@@ -1,16 +1,15 @@
 """Catalog layers and table writes.
 
 Tables live in two layers, ``cleansed`` and ``mart`` (names configurable).  Each table is written
-whole as Parquet to ``<root>/<layer>.db/<table>`` and registered in the session catalog as an
-external table at that location, so a rerun in a fresh session overwrites it instead of failing on
-an existing folder.  The root defaults to the session's ``spark.sql.warehouse.dir``, which a
+whole to a new folder under ``<root>/<layer>.db/<table>`` and registered in the session catalog as
+an external table at that location, so no build touches the files of another.  The root defaults to the session's ``spark.sql.warehouse.dir``, which a
 cluster points at shared storage.
 """
 
 from __future__ import annotations
 
 import hashlib
-import threading
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -19,10 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-_SNAPSHOT_LOCKS: dict[str, threading.Lock] = {}
-_SNAPSHOT_GUARD = threading.Lock()
-
-
 def warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
@@ -66,16 +61,21 @@ class Lakehouse:
     def location(self, layer: str, table: str) -> str:
         return f"{self.base}/{layer}.db/{table}"
 
-    def overwrite(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Replace a table whole and return it read back from storage (which also cuts lineage)."""
+    def overwrite(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None,
+                  source: str = "parquet") -> DataFrame:
+        """Replace a table whole and return it read back from storage (which also cuts lineage).
+
+        Every build is written to a folder of its own, in the format ``source``, and the name is
+        pointed at it once it is complete.  Builds that run at the same time do not mix, and the
+        previous content can be read, also by ``df`` itself, until then.
+        """
+        path = f"{self.location(layer, table)}/{uuid.uuid4().hex}"
+        df.write.format(source).partitionBy(*(partition_by or [])).save(path)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-        # Tables are external: dropping the old registration keeps its files, so the new content may
-        # be computed from them (e.g. a snapshot the name pointed at) while it is written elsewhere.
         self._drop(layer, table)
-        writer = df.write.format("parquet").mode("overwrite").option("path", self.location(layer, table))
+        self.spark.catalog.createTable(f"`{layer}`.`{table}`", path=path, source=source)
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(f"`{layer}`.`{table}`")
+            self.spark.catalog.recoverPartitions(f"`{layer}`.`{table}`")
         return self.read(layer, table)
 
     def read(self, layer: str, table: str) -> DataFrame:
@@ -111,25 +111,34 @@ class Lakehouse:
             self.spark.sql(f"CREATE VIEW `{layer}`.`{table}` AS {union}")
         return self.read(layer, table)
 
-    def snapshot_path(self, name: str, key: str) -> str:
-        return f"{self.base}/_snapshots/{name}/{key}"
-
     def snapshot(self, name: str, key: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """A derived table materialized once per ``key`` and read back afterwards.
+        """A derived table built once per ``key`` and read back afterwards.
+
+        Callers put everything the content depends on into the key, so a snapshot is never stale.
+        """
+        root = f"{self.base}/_snapshots/{name}/{key}"
+        records = self._published(root)
+        return self.spark.read.parquet(records[0]) if records else self.publish_snapshot(name, key, build())
+
+    def publish_snapshot(self, name: str, key: str, df: DataFrame) -> DataFrame:
+        """Build a snapshot in a folder of its own, then publish it with one record.
 
-        The folder is complete only once Spark's job commit wrote ``_SUCCESS``; an unfinished
-        folder (a stop mid-write) is rebuilt.  Callers put everything the content depends on into
-        the key, so a snapshot is never stale.
+        Writers in other sessions may build the same snapshot at the same time: each writes its own
+        folder and record, and readers take the first record.
         """
-        path = self.snapshot_path(name, key)
-        with _SNAPSHOT_GUARD:
-            lock = _SNAPSHOT_LOCKS.setdefault(path, threading.Lock())
-        with lock:  # callers in other threads of this application wait instead of writing twice
-            try:
-                self.spark.read.text(f"{path}/_SUCCESS").count()
-            except AnalysisException:
-                build().write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        root, build = f"{self.base}/_snapshots/{name}/{key}", uuid.uuid4().hex
+        df.write.parquet(f"{root}/builds/{build}")
+        self.spark.range(1).select(F.lit(f"{root}/builds/{build}").alias("path")).write.parquet(f"{root}/records/{build}")
+        return self.spark.read.parquet(f"{root}/builds/{build}")
+
+    def _published(self, root: str) -> list[str]:
+        try:
+            records = self.spark.read.schema("path string").parquet(f"{root}/records/*")
+            return [r["path"] for r in records.where("path is not null").orderBy("path").limit(1).collect()]
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err):  # nothing published yet
+                return []
+            raise
 
     def row_count_report(self, written: list[tuple[str, str]]) -> DataFrame:
         """One row per written table with its stored row count, counted by Spark from the stored files."""

@@ -88,7 +88,7 @@ def daily_goals(spark: SparkSession, stream: DataFrame, state_dir: str, checkpoi
         v = C.validate(batch).where(F.col("reason").isNull())
         window = F.window(P.kickoff_utc("kickoff"), "1 day")
         v = v.withColumn("_w", window).where(
-            F.col("ingested_at") <= F.col("_w.end") + F.expr(f"INTERVAL {lateness_days} DAYS")
+            F.unix_micros("ingested_at") <= F.unix_micros("_w.end") + lateness_days * 86_400_000_000
         )
         rows = v.select(
             "competition_id", "season", F.col("home_key").alias("home_team_name"),
