@@ -153,7 +153,9 @@ def train_toxicity(texts: pd.Series, toxic: pd.Series) -> ToxicityModel:
     """
     toxic = toxic.to_numpy() == 1
     arrays = lambda keep: [pa.array(texts[keep & (toxic == c)], pa.string()) for c in (False, True)]
-    half = np.arange(len(texts)) % 2 == 0
+    half = np.zeros(len(texts), bool)
+    for c in (False, True):
+        half[np.flatnonzero(toxic == c)[::2]] = True
     model = _ratios(arrays(half))
     x = np.concatenate([np.zeros((0, 3)), *(model.evidence(b) for b in blocks(pa.array(texts[~half], pa.string())))])
     x, y = np.column_stack([x, np.ones(len(x))]), toxic[~half].astype(float)
