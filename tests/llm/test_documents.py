@@ -62,6 +62,23 @@ def test_near_duplicates_match_brute_force(spark, copies):
     assert got == {i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("percent", [60, 85])
+def test_links_in_crowded_groups_match_brute_force(spark, percent):
+    """Excerpts and extensions of one passage, in which some share a second passage, link with one another too."""
+    r, passage, line = random.Random(5), prose(70, 60), prose(71, 12)
+    texts = [passage, *(passage[: r.randint(30, 60)] for _ in range(20))]
+    texts += [[*passage, *(line if i % 2 else []), *prose(72 + i // 4, 30), *prose(90 + i, r.randint(0, 12))] for i in range(40)]
+    sets = [{tuple(t[i : i + 3]) for i in range(len(t) - 2)} for t in texts]
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    got = {x.doc_id: x.component_id for x in near_duplicates(table(spark, [" ".join(t) for t in texts]), 3, percent).collect()}
+    assert got == dict(enumerate(group))
+
+
 def test_contamination_finds_exact_passages_only(spark):
     item, short = prose(7, 30), ["tiny", "item"]
     texts = [" ".join([*prose(8, 50), *item[5:20], *prose(9, 50)]), " ".join([*item[:12], "gap", *item[12:20]]),

@@ -6,7 +6,7 @@
 2. Documents with equal sets are one class.  Class representatives meet in 32 bands of 4 values.
 3. In each band all documents are compared with a lead, the one that meets most others over all its
    bands, such as the original of many edited copies.  Only documents that the lead does not cover
-   are compared with others of the band, and only with those that share a shingle the lead lacks.
+   are compared with others of the band, and only with those that share a rare shingle the lead lacks.
    No link is lost, and a large group of similar documents costs about one comparison per document.
 4. Candidates are confirmed on the full shingle sets.
 """
@@ -106,7 +106,8 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     led = members.join(leads, "band").where("doc != lead").select("lead", "doc").distinct()
 
     involved = members.select(F.col("doc").alias("doc_id")).distinct()
-    sets = _shingle_sets(docs.join(involved, "doc_id", "left_semi"), k).dropDuplicates(["doc_id"]).checkpoint()
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = _shingle_sets(texts, k).checkpoint()
 
     def compared(pairs: DataFrame) -> DataFrame:
         """Pairs (a, b) with their shingle sets, the number of common shingles and whether they are similar enough."""
@@ -118,14 +119,24 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
         F.col("a").alias("lead"), F.col("b").alias("doc"), F.size("b_set").alias("n"), "common", "linked",
         F.array_except("b_set", "a_set").alias("own")).checkpoint()
 
-    # Whoever is not linked with the lead can still be linked with another of its followers.  They then
-    # have a shingle in common that the lead lacks, unless the other set is small enough to do without.
-    apart = known.where("not linked")
-    other = known.select("lead", F.col("doc").alias("other"), F.col("n").alias("other_n"), "own")
-    sharing = apart.select("lead", "doc", F.explode("own").alias("shingle")).join(
-        other.select("lead", "other", F.explode("own").alias("shingle")), ["lead", "shingle"]).where("doc != other")
-    small = apart.drop("own").join(other.drop("own"), "lead").where(
-        f"doc != other and 100 * other_n >= {percent} * n and {100 + percent} * common >= {percent} * (n + other_n)")
+    # Whoever is not linked with the lead can still be linked with another of its followers.  Two similar
+    # sets have `percent` of the larger one in common.  What the lead does not cover of that must be
+    # among the shingles it lacks, so two such sets already meet in their rarest ones.
+    lacking = known.select("lead", "doc", "linked", F.greatest(
+        F.lit(1), F.ceil(percent * F.col("n") / 100 - 1e-6) - F.col("common")).alias("least"), F.explode("own").alias("shingle"))
+    often = lacking.groupBy("lead", "shingle").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
+    rarest = lacking.join(often, ["lead", "shingle"]).groupBy("lead", "doc", "linked", "least").agg(
+        F.sort_array(F.collect_list(F.struct("often", "shingle"))).alias("own")).where("size(own) >= least").select(
+        "lead", "doc", "linked", F.explode(F.expr("slice(own, 1, size(own) - least + 1).shingle")).alias("shingle")).checkpoint()
+    sharing = rarest.where("not linked").join(
+        rarest.select("lead", F.col("doc").alias("other"), "shingle"), ["lead", "shingle"]).where("doc != other")
+
+    # Where the lead covers enough of both sets, they need not share another shingle: they meet by their size.
+    covered = known.where(f"100 * common >= {percent} * n").select("lead", "doc", "n", "common", "linked")
+    sizes = F.expr(f"sequence(ceil({percent} * n / 100 - 1e-6), floor({100 + percent} * common / {percent} + 1e-6) - n)")
+    small = covered.where(f"not linked and {100 + percent} * common >= {percent} * (n + {percent} * n / 100)").select(
+        "lead", "doc", F.explode(sizes).alias("other_n")).join(covered.select(
+            "lead", F.col("doc").alias("other"), F.col("n").cast("long").alias("other_n")), ["lead", "other_n"]).where("doc != other")
     pairs = sharing.select("doc", "other").unionByName(small.select("doc", "other"))
     late = compared(pairs.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()).where("linked")
 
