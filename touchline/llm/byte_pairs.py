@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LEAF_BYTES = 24
 #: Pieces of text whose tokens a process remembers, in each of two generations.
-KEPT_PIECES = 300_000
+KEPT_PIECES = 100_000
 
 
 class BytePairs:

@@ -1,7 +1,7 @@
 """Words of many texts at once, as 64-bit hashes in numpy.
 
 A word is a run of bytes other than the six ASCII white-space characters, with A-Z lower-cased.
-Texts are joined into blocks of about a megabyte, so the cost is a few array passes per byte, and
+Texts are joined into blocks of about 256 kB, so the cost is a few array passes per byte, and
 memory does not depend on how many texts a batch holds.
 """
 
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15
