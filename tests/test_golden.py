@@ -154,3 +154,9 @@ def test_corrected_modes(matches):
         ("AZ Town", "Alder", 1, 1), ("Alder", "AZ Town", 0, 2), ("Alder", "Birch", 0, 0), ("Birch", "Cedar", 0, 0)]
     assert rows(M.card_extremes(matches, corrected=True), "max_cards_team", "max_cards_value", "min_cards_team",
                 "min_cards_value") == [("Alder", 5, "Cedar", 1)]
+
+
+def test_shooting_preview_numbers_the_first_matches(raw):
+    rows = M.shooting_preview(C.cleansed_view(C.cleanse_matches(raw)), 3).orderBy("row_no").collect()
+    assert [(r.row_no, r.home_team_name, r.home_shot_accuracy) for r in rows] == [
+        (1, "AZ Town", 0.62), (2, "Alder", 0.4), (3, "Alder", 0.38)]

@@ -119,6 +119,10 @@ def dim_shooting(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.overwrite(M.dim_shooting(_matches(spark, data_dir)), lake.mart, "dim_shooting")
 
 
+def shooting_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.shooting_preview(_matches(spark, data_dir))
+
+
 def match_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.match_winner(_matches(spark, data_dir))
 

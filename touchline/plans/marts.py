@@ -99,6 +99,15 @@ def dim_shooting(matches: DataFrame) -> DataFrame:
     )
 
 
+def shooting_preview(matches: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` matches of every season by kick-off, home and away name, with their shot ratios."""
+    order = ["date_gmt", "home_team_name", "away_team_name"]
+    first = number_within(matches, "row_no", SCOPE, order).where(F.col("row_no") <= n)
+    ratios = dim_shooting(first).drop("game_week").columns[4:]
+    return dim_shooting(first).join(first.select(*SCOPE, *order[1:], "row_no"), [*SCOPE, *order[1:]]).select(
+        *SCOPE, "row_no", *order[1:], "game_week", *ratios)
+
+
 def match_winner(matches: DataFrame) -> DataFrame:
     """Name of the side with more goals, else 'Draw'."""
     winner = P.three_way("home_team_goal_count", "away_team_goal_count",
