@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm import byte_pairs
 from touchline.llm.contamination import contamination, is_contaminated
-from touchline.llm.language_model import score_texts
+from touchline.llm.language_model import HEAD, discounts, score_texts
 from touchline.llm.line_templates import drop_boilerplate
 from touchline.llm.near_duplicates import near_duplicates
 from touchline.llm.order_fingerprints import compare_with_edited
@@ -115,6 +115,38 @@ def test_language_model_counts_match_brute_force(spark):
     assert usual.base_score == pytest.approx(unusual.base_score) and usual.score > unusual.score
 
 
+@pytest.mark.parametrize("head_words", [0, 6, HEAD])
+def test_language_model_scores_match_brute_force(spark, head_words):
+    r = random.Random(5)
+    texts = [" ".join(r.choices("abcdefghijklmnopqrst", [1 / (i + 1) for i in range(20)], k=r.randint(0, 30))) for _ in range(40)]
+    texts += ["a b new c", "t s r q p", None]
+    sentences = [["<start>", *(t or "").split(), "<end>"] for t in texts]
+    learned = sentences[:30]
+    words = Counter(w for s in learned for w in s[1:])
+    pairs = Counter(p for s in learned for p in zip(s, s[1:]))
+    total, word_factor, pair_factor = sum(words.values()), discounts(Counter(words.values())), discounts(Counter(pairs.values()))
+    share = {w: word_factor[min(n, 6)] * n / total for w, n in words.items()}
+    unseen = (1 - sum(share.values()) or 1) / (len(words) + 1)
+    followers = {}
+    for (first, second), n in pairs.items():
+        followers.setdefault(first, {})[second] = n
+
+    def log_probability(first, second):
+        seen = followers.get(first, {})
+        times = sum(seen.values())
+        if second in seen:
+            return math.log10(pair_factor[min(seen[second], 6)] * seen[second] / times)
+        free = 1 - sum(pair_factor[min(n, 6)] * n for n in seen.values()) / times if seen else 1
+        return math.log10(free / (1 - sum(share[w] for w in seen)) * share.get(second, unseen))
+
+    rows = score_texts(table(spark, texts), "doc_id < 30", head_words).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        s = sentences[row.doc_id]
+        assert row.score == pytest.approx(sum(map(log_probability, s, s[1:])), abs=1e-6)
+        assert row.n_known == sum(w in words for w in s[1:])
+
+
 def test_repeated_passages_cover_planted_ones(spark):
     passage, longer = prose(20, 60), prose(21, 300)
     texts = [" ".join([*prose(30 + i, 90), *passage, *prose(40 + i, 70)]) for i in range(3)]

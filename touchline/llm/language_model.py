@@ -4,10 +4,11 @@ A pair seen in training has its share of the first word's occurrences, discounte
 estimates.  The mass that this frees goes to the pairs not seen, in proportion to the probability of
 the second word, with a weight per first word that makes all probabilities add up to one.
 
-Counts of words and of pairs are gathered by Spark over all training texts and kept as two tables.
-Pairs are counted among the ``HEAD`` most frequent words; any other word is scored by itself, as is
-the word after it.  The head's words, the weights of its contexts and the most frequent pairs are
-sent to every task, which bounds what is sent; other words and pairs find their scores by a join.
+Counts of all words and of all pairs are gathered by Spark over the training texts.  The score of a
+text is a sum of terms, each looked up by one key: a word's own probability, its weight as a context,
+and what a seen pair gains over an unseen one.  Terms of the ``HEAD`` most frequent words and of the
+most frequent pairs are sent to every task, which bounds what is sent and keeps frequent keys out of
+shuffles; all other words and pairs find their terms by a join.
 """
 
 from __future__ import annotations
@@ -18,21 +19,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.words import blocks
+from touchline.llm.words import blocks, mix
 from touchline.sources.catalog import checkpoint_root
 
-HEAD = 1 << 17
+HEAD = 1 << 19
 FREQUENT_PAIRS = 1 << 18
 START = HEAD  # the context of a text's first word
-NONE = HEAD + 1  # a word outside the head, as a context
+NONE = HEAD + 1  # the place in the head's arrays of any word outside it
 END = np.uint64(0x5851F42D4C957F2D)  # the hash that stands for the end of a text
 _WORD = np.uint64(1 << 63)  # keys of words are negative, those of pairs are not
+_RARE_PAIR = np.uint64(1 << 62)  # set in the keys of pairs that are not within the head
 
 
-def _discounts(having: dict[int, int], most: int = 5) -> np.ndarray:
+def discounts(having: dict[int, int], most: int = 5) -> np.ndarray:
     """Good-Turing factors for counts 0 to ``most``; larger counts are trusted.  ``having[r]``: how many have count r."""
     out = np.ones(most + 2)
     cut = (most + 1) * having.get(most + 1, 0) / max(having.get(1, 0), 1)
@@ -60,39 +63,67 @@ class Head:
     counts: np.ndarray
 
     def numbers(self, tokens: np.ndarray) -> np.ndarray:
+        """The number of each word of the head, and the (negative) hash of any other word."""
         if not len(self.words):
-            return np.full(len(tokens), NONE)
+            return tokens.view(np.int64)
         at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        return np.where(self.words[at] == tokens, at, NONE)
+        return np.where(self.words[at] == tokens, at, tokens.view(np.int64))
 
-    def pairs(self, numbers: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's context and the key of the pair, -1 if a part is outside the head."""
-        context = np.concatenate([[START], numbers[:-1]]) if len(numbers) else numbers
-        context[offsets[:-1]] = START
-        return context, np.where((context == NONE) | (numbers == NONE), -1, context << 20 | numbers)
 
+def _contexts(numbers: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The word before each token, or ``START``."""
+    before = np.roll(numbers, 1)
+    before[offsets[:-1]] = START
+    return before
 
-def _counted(docs: DataFrame, head: Head | None) -> DataFrame:
-    """(key, n) over all texts: words, or pairs within the head."""
-    shared = docs.sparkSession.sparkContext.broadcast(head)
+
+def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One key per pair: exact within the head, a hash of 62 bits for others."""
+    hashed = mix(first.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + second.view(np.uint64))
+    return np.where((first < 0) | (second < 0), (hashed >> np.uint64(2) | _RARE_PAIR).view(np.int64), first << 20 | second)
+
+
+def _slots(numbers: np.ndarray) -> np.ndarray:
+    return np.where(numbers < 0, NONE, numbers)
+
+
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """(key, n) of all words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, offsets = _tokens(batch.column("text"))
-            keys = keys.view(np.int64)
-            if shared.value is not None:
-                keys = shared.value.pairs(shared.value.numbers(keys.view(np.uint64)), offsets)[1]
-                keys = keys[keys >= 0]
-            keys, n = np.unique(keys, return_counts=True)
+            keys, n = np.unique(_tokens(batch.column("text"))[0].view(np.int64), return_counts=True)
             yield pa.record_batch({"key": keys, "n": n})
 
     return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
+def _pair_counts(docs: DataFrame, head: Broadcast, rare: bool) -> DataFrame:
+    """(key, n) of the pairs within the head, or (first, second, n) of all others."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens, offsets = _tokens(batch.column("text"))
+            second = head.value.numbers(tokens)
+            first = _contexts(second, offsets)
+            wanted = ((first < 0) | (second < 0)) == rare
+            first, second = first[wanted], second[wanted]
+            keys, at, n = np.unique(_pair_keys(first, second), return_index=True, return_counts=True)
+            yield pa.record_batch({"first": first[at], "second": second[at], "n": n} if rare else {"key": keys, "n": n})
+
+    by = ["first", "second"] if rare else ["key"]
+    return docs.select("text").mapInArrow(count, ", ".join(f"{c} long" for c in [*by, "n"])).groupBy(*by).agg(F.sum("n").alias("n"))
+
+
 def _counts_of_counts(table: DataFrame) -> dict[int, int]:
     return {r["n"]: r["count"] for r in table.where("n <= 6").groupBy("n").count().collect()}
 
 
+def _discounted(factors: np.ndarray) -> Column:
+    """The column ``n`` times the factor for counts of its size."""
+    return F.element_at(F.array(*(F.lit(float(x)) for x in factors)), (F.least(F.col("n"), F.lit(6)) + 1).cast("int")) * F.col("n")
+
+
 def _most_frequent(table: DataFrame, most: int) -> DataFrame:
     """The rows of largest ``n``, at most ``most`` of them, cut where ``n`` grows by an eighth of a doubling."""
     level = F.floor(F.log2("n") * 8)
@@ -105,52 +136,71 @@ def _most_frequent(table: DataFrame, most: int) -> DataFrame:
     return table.where(level >= least) if least is not None else table.limit(0)
 
 
-def score_texts(docs: DataFrame, learned: str) -> DataFrame:
+def score_texts(docs: DataFrame, learned: str, head_words: int = HEAD) -> DataFrame:
     """Score every text by a model of those texts for which the SQL condition ``learned`` holds.
 
     Returns doc_id, n_tokens (words and one end), n_known (tokens seen in training), train_tokens,
     base_score (log10 probability under add-one word counts) and score (that of the back-off model).
     Reads ``doc_id`` (unique), ``text`` and what the condition names.  A null text counts as empty
     and has its end only.  Without training texts nothing is known and all scores come from the
-    mass of unseen words.  Rows without doc_id are left out.
+    mass of unseen words.  Rows without doc_id are left out.  ``head_words`` (at most ``HEAD``) sets
+    how many words are sent to every task; it does not change the scores.
     """
     context = docs.sparkSession.sparkContext
     checkpoint_root(docs.sparkSession)
     texts = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.expr(learned).alias("learned"))
     training = texts.where("learned")
-    words = _counted(training, None).checkpoint()
+    words = _word_counts(training).checkpoint()
     total, kinds = (int(x or 0) for x in words.agg(F.sum("n"), F.count(F.lit(1))).first())
-    n_texts = next(iter(words.where(F.col("key") == int((END | _WORD).view(np.int64))).collect()), {"n": 0})["n"]
-    having = _counts_of_counts(words)
-    top = _most_frequent(words, HEAD).toPandas()
-    order = np.argsort(top["key"].to_numpy(np.int64).view(np.uint64))
-    head = Head(top["key"].to_numpy(np.int64).view(np.uint64)[order], top["n"].to_numpy(np.int64)[order])
+    top = _most_frequent(words, head_words).toArrow()
+    keys = top["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    head = Head(keys[order], top["n"].to_numpy()[order])
+    shared = context.broadcast(head)
 
-    word_factor = _discounts(having)
+    having = _counts_of_counts(words)
+    word_factor = discounts(having)
     seen_mass = sum(r * having.get(r, 0) * (1 - word_factor[r]) for r in range(1, 6)) / max(total, 1)
     unseen = (seen_mass or 1.0) / (kinds + 1)  # as many words are unseen as seen, and one more
-    log_base = lambda n: np.log10((n + 1) / (total + kinds + 1))
-    log_word = lambda n: np.log10(np.maximum(word_factor[np.minimum(n, 6)] * n / max(total, 1), 1e-300))
+    word_log, base_log = np.zeros(HEAD + 2), np.zeros(HEAD + 2)
+    word_log[: len(head.counts)] = np.log10(word_factor[np.minimum(head.counts, 6)] * head.counts / max(total, 1))
+    base_log[: len(head.counts)] = np.log10((head.counts + 1) / (total + kinds + 1))
 
-    pairs = _counted(training, head).checkpoint()
-    pair_factor = _discounts(_counts_of_counts(pairs))
-    times = np.zeros(HEAD + 2)
-    times[: len(head.counts)], times[START] = head.counts, n_texts
-    word_log = np.append(log_word(head.counts), np.zeros(HEAD + 2 - len(head.counts)))
+    # Pairs within the head, and all others with the probability of their second word.
+    pairs = _pair_counts(training, shared, rare=False).checkpoint()
+    rare = _pair_counts(training, shared, rare=True)
 
-    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def of_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("second_log", pa.array(word_log[batch.column("second").to_numpy()]))
+
+    rare_schema = "first long, second long, n long, second_log double"
+    own_log = F.log10(_discounted(word_factor) / max(total, 1))
+    rare = rare.where("second >= 0").mapInArrow(of_head, rare_schema).unionByName(
+        rare.where("second < 0").join(words.select(F.col("key").alias("second"), own_log.alias("second_log")), "second")).checkpoint()
+    having, more = _counts_of_counts(pairs), _counts_of_counts(rare)
+    pair_factor = discounts({r: having.get(r, 0) + more.get(r, 0) for r in range(1, 7)})
+
+    # Per context: its occurrences, what its seen pairs keep of them, and the mass that they cover of all words.
+    def covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             key, n = batch.column("key").to_numpy(), batch.column("n").to_numpy()
-            kept = pair_factor[np.minimum(n, 6)] * n / times[key >> 20]
             first, at = np.unique(key >> 20, return_inverse=True)
+            total_of = lambda x: np.bincount(at, x, len(first))
             yield pa.record_batch({
-                "first": first, "kept": np.bincount(at, kept, len(first)), "covered": np.bincount(at, 10 ** word_log[key & 0xFFFFF], len(first))})
-
-    given = pairs.mapInArrow(shares, "first long, kept double, covered double").groupBy("first").agg(
-        F.sum("kept").alias("kept"), F.sum("covered").alias("covered")).toPandas()  # one row per word of the head at most
-    weight = np.zeros(HEAD + 2)
-    weight[given["first"]] = np.log10(np.maximum(1 - given["kept"], 1e-12) / np.maximum(1 - given["covered"], 1e-12))
+                "first": first, "times": total_of(n), "kept": total_of(pair_factor[np.minimum(n, 6)] * n), "covered": total_of(10 ** word_log[key & 0xFFFFF])})
+
+    sums = [F.sum(c).alias(c) for c in ("times", "kept", "covered")]
+    of_rare = rare.select(
+        "first", F.col("n").cast("double").alias("times"), _discounted(pair_factor).alias("kept"), F.pow(F.lit(10.0), "second_log").alias("covered"))
+    free = lambda part: F.greatest(1 - part, F.lit(1e-12))
+    weight_of = F.log10(free(F.col("kept") / F.col("times")) / free(F.col("covered")))
+    given = pairs.mapInArrow(covered, "first long, times double, kept double, covered double").unionByName(
+        of_rare.where("first >= 0")).groupBy("first").agg(*sums).select("first", "times", weight_of.alias("weight")).toArrow()  # one row per word of the head at most
+    weight, times = np.zeros(HEAD + 2), np.ones(HEAD + 2)
+    weight[given["first"].to_numpy()], times[given["first"].to_numpy()] = given["weight"].to_numpy(), given["times"].to_numpy()
+    rare_contexts = of_rare.where("first < 0").groupBy("first").agg(*sums).select("first", "times", weight_of.alias("weight")).checkpoint()
 
     def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What a seen pair adds to the score of its second word as an unseen one."""
@@ -159,40 +209,54 @@ def score_texts(docs: DataFrame, learned: str) -> DataFrame:
             gain = np.log10(pair_factor[np.minimum(n, 6)] * n / times[key >> 20]) - weight[key >> 20] - word_log[key & 0xFFFFF]
             yield pa.record_batch({"key": key, "n": n, "gain": gain})
 
-    scored_pairs = pairs.mapInArrow(gains, "key long, n long, gain double")
-    often = _most_frequent(scored_pairs, FREQUENT_PAIRS).toPandas().sort_values("key")
-    model = context.broadcast((head, weight, word_log, often["key"].to_numpy(np.int64), often["gain"].to_numpy(float)))
+    def rare_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, second, n, second_log, own_times, own_weight = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            inside, at = first >= 0, _slots(first)
+            share = pair_factor[np.minimum(n, 6)] * n / np.where(inside, times[at], own_times)
+            gain = np.log10(share) - np.where(inside, weight[at], own_weight) - second_log
+            yield pa.record_batch({"key": _pair_keys(first, second), "n": n, "gain": gain})
+
+    facts_schema = "key long, n long, gain double"
+    scored_pairs = pairs.mapInArrow(gains, facts_schema)
+    columns = ["first", "second", "n", "second_log", "times", "weight"]
+    scored_rare = rare.where("first < 0").join(rare_contexts, "first").select(columns).unionByName(
+        rare.where("first >= 0").withColumns({"times": F.lit(1.0), "weight": F.lit(0.0)})).mapInArrow(rare_gains, facts_schema)
+    often = _most_frequent(scored_pairs, FREQUENT_PAIRS).toArrow().sort_by("key")
+    model = context.broadcast((weight, word_log, base_log, often["key"].to_numpy(), often["gain"].to_numpy()))
 
     def parts(batches: Iterator[pa.RecordBatch], rest: bool) -> Iterator[pa.RecordBatch]:
         """Per text the score of all that the task knows, or the keys of the rest."""
-        head, weight, word_log, pair_keys, pair_gains = model.value
+        weight, word_log, base_log, pair_keys, pair_gains = model.value
         for batch in batches:
             tokens, offsets = _tokens(batch.column("text"))
-            ids, numbers = batch.column("doc_id").to_numpy(), head.numbers(tokens)
-            before, pair = head.pairs(numbers, offsets)
+            ids, numbers = batch.column("doc_id").to_numpy(), shared.value.numbers(tokens)
+            before = _contexts(numbers, offsets)
+            pair = _pair_keys(before, numbers)
             at = np.minimum(np.searchsorted(pair_keys, pair), max(len(pair_keys) - 1, 0))
             here = pair_keys[at] == pair if len(pair_keys) else np.zeros(len(pair), bool)
+            known = numbers >= 0
             if rest:
                 owner = np.repeat(ids, np.diff(offsets))
-                key = np.where(numbers == NONE, tokens.view(np.int64), pair)
-                left = (numbers == NONE) | (pair >= 0) & ~here
-                yield pa.record_batch({"doc_id": owner[left], "key": key[left]})
+                yield pa.record_batch({
+                    "doc_id": np.concatenate([owner[~known], owner[~here]]), "key": np.concatenate([numbers[~known], pair[~here]])})
                 continue
-            known = numbers != NONE
-            score = weight[before] + word_log[numbers]
+            score = weight[_slots(before)] + word_log[_slots(numbers)]
             if len(pair_keys):
                 score += np.where(here, pair_gains[at], 0)
-            base = np.where(known, log_base(np.append(head.counts, np.zeros(HEAD + 2 - len(head.counts)))[numbers]), 0)
             add = lambda x: np.add.reduceat(x, offsets[:-1]) if len(offsets) > 1 else np.zeros(0)
             yield pa.record_batch({
-                "doc_id": ids, "n_tokens": np.diff(offsets), "n_known": add(known.astype(np.int64)).astype(np.int64), "base": add(base), "score": add(score)})
+                "doc_id": ids, "n_tokens": np.diff(offsets), "n_known": add(known.astype(np.int64)).astype(np.int64),
+                "base": add(base_log[_slots(numbers)]), "score": add(score)})
 
     own = texts.select("doc_id", "text").mapInArrow(
         lambda b: parts(b, False), "doc_id long, n_tokens long, n_known long, base double, score double")
     rest = texts.select("doc_id", "text").mapInArrow(lambda b: parts(b, True), "doc_id long, key long")
 
-    factor = F.element_at(F.array(*(F.lit(float(x)) for x in word_factor)), (F.least(F.col("n"), F.lit(6)) + 1).cast("int"))
-    facts = words.select("key", "n", F.log10(factor * F.col("n") / max(total, 1)).alias("gain")).unionByName(scored_pairs)
+    # A word outside the head brings its own probability and its weight as the context of the next word.
+    word_facts = words.join(rare_contexts, F.col("key") == F.col("first"), "left").select(
+        "key", "n", (own_log + F.coalesce("weight", F.lit(0.0))).alias("gain"))
+    facts = word_facts.unionByName(scored_pairs).unionByName(scored_rare)
     is_word = F.col("key") < 0
     found = rest.join(facts, "key", "left").groupBy("doc_id").agg(
         F.count_if(is_word & F.col("n").isNotNull()).alias("more_known"),
