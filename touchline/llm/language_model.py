@@ -14,6 +14,7 @@ shuffles; all other words and pairs find their terms by a join.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +28,7 @@ from touchline.llm.words import blocks, mix
 from touchline.sources.catalog import checkpoint_root
 
 HEAD = 1 << 19
-FREQUENT_PAIRS = 1 << 18
+FREQUENT_PAIRS = 1 << 20
 START = HEAD  # the context of a text's first word
 NONE = HEAD + 1  # the place in the head's arrays of any word outside it
 END = np.uint64(0x5851F42D4C957F2D)  # the hash that stands for the end of a text
@@ -147,11 +148,16 @@ def score_texts(docs: DataFrame, learned: str, head_words: int = HEAD) -> DataFr
     how many words are sent to every task; it does not change the scores.
     """
     context = docs.sparkSession.sparkContext
-    checkpoint_root(docs.sparkSession)
+    folder = f"{checkpoint_root(docs.sparkSession)}/language-model-{uuid.uuid4().hex}"
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        return docs.sparkSession.read.parquet(f"{folder}/{name}")
+
     texts = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.expr(learned).alias("learned"))
     training = texts.where("learned")
-    words = _word_counts(training).checkpoint()
+    words = stored(_word_counts(training), "words")
     total, kinds = (int(x or 0) for x in words.agg(F.sum("n"), F.count(F.lit(1))).first())
     top = _most_frequent(words, head_words).toArrow()
     keys = top["key"].to_numpy().view(np.uint64)
@@ -168,7 +174,7 @@ def score_texts(docs: DataFrame, learned: str, head_words: int = HEAD) -> DataFr
     base_log[: len(head.counts)] = np.log10((head.counts + 1) / (total + kinds + 1))
 
     # Pairs within the head, and all others with the probability of their second word.
-    pairs = _pair_counts(training, shared, rare=False).checkpoint()
+    pairs = stored(_pair_counts(training, shared, rare=False), "pairs")
     rare = _pair_counts(training, shared, rare=True)
 
     def of_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,8 +183,9 @@ def score_texts(docs: DataFrame, learned: str, head_words: int = HEAD) -> DataFr
 
     rare_schema = "first long, second long, n long, second_log double"
     own_log = F.log10(_discounted(word_factor) / max(total, 1))
-    rare = rare.where("second >= 0").mapInArrow(of_head, rare_schema).unionByName(
-        rare.where("second < 0").join(words.select(F.col("key").alias("second"), own_log.alias("second_log")), "second")).checkpoint()
+    rare = stored(rare, "rare_counts")
+    rare = stored(rare.where("second >= 0").mapInArrow(of_head, rare_schema).unionByName(
+        rare.where("second < 0").join(words.select(F.col("key").alias("second"), own_log.alias("second_log")), "second")), "rare_pairs")
     having, more = _counts_of_counts(pairs), _counts_of_counts(rare)
     pair_factor = discounts({r: having.get(r, 0) + more.get(r, 0) for r in range(1, 7)})
 
@@ -200,34 +207,31 @@ def score_texts(docs: DataFrame, learned: str, head_words: int = HEAD) -> DataFr
         of_rare.where("first >= 0")).groupBy("first").agg(*sums).select("first", "times", weight_of.alias("weight")).toArrow()  # one row per word of the head at most
     weight, times = np.zeros(HEAD + 2), np.ones(HEAD + 2)
     weight[given["first"].to_numpy()], times[given["first"].to_numpy()] = given["weight"].to_numpy(), given["times"].to_numpy()
-    rare_contexts = of_rare.where("first < 0").groupBy("first").agg(*sums).select("first", "times", weight_of.alias("weight")).checkpoint()
+    rare_contexts = of_rare.where("first < 0").groupBy("first").agg(*sums).select("first", "times", weight_of.alias("weight"))
+    rare_contexts = stored(rare_contexts, "rare_contexts")
 
-    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """What a seen pair adds to the score of its second word as an unseen one."""
-        for batch in batches:
-            key, n = batch.column("key").to_numpy(), batch.column("n").to_numpy()
-            gain = np.log10(pair_factor[np.minimum(n, 6)] * n / times[key >> 20]) - weight[key >> 20] - word_log[key & 0xFFFFF]
-            yield pa.record_batch({"key": key, "n": n, "gain": gain})
+    def gain(key: np.ndarray, n: np.ndarray, weight: np.ndarray, times: np.ndarray, word_log: np.ndarray) -> np.ndarray:
+        """What a seen pair within the head adds to the score of its second word as an unseen one."""
+        return np.log10(pair_factor[np.minimum(n, 6)] * n / times[key >> 20]) - weight[key >> 20] - word_log[key & 0xFFFFF]
 
     def rare_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first, second, n, second_log, own_times, own_weight = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
             inside, at = first >= 0, _slots(first)
             share = pair_factor[np.minimum(n, 6)] * n / np.where(inside, times[at], own_times)
-            gain = np.log10(share) - np.where(inside, weight[at], own_weight) - second_log
-            yield pa.record_batch({"key": _pair_keys(first, second), "n": n, "gain": gain})
+            term = np.log10(share) - np.where(inside, weight[at], own_weight) - second_log
+            yield pa.record_batch({"key": _pair_keys(first, second), "n": n, "term": term})
 
-    facts_schema = "key long, n long, gain double"
-    scored_pairs = pairs.mapInArrow(gains, facts_schema)
     columns = ["first", "second", "n", "second_log", "times", "weight"]
     scored_rare = rare.where("first < 0").join(rare_contexts, "first").select(columns).unionByName(
-        rare.where("first >= 0").withColumns({"times": F.lit(1.0), "weight": F.lit(0.0)})).mapInArrow(rare_gains, facts_schema)
-    often = _most_frequent(scored_pairs, FREQUENT_PAIRS).toArrow().sort_by("key")
-    model = context.broadcast((weight, word_log, base_log, often["key"].to_numpy(), often["gain"].to_numpy()))
+        rare.where("first >= 0").withColumns({"times": F.lit(1.0), "weight": F.lit(0.0)})).mapInArrow(rare_gains, "key long, n long, term double")
+    often = _most_frequent(pairs, FREQUENT_PAIRS).toArrow().sort_by("key")
+    often_keys = often["key"].to_numpy()
+    model = context.broadcast((weight, times, word_log, base_log, often_keys, gain(often_keys, often["n"].to_numpy(), weight, times, word_log)))
 
     def parts(batches: Iterator[pa.RecordBatch], rest: bool) -> Iterator[pa.RecordBatch]:
         """Per text the score of all that the task knows, or the keys of the rest."""
-        weight, word_log, base_log, pair_keys, pair_gains = model.value
+        weight, _, word_log, base_log, pair_keys, pair_gains = model.value
         for batch in batches:
             tokens, offsets = _tokens(batch.column("text"))
             ids, numbers = batch.column("doc_id").to_numpy(), shared.value.numbers(tokens)
@@ -254,14 +258,25 @@ def score_texts(docs: DataFrame, learned: str, head_words: int = HEAD) -> DataFr
     rest = texts.select("doc_id", "text").mapInArrow(lambda b: parts(b, True), "doc_id long, key long")
 
     # A word outside the head brings its own probability and its weight as the context of the next word.
+    # The term of a pair within the head follows from its count, so only that is shuffled.
     word_facts = words.join(rare_contexts, F.col("key") == F.col("first"), "left").select(
-        "key", "n", (own_log + F.coalesce("weight", F.lit(0.0))).alias("gain"))
-    facts = word_facts.unionByName(scored_pairs).unionByName(scored_rare)
-    is_word = F.col("key") < 0
-    found = rest.join(facts, "key", "left").groupBy("doc_id").agg(
-        F.count_if(is_word & F.col("n").isNotNull()).alias("more_known"),
-        F.sum(F.when(is_word, F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(total + kinds + 1))).otherwise(0.0)).alias("more_base"),
-        F.sum(F.coalesce("gain", F.when(is_word, F.lit(math.log10(unseen))).otherwise(0.0))).alias("more_score"))
+        "key", "n", (own_log + F.coalesce("weight", F.lit(0.0))).alias("term"))
+    facts = word_facts.unionByName(scored_rare).unionByName(pairs.withColumn("term", F.lit(None).cast("double")))
+
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weight, times, word_log = model.value[:3]
+        for batch in batches:
+            ids, key, n, term = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            word, inside = key < 0, (key >= 0) & (key < int(_RARE_PAIR))
+            score = np.where(word & (n == 0), math.log10(unseen), term)
+            score[inside] = gain(key[inside], n[inside], weight, times, word_log)
+            base = np.where(word, np.log10((n + 1) / (total + kinds + 1)), 0)
+            yield pa.record_batch({"doc_id": ids, "more_known": (word & (n > 0)).astype(np.int64), "more_base": base, "more_score": score})
+
+    found = rest.join(facts, "key", "left").where("key < 0 or n is not null").select(
+        "doc_id", "key", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("term", F.lit(0.0)).alias("term")).mapInArrow(
+            terms, "doc_id long, more_known long, more_base double, more_score double").groupBy("doc_id").agg(
+                *(F.sum(c).alias(c) for c in ("more_known", "more_base", "more_score")))
     return own.join(found, "doc_id", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
