@@ -165,6 +165,24 @@ def test_boilerplate_goes_and_copied_documents_stay(spark):
     assert [kept[i].text for i in range(8, len(texts))] == texts[8:]
 
 
+def test_boilerplate_blocks_go_whole(spark):
+    own = [[" ".join(prose(100 + 10 * i + j, 9)) for j in range(3)] for i in range(8)]
+    head, foot = ([" ".join(prose(seed + j, 8)) for j in range(4)] for seed in (700, 710))
+    texts = ["\n".join([*head, "", *lines, "", foot[0], "", *foot[1:]]) for lines in own]
+    kept = [r.text for r in drop_boilerplate(table(spark, texts)).orderBy("doc_id").collect()]
+    assert [t.split() for t in kept] == [" ".join(lines).split() for lines in own]
+
+
+def test_edited_copies_keep_their_text(spark):
+    lines = [prose(800 + j, 12) for j in range(12)]
+    texts = []
+    for i in range(40):
+        edited = [list(line) for line in lines]
+        edited[i % 12][i % 11] = f"edit{'abcdefgh'[i % 8]}"
+        texts.append("\n".join(map(" ".join, edited)))
+    assert [r.text for r in drop_boilerplate(table(spark, texts)).orderBy("doc_id").collect()] == texts
+
+
 def test_fingerprints_follow_edits_and_order(spark):
     words = prose(60, 200)
     texts = [" ".join(words), " ".join(words), " ".join(reversed(words)), *ODD]

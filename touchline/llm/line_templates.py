@@ -5,9 +5,12 @@
 2. In a leaf with several different lines, a position where no token stands in half of them is a
    variable field too.  Lines that agree with at least 70 % fixed tokens share the leaf's template;
    any other line is its own template.
-3. A template is boilerplate if it recurs in surroundings of its own: the lines next to it begin in
-   different ways.  Copies of a whole document repeat their surroundings as well, so they count once
-   and their text is kept for near-duplicate detection to judge.
+3. A line is known if its template, its first or its last words recur in several documents, so a line
+   with an edited word is known too.  The other lines are a document's own text; where they are less
+   than a tenth of it, the document is an edited copy and has none.
+4. A template is boilerplate if it recurs with different own texts, wherever in the document these are,
+   so a block of lines goes as a whole.  Copied text is kept for
+   near-duplicate detection to judge.
 """
 
 from __future__ import annotations
@@ -20,7 +23,11 @@ from touchline.sources.catalog import checkpoint_root
 DEPTH = 3
 FIELD = "<*>"
 LEAST_FIXED = 0.7
-#: Of all documents with a template, the part that must show it in surroundings of their own.
+#: Words at the beginning and at the end of a line by which it is known.
+EDGE = 5
+#: Of a document's characters, the part that its own lines must have.
+LEAST_OWN = 0.1
+#: Of all documents with a template, the part that must have an own text that no other has.
 LEAST_VARIED = 0.3
 
 
@@ -33,14 +40,17 @@ def _leaf(line: Column) -> Column:
     return F.xxhash64(tokens, F.substring_index(line, " ", DEPTH))
 
 
+def _edge(line: Column, words: int) -> Column:
+    return F.xxhash64(F.substring_index(line, " ", words), F.lit(words))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line that is not blank: its leaf, a hash of the masked line and one of its surroundings."""
+    """One row per line that is not blank: its leaf and hashes of the masked line, its beginning and its end, and its length."""
     masked = docs.where("doc_id is not null and text is not null").select("doc_id", _masked_lines(F.col("text")).alias("masked"))
-    begins = masked.withColumn("begins", F.transform("masked", lambda line: F.xxhash64(F.substring_index(line, " ", DEPTH))))
     each = F.transform("masked", lambda line, at: F.struct(
         at.alias("line_no"), _leaf(line).alias("leaf"), F.xxhash64(line).alias("line"),
-        F.xxhash64(F.get("begins", at - 1), F.get("begins", at + 1)).alias("around"), (F.trim(line) == "").alias("blank")))
-    return begins.select("doc_id", F.inline(each)).where("not blank").drop("blank")
+        _edge(line, EDGE).alias("begin"), _edge(line, -EDGE).alias("end"), F.length(line).alias("size"), (F.trim(line) == "").alias("blank")))
+    return masked.select("doc_id", F.inline(each)).where("not blank").drop("blank")
 
 
 def _leaf_templates(docs: DataFrame, lines: DataFrame, least: int) -> DataFrame:
@@ -64,20 +74,31 @@ def boilerplate_lines(docs: DataFrame, least_documents: int = 5) -> DataFrame:
     """The boilerplate lines of each document: (doc_id, line_numbers), counted from 0, for documents that have any.
 
     Reads only ``doc_id`` (unique) and ``text``.  A template is boilerplate if at least
-    ``least_documents`` documents show it in surroundings of their own.  Blank lines are never
+    ``least_documents`` documents show it that differ in their own text.  Blank lines are never
     boilerplate; null texts and rows without doc_id have none.
     """
     checkpoint_root(docs.sparkSession)
     lines = _lines(docs).checkpoint()
     shared = _leaf_templates(docs, lines, least_documents)
-    parsed = lines.join(shared, "line", "left").select(
-        "doc_id", "line_no", "around", F.coalesce("template", "line").alias("template"))
-    seen = parsed.groupBy("template", "around").agg(F.min("doc_id").alias("doc"))
-    varied = seen.groupBy("template", "doc").agg(F.lit(1)).groupBy("template").agg(F.count(F.lit(1)).alias("varied")).where(
-        F.col("varied") >= least_documents)
-    spread = parsed.select("template", "doc_id").distinct().groupBy("template").agg(F.count(F.lit(1)).alias("documents"))
-    recurring = varied.join(spread, "template").where(F.col("varied") >= LEAST_VARIED * F.col("documents")).select("template")
-    return parsed.join(recurring, "template").groupBy("doc_id").agg(F.collect_set("line_no").alias("line_numbers"))
+    parsed = lines.join(shared, "line", "left").withColumn("template", F.coalesce("template", "line"))
+    marks = parsed.select("doc_id", "line_no", "begin", "size", F.inline(F.array(*(
+        F.struct(F.col(c).alias("mark"), F.lit(c == "template").alias("whole")) for c in ("template", "begin", "end")))))
+    common = marks.select("mark", "doc_id").distinct().groupBy("mark").agg(F.count(F.lit(1)).alias("documents")).where(
+        F.col("documents") >= least_documents).select("mark")
+    known = marks.join(common, "mark").groupBy("doc_id", "line_no", "begin", "size").agg(
+        F.max(F.when(F.col("whole"), F.col("mark"))).alias("template")).checkpoint()
+
+    # What is left of a document's sums without its known lines is its own text.
+    whole = lines.groupBy("doc_id").agg(F.bit_xor("begin").alias("begins"), F.sum("size").alias("chars"))
+    part = known.groupBy("doc_id").agg(F.bit_xor("begin").alias("known_begins"), F.sum("size").alias("known_chars"))
+    own = F.when(F.col("chars") - F.col("known_chars") >= LEAST_OWN * F.col("chars"), F.col("begins").bitwiseXOR(F.col("known_begins"))).otherwise(0)
+    texts = whole.join(part, "doc_id").select("doc_id", own.alias("own"))
+    recurring = known.where("template is not null").select("doc_id", "line_no", "template")
+    different = recurring.join(texts, "doc_id").groupBy("template", "doc_id").agg(F.min("own").alias("own"))
+    boilerplate = different.groupBy("template", "own").agg(F.count(F.lit(1)).alias("texts")).groupBy("template").agg(
+        F.count(F.lit(1)).alias("varied"), F.sum("texts").alias("texts")).where(
+        (F.col("varied") >= least_documents) & (F.col("varied") >= LEAST_VARIED * F.col("texts"))).select("template")
+    return recurring.join(boilerplate, "template").groupBy("doc_id").agg(F.collect_set("line_no").alias("line_numbers"))
 
 
 def drop_boilerplate(docs: DataFrame, least_documents: int = 5) -> DataFrame:
