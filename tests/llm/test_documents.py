@@ -173,6 +173,14 @@ def test_boilerplate_blocks_go_whole(spark):
     assert [t.split() for t in kept] == [" ".join(lines).split() for lines in own]
 
 
+def test_copies_do_not_protect_boilerplate(spark):
+    own = [" ".join(prose(100 + i, 30)) for i in range(9)]
+    line = " ".join(prose(700, 8))
+    texts = [f"{t}\n{line}" for t in [*own, *[own[0]] * 60]]
+    kept = [r.text for r in drop_boilerplate(table(spark, texts)).orderBy("doc_id").collect()]
+    assert kept == [*own, *[own[0]] * 60]
+
+
 def test_edited_copies_keep_their_text(spark):
     lines = [prose(800 + j, 12) for j in range(12)]
     texts = []

@@ -9,8 +9,8 @@
    with an edited word is known too.  The other lines are a document's own text; where they are less
    than a tenth of it, the document is an edited copy and has none.
 4. A template is boilerplate if it recurs with different own texts, wherever in the document these are,
-   so a block of lines goes as a whole.  Copied text is kept for
-   near-duplicate detection to judge.
+   so a block of lines goes as a whole.  Exact copies count once, however many there are.  Copied text
+   is kept for near-duplicate detection to judge.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ LEAST_FIXED = 0.7
 EDGE = 5
 #: Of a document's characters, the part that its own lines must have.
 LEAST_OWN = 0.1
-#: Of all documents with a template, the part that must have an own text that no other has.
+#: Of all different documents with a template, the part that must have an own text that no other has.
 LEAST_VARIED = 0.3
 
 
@@ -89,12 +89,12 @@ def boilerplate_lines(docs: DataFrame, least_documents: int = 5) -> DataFrame:
         F.max(F.when(F.col("whole"), F.col("mark"))).alias("template")).checkpoint()
 
     # What is left of a document's sums without its known lines is its own text.
-    whole = lines.groupBy("doc_id").agg(F.bit_xor("begin").alias("begins"), F.sum("size").alias("chars"))
+    whole = lines.groupBy("doc_id").agg(F.bit_xor("line").alias("text"), F.bit_xor("begin").alias("begins"), F.sum("size").alias("chars"))
     part = known.groupBy("doc_id").agg(F.bit_xor("begin").alias("known_begins"), F.sum("size").alias("known_chars"))
     own = F.when(F.col("chars") - F.col("known_chars") >= LEAST_OWN * F.col("chars"), F.col("begins").bitwiseXOR(F.col("known_begins"))).otherwise(0)
-    texts = whole.join(part, "doc_id").select("doc_id", own.alias("own"))
+    texts = whole.join(part, "doc_id").select("doc_id", "text", own.alias("own"))
     recurring = known.where("template is not null").select("doc_id", "line_no", "template")
-    different = recurring.join(texts, "doc_id").groupBy("template", "doc_id").agg(F.min("own").alias("own"))
+    different = recurring.join(texts, "doc_id").groupBy("template", "text").agg(F.min("own").alias("own"))
     boilerplate = different.groupBy("template", "own").agg(F.count(F.lit(1)).alias("texts")).groupBy("template").agg(
         F.count(F.lit(1)).alias("varied"), F.sum("texts").alias("texts")).where(
         (F.col("varied") >= least_documents) & (F.col("varied") >= LEAST_VARIED * F.col("texts"))).select("template")
