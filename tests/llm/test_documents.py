@@ -155,6 +155,21 @@ def test_repeated_passages_cover_planted_ones(spark):
     assert found == [(0, 90, 60), (1, 90, 60), (2, 90, 60), (3, 40, 300), (4, 0, 300)]
 
 
+def test_repeated_passages_match_brute_force_where_others_share_a_part(spark):
+    texts = []
+    for i in range(6):
+        passage = prose(1000 + i, 60)
+        texts += [[*prose(1100 + 50 * i + j, 30), *passage[0 if j < 2 else 15 :], *prose(1500 + 50 * i + j, 30)] for j in range(32)]
+    texts += [[*texts[0][20:90], *texts[0][20:90]], [*texts[40][:75], *texts[80][30:90]]]
+    places = {}
+    for i, t in enumerate(texts):
+        for at in range(len(t) - 49):
+            places.setdefault(tuple(t[at : at + 50]), []).append((i, at))
+    covered = {(i, at + k) for found in places.values() if len({i for i, _ in found}) > 1 for i, at in found for k in range(50)}
+    got = [(r.doc_id, r.first_word + k) for r in repeated_passages(table(spark, [" ".join(t) for t in texts])).collect() for k in range(r.n_words)]
+    assert len(covered) >= 12 * 60 and sorted(got) == sorted(covered)
+
+
 def test_boilerplate_goes_and_copied_documents_stay(spark):
     own = [[" ".join(prose(100 + 10 * i + j, 9)) for j in range(3)] for i in range(8)]
     texts = ["\n".join([*lines, f"Page {i} of 99"]) for i, lines in enumerate(own)]

@@ -1,13 +1,10 @@
-"""Find passages that repeat across documents with a sparse suffix array over words.
-
-1. A suffix is kept where the hash of its first eight words is the smallest in a window of 32 such
-   hashes.  The choice depends on content alone, so every copy of a passage of 50 words keeps the
-   same suffix.
-2. Suffixes whose first words occur in one document only are dropped.  The others are sorted by the
-   words that follow, over all partitions.
-3. Each suffix is compared with the nearest suffixes of other documents on both sides, which share
-   the longest match with it, and the match is extended to the left.  Long passages keep several
-   suffixes, whose matches are joined.
+"""Find passages that repeat across documents by hashes of the word windows that can be shared.
+
+1. An anchor is a place where the hash of eight words is the smallest in a window of 32 such hashes.
+   The choice depends on content alone, so every copy of a passage of 40 words has the same anchor.
+2. Anchors whose words occur in one document only are dropped.
+3. Every window of the wanted length around the other anchors is hashed and looked up among all
+   documents.  Windows that two documents have are joined to passages.
 """
 
 from __future__ import annotations
@@ -15,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +20,10 @@ from touchline.llm.words import blocks, mix
 from touchline.sources.catalog import checkpoint_root
 
 GRAM, WINDOW = 8, 32
-#: Words on each side of a suffix's start that take part in a comparison.
-REACH = 50
 
 
 def _anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the kept suffixes of a text and the hashes of their first words."""
+    """Positions of the anchors of a text and the hashes of their words."""
     n = len(words) - GRAM + 1
     if n < 1:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
@@ -50,7 +44,7 @@ def _anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, grams[at]
 
 
-def _suffixes(docs: DataFrame) -> DataFrame:
+def _all_anchors(docs: DataFrame) -> DataFrame:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
@@ -63,45 +57,43 @@ def _suffixes(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(keep, "doc_id long, at int, key long")
 
 
-def _with_surroundings(docs: DataFrame) -> DataFrame:
-    """One row per wanted suffix: the words after and before its start, two bytes each, nearest first."""
+def _joined(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every ``length`` words in a row."""
+    out, done, power, span = np.zeros(len(words) + 1, np.uint64), 0, words, 1
+    while True:  # put together from hashes of 1, 2, 4, ... words
+        if length & span:
+            n = max(0, len(words) - done - span + 1)
+            out = mix(out[:n] * np.uint64(3) + power[done : done + n])
+            done += span
+        if done == length:
+            return out
+        power = mix(power[:-span] * np.uint64(5) + power[span:])
+        span *= 2
+
 
-    def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _windows(docs: DataFrame, least: int) -> DataFrame:
+    """The hashes of all windows of ``least`` words that hold a wanted anchor; windows in a row share a row."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, wanted = batch.column("doc_id").to_pylist(), batch.column("wanted")
             for block in blocks(batch.column("text")):
                 for i, (a, b) in enumerate(zip(block.offsets[:-1], block.offsets[1:])):
-                    at = np.sort(wanted[block.first + i].values.to_numpy())
-                    words = (block.hashes[a:b] >> np.uint64(48)).astype(">u2")
-                    padded = np.concatenate([np.zeros(REACH, ">u2"), words, np.zeros(REACH, ">u2")])
-                    after = padded[at[:, None] + np.arange(REACH, 2 * REACH)]
-                    before = padded[at[:, None] + np.arange(REACH - 1, -1, -1)]
-                    yield pa.record_batch({
-                        "doc_id": np.full(len(at), ids[block.first + i]), "at": at.astype(np.int32), "n_words": np.full(len(at), b - a, np.int32),
-                        "after": pa.array([x.tobytes() for x in after], pa.binary()), "before": pa.array([x.tobytes() for x in before], pa.binary())})
-
-    return docs.mapInArrow(surround, "doc_id long, at int, n_words int, after binary, before binary")
-
-
-def _matches(rows: pd.DataFrame, least: int) -> pd.DataFrame:
-    """Spans (doc_id, first, last) of sorted suffixes that match a neighbour of another document in ``least`` words."""
-    if len(rows) < 2:
-        return pd.DataFrame({"doc_id": [], "first": [], "last": []}, dtype="int64")
-    ids, at, size = (rows[c].to_numpy().astype(np.int64) for c in ("doc_id", "at", "n_words"))
-    after, before = (np.frombuffer(b"".join(rows[c]), ">u2").reshape(-1, REACH) for c in ("after", "before"))
-    run = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1], [True]]))  # rows of one document in a row
-    own = np.repeat(np.arange(len(run) - 1), np.diff(run))
-    found = []
-    for other in (run[own] - 1, run[own + 1]):
-        ok = np.flatnonzero((other >= 0) & (other < len(ids)))
-        near = other[ok]
-        right = np.logical_and.accumulate(after[ok] == after[near], axis=1).sum(axis=1)
-        left = np.logical_and.accumulate(before[ok] == before[near], axis=1).sum(axis=1)
-        right = np.minimum(right, np.minimum(size[ok] - at[ok], size[near] - at[near]))
-        left = np.minimum(left, np.minimum(at[ok], at[near]))
-        long = right + left >= least
-        found.append(pd.DataFrame({"doc_id": ids[ok], "first": at[ok] - left, "last": at[ok] + right})[long])
-    return pd.concat(found, ignore_index=True)
+                    if b - a < least:
+                        continue
+                    hashes = _joined(block.hashes[a:b], least).view(np.int64)
+                    at = wanted[block.first + i].values.to_numpy()
+                    change = np.zeros(b - a + 2, np.int64)
+                    np.add.at(change, np.maximum(at - (least - GRAM), 0), 1)
+                    np.add.at(change, at + 1, -1)
+                    edge = np.flatnonzero(np.diff(np.cumsum(change)[: len(hashes)] > 0, prepend=False, append=False))
+                    starts, ends = edge[::2], edge[1::2]
+                    if len(starts):
+                        yield pa.record_batch({
+                            "doc_id": np.full(len(starts), ids[block.first + i]), "start": starts.astype(np.int32),
+                            "windows": pa.array([hashes[x:y] for x, y in zip(starts, ends)], pa.list_(pa.int64()))})
+
+    return docs.mapInArrow(join, "doc_id long, start int, windows array<long>")
 
 
 def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
@@ -113,39 +105,16 @@ def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null and text is not null")
-    suffixes = _suffixes(texts)
-    shared = suffixes.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key")
-    wanted = suffixes.join(shared, "key").groupBy("doc_id").agg(F.collect_list("at").alias("wanted"))
-    rows = _with_surroundings(texts.join(wanted, "doc_id")).checkpoint()
-    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = "after", "before", "doc_id", "at"
-    ordered = rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order).withColumn("range", F.spark_partition_id()).checkpoint()
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
-        for batch in batches:
-            batch = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            yield _matches(batch, least)
-            # Compare the last document's rows again, with what stands before and after them.
-            ids = batch["doc_id"].to_numpy()
-            change = np.flatnonzero(ids[1:] != ids[:-1])
-            held = batch.iloc[change[-1] if len(change) else 0 :]
-
-    spans = ordered.drop("range").mapInPandas(compare, "doc_id long, first long, last long")
-    # Neighbours that fell into different ranges: two rows of each range.
-    row = F.struct(*order, "n_words")
-    edges = ordered.groupBy("range").agg(F.min(row).alias("lowest"), F.max(row).alias("highest")).orderBy("range").select(
-        F.inline(F.array("lowest", "highest"))).toPandas()
-    between = _matches(edges, least)
-    if len(between):
-        spans = spans.unionByName(docs.sparkSession.createDataFrame(between, "doc_id long, first long, last long"))
-
-    merged = F.aggregate(
-        F.array_sort(F.collect_set(F.struct("first", "last"))), F.expr("cast(array() as array<struct<first: bigint, last: bigint>>)"),
-        lambda done, span: F.when(
-            (F.size(done) > 0) & (F.element_at(done, -1)["last"] >= span["first"]),
-            F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(
-                F.element_at(done, -1)["first"].alias("first"), F.greatest(F.element_at(done, -1)["last"], span["last"]).alias("last"))))
-        ).otherwise(F.concat(done, F.array(span))))
-    return spans.groupBy("doc_id").agg(merged.alias("spans")).select("doc_id", F.inline("spans")).select(
-        "doc_id", F.col("first").alias("first_word"), (F.col("last") - F.col("first")).alias("n_words"))
+    anchors = _all_anchors(texts)
+    shared = anchors.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key")
+    wanted = anchors.join(shared, "key").groupBy("doc_id").agg(F.collect_list("at").alias("wanted"))
+    windows = _windows(texts.join(wanted, "doc_id"), least).checkpoint()
+    each = windows.select("doc_id", "start", F.posexplode("windows").alias("after", "window")).select(
+        "doc_id", (F.col("start") + F.col("after")).alias("at"), "window")
+    common = each.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("window")
+    found = each.join(common, "window").groupBy("doc_id").agg(F.array_sort(F.collect_list("at")).alias("at"))
+    # A passage ends where the next window neither overlaps nor touches.
+    firsts = F.filter("at", lambda x, i: F.coalesce(x - F.get("at", i - 1) > least, F.lit(True)))
+    lasts = F.filter("at", lambda x, i: F.coalesce(F.get("at", i + 1) - x > least, F.lit(True)))
+    return found.select("doc_id", F.inline(F.arrays_zip(firsts.alias("first"), lasts.alias("last")))).toDF("doc_id", "first", "last").select(
+        "doc_id", F.col("first").cast("long").alias("first_word"), (F.col("last") - F.col("first") + least).cast("long").alias("n_words"))
