@@ -241,6 +241,15 @@ def test_urls_are_split_ruled_and_judged(spark):
     assert judged[14].purity < 0.5 <= judged[2].purity and len(judged) == len(urls)
 
 
+@pytest.mark.parametrize("times", [1, 20])
+def test_a_blocked_branch_leaves_the_others_alone(spark, times):
+    """Two branches alike without labels and a small one with bad urls, in a small and a large table."""
+    branches = ["en"] * 11 + ["de"] * 11 + ["es"] * 2
+    rows = [(f"/{b}/{i}", False if b == "es" else None) for i, b in enumerate(branches * times)]
+    judged = judge_urls(spark.createDataFrame([("a.net", *r) for r in rows], "host string, path string, good boolean")).collect()
+    assert len(judged) == len(rows) and all((r.purity < 0.5) == r.path.startswith("/es/") for r in judged)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = table(spark, ["x"]).limit(0)
     items = spark.createDataFrame([], "item_id long, text string")

@@ -1,8 +1,8 @@
 """Judge urls by a tree of path templates per host.
 
-1. A path's segments are generalised: runs of digits become ``0``, and a segment that few of the
-   host's urls have at its depth becomes ``*``.
-2. Sibling branches below a host are merged into one ``*`` branch if what follows in them, and how it
+1. A path's segments are generalised: runs of digits become ``0``, and a segment that only a
+   small share of the host's urls have at its depth becomes ``*``.
+2. Sibling branches below a host are merged into one ``**`` branch if what follows in them, and how it
    is labelled, is spread like in the host as a whole.
 3. A template's purity is the share of good urls among its labelled ones, smoothed towards one half.
    Below that, there is evidence against the template.
@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A segment is variable if fewer of the host's urls have it.
-LEAST_URLS = 5
+#: A segment is variable if a smaller part of the host's urls have it.  A share, so that it does not depend on how many urls are known.
+LEAST_SHARE = 0.05
 #: Largest part of a branch's urls that may be spread differently for it to be merged.
 LARGEST_DIFFERENCE = 0.25
 #: Weight of the share of one half, in labelled urls.
@@ -56,9 +56,10 @@ def judge_urls(urls: DataFrame, host: str = "host", path: str = "path", good: st
         F.count(F.lit(1)).alias("n"), F.count_if(F.col(good)).alias("n_good"), F.count_if(~F.col(good)).alias("n_bad"))
     parts = shapes.select("*", F.posexplode(F.split("_shape", "/")).alias("depth", "segment"))
     common = parts.groupBy("_host", "depth", "segment").agg(F.sum("n").alias("urls"))
-    general = parts.join(common, ["_host", "depth", "segment"]).groupBy("_host", "_shape", "n", "n_good", "n_bad").agg(
+    size = shapes.groupBy("_host").agg(F.sum("n").alias("all_urls"))
+    general = parts.join(common.join(size, "_host"), ["_host", "depth", "segment"]).groupBy("_host", "_shape", "n", "n_good", "n_bad").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("depth", F.when(
-            F.col("urls") >= LEAST_URLS, F.col("segment")).otherwise("*").alias("segment")))), lambda x: x.segment).alias("segments"))
+            F.col("urls") >= LEAST_SHARE * F.col("all_urls"), F.col("segment")).otherwise("*").alias("segment")))), lambda x: x.segment).alias("segments"))
     branches = general.withColumns({
         "branch": F.coalesce(F.get("segments", F.lit(1)), F.lit("")),
         "below": F.array_join(F.slice("segments", 3, F.greatest(F.size("segments"), F.lit(1))), "/")})
@@ -75,7 +76,7 @@ def judge_urls(urls: DataFrame, host: str = "host", path: str = "path", good: st
     alike = in_branch.join(in_host, ["_host", "below", "label"]).join(branch_size, ["_host", "branch"]).join(host_size, "_host").groupBy(
         "_host", "branch").agg(F.sum(F.least(F.col("urls") / F.col("branch_total"), F.col("host_urls") / F.col("host_total"))).alias("common"))
     merged = branches.join(alike, ["_host", "branch"]).withColumn("template", F.concat_ws(
-        "/", "_host", F.when(F.col("common") >= 1 - LARGEST_DIFFERENCE, "*").otherwise(F.col("branch")), "below"))
+        "/", "_host", F.when(F.col("common") >= 1 - LARGEST_DIFFERENCE, "**").otherwise(F.col("branch")), "below"))
 
     purity = merged.groupBy("template").agg(
         ((F.sum("n_good") + PRIOR_URLS / 2) / (F.sum("n_good") + F.sum("n_bad") + PRIOR_URLS)).alias("purity"))
