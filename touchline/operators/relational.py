@@ -4,8 +4,8 @@
   It adds no shuffle and reads only the columns that are used.
 - ``arg_max`` / ``arg_min``: the label at an extreme with explicit tie-breaking, as aggregate
   expressions that Spark partially aggregates.
-- ``number_within``: gap-free 1..n numbering inside each scope (competition season), a window
-  partitioned by the scope so it never funnels everything into one task.
+- ``number_within``: gap-free 1..n numbering inside each scope (competition season), spread over
+  ranges of the order, so that one large scope does not end up in one task.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import parsing as P
+from touchline.sources.catalog import checkpoint_root
 
 SCOPE = ["competition_id", "season"]
 
@@ -71,14 +72,26 @@ def arg_min(label: Column | str, value: Column | str, *ties: Column | str) -> Co
 
 
 def number_within(df: DataFrame, name: str, scope: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add a gap-free 1-based number ``name`` per scope in the given total order."""
-    w = Window.partitionBy(*scope).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w).cast("long"))
+    """Add a gap-free 1-based number ``name`` per scope in the given total order.
 
-
-def preview(df: DataFrame, order: Sequence[Column | str], n: int = 5) -> DataFrame:
-    """The first ``n`` rows in a total order (a top-k, planned as TakeOrderedAndProject)."""
-    return df.orderBy(*order).limit(n)
+    The rows are dealt to partitions by ranges of (scope, order), so the largest scope is spread over
+    as many tasks as it needs.  A row's number is its place in its partition plus the rows that the
+    earlier partitions hold of its scope.  The placed rows are checkpointed, because ranges are cut by
+    a sample and a second run of the plan could cut them elsewhere.  An empty scope numbers all rows.
+    """
+    checkpoint_root(df.sparkSession)
+    keys = [*scope, *order]
+    # The id's upper bits are the partition, its lower 33 bits the place of the row in it.
+    placed = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn(
+        "_place", F.monotonically_increasing_id()).withColumn("_part", F.shiftright("_place", 33)).checkpoint()
+    earlier = Window.partitionBy(*scope).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = placed.groupBy(*scope, "_part").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    starts = runs.select(*[F.col(c).alias(f"_own_{c}") for c in scope], F.col("_part").alias("_own_part"),
+                         (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) + 1 - F.col("_first")).alias("_start"))
+    same = F.col("_part") == F.col("_own_part")
+    for c in scope:
+        same = same & F.col(c).eqNullSafe(F.col(f"_own_{c}"))
+    return placed.join(starts, same).select(*df.columns, (F.col("_place") + F.col("_start")).alias(name))
 
 
 def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
@@ -98,8 +111,6 @@ def connected_groups(edges: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     rounds.  Rounds go on until the links no longer change; each is checkpointed, which also cuts
     the lineage.
     """
-    from touchline.sources.catalog import checkpoint_root
-
     key = list(key)
     checkpoint_root(edges.sparkSession)
     nodes = edges.select(*key, F.explode(F.array("a", "b")).alias("node")).distinct()

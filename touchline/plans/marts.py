@@ -8,7 +8,7 @@ to away totals becomes conditional sums plus a "seen at both venues" filter, one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import parsing as P
@@ -88,24 +88,28 @@ def dim_referee(matches: DataFrame) -> DataFrame:
                     "total_red_cards")
 
 
-def dim_shooting(matches: DataFrame) -> DataFrame:
-    """Shot accuracy (on target / shots) and conversion (goals / shots) per side of every match."""
-    return matches.select(
-        *SCOPE, "home_team_name", "away_team_name", "game_week",
+def _shot_ratios() -> list[F.Column]:
+    return [
         P.rounded_ratio("home_team_shots_on_target", "home_team_shots").alias("home_shot_accuracy"),
         P.rounded_ratio("away_team_shots_on_target", "away_team_shots").alias("away_shot_accuracy"),
         P.rounded_ratio("home_team_goal_count", "home_team_shots").alias("home_shot_conversion"),
         P.rounded_ratio("away_team_goal_count", "away_team_shots").alias("away_shot_conversion"),
-    )
+    ]
+
+
+def dim_shooting(matches: DataFrame) -> DataFrame:
+    """Shot accuracy (on target / shots) and conversion (goals / shots) per side of every match."""
+    return matches.select(*SCOPE, "home_team_name", "away_team_name", "game_week", *_shot_ratios())
 
 
 def shooting_preview(matches: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` matches of every season by kick-off, home and away name, with their shot ratios."""
-    order = ["date_gmt", "home_team_name", "away_team_name"]
-    first = number_within(matches, "row_no", SCOPE, order).where(F.col("row_no") <= n)
-    ratios = dim_shooting(first).drop("game_week").columns[4:]
-    return dim_shooting(first).join(first.select(*SCOPE, *order[1:], "row_no"), [*SCOPE, *order[1:]]).select(
-        *SCOPE, "row_no", *order[1:], "game_week", *ratios)
+    """The first ``n`` matches of every season by kick-off, home and away name, with their shot ratios.
+
+    Spark keeps only the first ``n`` rows of a season in every task before it shuffles them.
+    """
+    order = Window.partitionBy(*SCOPE).orderBy("date_gmt", "home_team_name", "away_team_name")
+    first = matches.withColumn("row_no", F.row_number().over(order).cast("long")).where(F.col("row_no") <= n)
+    return first.select(*SCOPE, "row_no", "home_team_name", "away_team_name", "game_week", *_shot_ratios())
 
 
 def match_winner(matches: DataFrame) -> DataFrame:

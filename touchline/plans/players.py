@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import parsing as P
+from touchline.operators.relational import number_within
 from touchline.operators.schema import cast_inferred, infer_types, normalize_player_names
 from touchline.sources.raw import distinct_rows
 
 SCOPE = ["competition_id", "season"]
 ROW_ID = ["source_file", "line_no"]
+
+
 def player_key() -> list[F.Column]:
     """A player: trimmed full_name and birthday_gmt."""
     return [F.trim(F.col("full_name")).alias("full_name"), F.col("birthday_gmt")]
@@ -87,12 +90,11 @@ def top_decile_players_over_30(raw: DataFrame) -> DataFrame:
         P.signed_to_long("rank_in_league_top_attackers").alias("rank_in_league_top_attackers"),
         P.signed_to_long("goals_overall").alias("goals_overall"),
     ).where((F.col("age") > 30) & (F.col("rank_in_league_top_attackers") >= 1))
-    order = Window.partitionBy(*SCOPE).orderBy("rank_in_league_top_attackers", "full_name", *ROW_ID)
-    eligible = F.count(F.lit(1)).over(Window.partitionBy(*SCOPE))
-    ranked = d.withColumn("decile_rank", F.row_number().over(order).cast("long")).withColumn("_n", eligible)
-    return ranked.where(F.col("decile_rank") <= F.ceil(F.col("_n") / 10)).select(
-        *_ident(raw), "age", "rank_in_league_top_attackers", "goals_overall", "decile_rank"
-    )
+    ranked = number_within(d, "decile_rank", SCOPE, ["rank_in_league_top_attackers", "full_name", *ROW_ID])
+    tenth = ranked.groupBy(*SCOPE).agg(F.ceil(F.max("decile_rank") / 10).alias("tenth"))
+    same_season = [F.col(f"r.{c}").eqNullSafe(F.col(f"t.{c}")) for c in SCOPE]  # a player's season can be missing
+    return ranked.alias("r").join(tenth.alias("t"), same_season).where("decile_rank <= tenth").select(
+        "r.*").select(*_ident(raw), "age", "rank_in_league_top_attackers", "goals_overall", "decile_rank")
 
 
 def player_scoring_leaders(raw: DataFrame, top: int = 10) -> DataFrame:

@@ -61,8 +61,8 @@ def standings_by_game_week(matches: DataFrame) -> DataFrame:
         F.sum("goals_for").alias("w_for"),
         F.sum("goals_against").alias("w_against"),
     )
-    last_week = F.max("game_week").over(Window.partitionBy(*SCOPE))
-    teams = weekly.select(*TEAM, last_week.alias("last_week")).distinct()
+    last_week = weekly.groupBy(*SCOPE).agg(F.max("game_week").alias("last_week")).where("last_week >= 1")
+    teams = weekly.select(*TEAM).distinct().join(last_week, SCOPE)
     grid = teams.select(*TEAM, F.explode(F.sequence(F.lit(1).cast("long"), F.col("last_week"))).alias("game_week"))
     g = grid.join(weekly, [*TEAM, "game_week"], "left")
     running = Window.partitionBy(*TEAM).orderBy("game_week").rowsBetween(Window.unboundedPreceding, 0)
