@@ -11,12 +11,14 @@ from touchline.operators.relational import number_within
 def test_numbers_have_no_gaps_whatever_the_partitions(spark, scope, falling):
     rows = [("hot" if i % 3 else None if i % 5 == 0 else f"l{i % 7}", i * 7919 % 10007) for i in range(3000)]
     df = spark.createDataFrame(rows, "league string, points long").repartition(7)
-    got = {(r.league, r.points): r.n for r in number_within(df, "n", scope, [F.desc("points") if falling else "points"]).collect()}
+    rows_out = number_within(df, "n", scope, [F.desc("points") if falling else "points"], count="size").collect()
+    got = {(r.league, r.points): r.n for r in rows_out}
     seen, want = {}, {}
     for league, points in sorted(rows, key=lambda r: r[1], reverse=falling):
         key = league if scope else ""
         want[league, points] = seen[key] = seen.get(key, 0) + 1
     assert got == want
+    assert all(r["size"] == seen[r.league if scope else ""] for r in rows_out)
 
 
 def test_one_season_is_spread_over_several_tasks(spark):

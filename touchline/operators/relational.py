@@ -71,8 +71,9 @@ def arg_min(label: Column | str, value: Column | str, *ties: Column | str) -> Co
     return F.min_by(label, F.struct(v, *ties))
 
 
-def number_within(df: DataFrame, name: str, scope: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add a gap-free 1-based number ``name`` per scope in the given total order.
+def number_within(df: DataFrame, name: str, scope: Sequence[str], order: Sequence[Column | str],
+                  count: str | None = None) -> DataFrame:
+    """Add a gap-free 1-based number ``name`` per scope in the given total order, and ``count``, the scope's rows.
 
     The rows are dealt to partitions by ranges of (scope, order), so the largest scope is spread over
     as many tasks as it needs.  A row's number is its place in its partition plus the rows that the
@@ -87,11 +88,18 @@ def number_within(df: DataFrame, name: str, scope: Sequence[str], order: Sequenc
     earlier = Window.partitionBy(*scope).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     runs = placed.groupBy(*scope, "_part").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     starts = runs.select(*[F.col(c).alias(f"_own_{c}") for c in scope], F.col("_part").alias("_own_part"),
-                         (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) + 1 - F.col("_first")).alias("_start"))
+                         (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) + 1 - F.col("_first")).alias("_start"),
+                         F.sum("_rows").over(Window.partitionBy(*scope)).alias("_all"))
     same = F.col("_part") == F.col("_own_part")
     for c in scope:
         same = same & F.col(c).eqNullSafe(F.col(f"_own_{c}"))
-    return placed.join(starts, same).select(*df.columns, (F.col("_place") + F.col("_start")).alias(name))
+    counted = [F.col("_all").alias(count)] if count else []
+    return placed.join(starts, same).select(*df.columns, (F.col("_place") + F.col("_start")).alias(name), *counted)
+
+
+def broadcast_if_few(df: DataFrame, rows: int = 5000) -> DataFrame:
+    """Mark a side of a join for broadcast if it has at most ``rows`` rows; Spark plans any other join itself."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
 def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:

@@ -90,11 +90,9 @@ def top_decile_players_over_30(raw: DataFrame) -> DataFrame:
         P.signed_to_long("rank_in_league_top_attackers").alias("rank_in_league_top_attackers"),
         P.signed_to_long("goals_overall").alias("goals_overall"),
     ).where((F.col("age") > 30) & (F.col("rank_in_league_top_attackers") >= 1))
-    ranked = number_within(d, "decile_rank", SCOPE, ["rank_in_league_top_attackers", "full_name", *ROW_ID])
-    tenth = ranked.groupBy(*SCOPE).agg(F.ceil(F.max("decile_rank") / 10).alias("tenth"))
-    same_season = [F.col(f"r.{c}").eqNullSafe(F.col(f"t.{c}")) for c in SCOPE]  # a player's season can be missing
-    return ranked.alias("r").join(tenth.alias("t"), same_season).where("decile_rank <= tenth").select(
-        "r.*").select(*_ident(raw), "age", "rank_in_league_top_attackers", "goals_overall", "decile_rank")
+    order = ["rank_in_league_top_attackers", "full_name", *ROW_ID]
+    return number_within(d, "decile_rank", SCOPE, order, count="players").where(
+        F.col("decile_rank") <= F.ceil(F.col("players") / 10)).drop("players")
 
 
 def player_scoring_leaders(raw: DataFrame, top: int = 10) -> DataFrame:
