@@ -12,6 +12,7 @@ from touchline.llm.contamination import contamination, is_contaminated
 from touchline.llm.labelled import labelled_sample
 from touchline.llm.language_model import score_texts
 from touchline.llm.line_templates import drop_boilerplate
+from touchline.llm.merkle_manifest import merkle_manifest, path_digest
 from touchline.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from touchline.llm.order_fingerprints import compare_with_edited
 from touchline.llm.quality import score_quality, train_quality
@@ -140,3 +141,10 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under a model that never learns from fold 2 of 7."""
     scored = score_texts(_table(spark, data_dir, "documents"), "crc32(cast(doc_id as string)) % 7 != 2")
     return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents' Merkle proofs, checked with every seventh document (by its id's CRC-32) one character too long."""
+    longer = F.when(_fold(7) == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    manifest = merkle_manifest(_table(spark, data_dir, "documents"), changed={"n_chars": longer})
+    return manifest.select("doc_id", "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"), "folded_root", "verified")
