@@ -17,8 +17,11 @@ from touchline.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from touchline.llm.order_fingerprints import compare_with_edited
 from touchline.llm.quality import score_quality, train_quality
 from touchline.llm.repeated_passages import repeated_passages
+from touchline.llm.source_mix import mix_sources, source_key, word_count
 from touchline.llm.toxicity import score_toxicity, train_toxicity
 from touchline.llm.url_templates import judge_urls, matching_rule, url_parts
+from touchline.operators.relational import number_within
+from touchline.sources.catalog import checkpoint_root
 
 #: Labelled rows of each class that the toxicity model is fitted to at most.
 TOXICITY_SAMPLE = 2000
@@ -28,6 +31,9 @@ QUALITY_SAMPLE = 1500
 ALLOWED = ("com/", "www.example.com/en/")
 BLOCKED = ("example.com/en/", "net/es/", "net/fr/")
 
+#: Weights of the sources in order of their names, over and over.
+SOURCE_WEIGHTS = (3, 1, 2)
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -148,3 +154,13 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     longer = F.when(_fold(7) == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
     manifest = merkle_manifest(_table(spark, data_dir, "documents"), changed={"n_chars": longer})
     return manifest.select("doc_id", "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"), "folded_root", "verified")
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of half as much again as the corpus takes of every document, sources by their weights."""
+    checkpoint_root(spark)
+    docs = _table(spark, data_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
+    named = number_within(docs.select("source").distinct(), "place", [], [source_key(F.col("source"))])
+    weight = F.element_at(F.array(*map(F.lit, SOURCE_WEIGHTS)), ((F.col("place") - 1) % len(SOURCE_WEIGHTS) + 1).cast("int"))
+    mixed = mix_sources(docs, named.select("source", weight.alias("weight")), share=1.5, most=2.0)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
