@@ -16,6 +16,7 @@ from touchline.llm.merkle_manifest import merkle_manifest, path_digest
 from touchline.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from touchline.llm.order_fingerprints import compare_with_edited
 from touchline.llm.quality import score_quality, train_quality
+from touchline.llm.ranked_search import ranked_search
 from touchline.llm.repeated_passages import repeated_passages
 from touchline.llm.source_mix import mix_sources, source_key, word_count
 from touchline.llm.toxicity import score_toxicity, train_toxicity
@@ -164,3 +165,8 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     weight = F.element_at(F.array(*map(F.lit, SOURCE_WEIGHTS)), ((F.col("place") - 1) % len(SOURCE_WEIGHTS) + 1).cast("int"))
     mixed = mix_sources(docs, named.select("source", weight.alias("weight")), share=1.5, most=2.0)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match every item of the benchmark best."""
+    return ranked_search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=10)
