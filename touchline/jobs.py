@@ -13,6 +13,7 @@ import inspect
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.functions import parsing as _parsing
 from touchline.operators.profile import columns_below_max as _below_max
@@ -30,6 +31,7 @@ from touchline.plans import team_analytics as TA
 from touchline.plans import teams as T
 from touchline.sources import raw as R
 from touchline.sources.catalog import Lakehouse, checkpoint_root, input_fingerprint
+from touchline.sources.partitioned import PartitionedTable
 from touchline.streaming import match_stream as S
 
 
@@ -44,7 +46,7 @@ SNAPSHOT_KEEP = (*C.TIMING_COLUMNS_RAW, *MO.ODDS_COLUMNS)
 
 
 def _code_version() -> str:
-    source = inspect.getsource(C) + inspect.getsource(_parsing)
+    source = inspect.getsource(C) + inspect.getsource(_parsing) + repr(SNAPSHOT_KEEP)
     return hashlib.sha1(source.encode()).hexdigest()[:12]
 
 
@@ -454,6 +456,31 @@ def daily_goals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.daily_goals(spark, _raw_stream(spark, data_dir), f"{state}/tables", f"{state}/checkpoint")
 
 
+# --- publication and strict loads ------------------------------------------------------------
+
+# Deliveries before this instant make the first load of jobs that show how a later load adds to it.
+FIRST_LOAD_BEFORE = dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def _first_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = R.read_raw(spark, data_dir, R.MATCHES)
+    return C.cleansed_view(C.cleanse_matches(raw.where(F.col("ingested_at") < F.lit(FIRST_LOAD_BEFORE))))
+
+
+def publish_matches_by_season(spark: SparkSession, data_dir: str, source: str = "parquet") -> DataFrame:
+    """Publish the deliveries before 2019 as ``cleansed.matches_by_season``, then refresh it from all of them.
+
+    The table is stored in the format ``source`` and partitioned by season; the refresh writes only the
+    seasons whose matches changed.  Returns each season's matches, competitions and whether it was rewritten.
+    """
+    lake = Lakehouse(spark, root=run_dir(spark, "matches_by_season"))
+    table = PartitionedTable(lake, lake.cleansed, "matches_by_season", "season", source)
+    table.refresh(_first_load(spark, data_dir))
+    refreshed = table.refresh(_matches(spark, data_dir)).withColumnRenamed("value", "season")
+    return table.read().groupBy("season").agg(
+        F.count(F.lit(1)).alias("matches"), F.count_distinct("competition_id").alias("competitions")).join(refreshed, "season")
+
+
 # --- pipeline --------------------------------------------------------------------------------
 
 
