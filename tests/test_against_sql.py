@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same, duck
 from touchline import jobs
-from touchline.plans import analytics_sql, cleanse_sql, lakehouse_sql, marts_sql, players_sql, quality_sql
+from touchline.plans import analytics_sql, cleanse_sql, lakehouse_sql, marts_sql, players_sql, quality_sql, strict_load_sql
 from touchline.streaming import match_stream_sql
 
 CASES = [
@@ -74,6 +74,7 @@ CASES = [
     ("daily_goals_stream", jobs.daily_goals_stream, match_stream_sql.DAILY_GOALS_STREAM_SQL),
     ("xg_performance", jobs.xg_performance, analytics_sql.XG_PERFORMANCE_SQL),
     ("referee_home_bias", jobs.referee_home_bias, analytics_sql.REFEREE_HOME_BIAS_SQL),
+    ("strict_match_load", jobs.strict_match_load, strict_load_sql.STRICT_MATCH_LOAD_SQL),
     ("refresh_lakehouse", jobs.refresh_lakehouse, lakehouse_sql.REFRESH_LAKEHOUSE_SQL),
 ]
 

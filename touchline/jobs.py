@@ -19,6 +19,7 @@ from touchline.functions import parsing as _parsing
 from touchline.operators.profile import columns_below_max as _below_max
 from touchline.operators.profile import columns_with_nulls as _with_nulls
 from touchline.operators.profile import total_nulls as _total_nulls
+from touchline.operators.relational import SCOPE
 from touchline.plans import cleanse as C
 from touchline.plans import incremental as I
 from touchline.plans import lakehouse as LH
@@ -27,6 +28,8 @@ from touchline.plans import match_analytics as MA
 from touchline.plans import models as MO
 from touchline.plans import players as PL
 from touchline.plans import quality as Q
+from touchline.plans import star as ST
+from touchline.plans import strict_load as SL
 from touchline.plans import team_analytics as TA
 from touchline.plans import teams as T
 from touchline.sources import raw as R
@@ -481,6 +484,25 @@ def publish_matches_by_season(spark: SparkSession, data_dir: str, source: str =
         F.count(F.lit(1)).alias("matches"), F.count_distinct("competition_id").alias("competitions")).join(refreshed, "season")
 
 
+def build_match_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the deliveries before 2019 and then all of them as ``mart.fact_match`` with its dimensions.
+
+    Starts from empty dimensions; members of the first load keep their keys in the second.
+    """
+    lake = Lakehouse(spark)
+    for dim in ST.DIMENSIONS:
+        lake.forget(lake.mart, dim.table)
+    ST.load_star(lake, lake.overwrite(_first_load(spark, data_dir), lake.cleansed, "first_matches"))
+    return ST.load_star(lake, _matches(spark, data_dir)).select(
+        *SCOPE, "home_team_name", "away_team_name", "date_gmt", "referee", "stadium_name", "location", "home_team_key",
+        "away_team_key", "referee_key", "ground_key", "home_team_goal_count", "away_team_goal_count", "attendance")
+
+
+def strict_match_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load match files whole and typed, or reject them with their first fault; overwrites ``cleansed.typed_match_rows``."""
+    return SL.strict_match_load(Lakehouse(spark), R.read_raw(spark, data_dir, R.MATCHES))
+
+
 # --- pipeline --------------------------------------------------------------------------------
 
 
@@ -489,6 +511,14 @@ def refresh_lakehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return LH.refresh_lakehouse(spark, data_dir)
 
 
+def describe_lakehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data dictionary of the layers as ``refresh_lakehouse`` fills them: each table's columns and their types."""
+    run = uuid.uuid4().hex[:12]
+    lake = Lakehouse(spark, f"cleansed_{run}", f"mart_{run}")  # empty layers, without the tables of other jobs
+    LH.refresh_lakehouse(spark, data_dir, lake)
+    return lake.describe()
+
+
 # --- ratings, models and approximate statistics ----------------------------------------------
 
 

@@ -72,7 +72,7 @@ class Lakehouse:
         path = f"{self.location(layer, table)}/{uuid.uuid4().hex}"
         df.write.format(source).partitionBy(*(partition_by or [])).save(path)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-        self._drop(layer, table)
+        self.forget(layer, table)
         self.spark.catalog.createTable(f"`{layer}`.`{table}`", path=path, source=source)
         if partition_by:
             self.spark.catalog.recoverPartitions(f"`{layer}`.`{table}`")
@@ -87,11 +87,20 @@ class Lakehouse:
     def exists(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(f"`{layer}`.`{table}`")
 
-    def list_tables(self, layer: str) -> DataFrame:
-        """Tables registered in one layer (``SHOW TABLES``)."""
-        return self.spark.sql(f"SHOW TABLES IN `{layer}`")
+    def describe(self) -> DataFrame:
+        """What the catalog holds in both layers: (layer, table_name, column_name, data_type), without temporary views.
 
-    def _drop(self, layer: str, table: str) -> None:
+        ``layer`` is 'cleansed' or 'mart', whatever the databases are called.
+        """
+        rows = []
+        for layer, database in (("cleansed", self.cleansed), ("mart", self.mart)):
+            for table in self.spark.catalog.listTables(database):
+                if not table.isTemporary:
+                    rows += [(layer, table.name, c.name, c.dataType) for c in self.spark.catalog.listColumns(f"`{database}`.`{table.name}`")]
+        return self.spark.createDataFrame(rows, "layer string, table_name string, column_name string, data_type string")
+
+    def forget(self, layer: str, table: str) -> None:
+        """Take a table or view out of the catalog; its files stay."""
         name = f"`{layer}`.`{table}`"
         if self.spark.catalog.tableExists(name) and self.spark.catalog.getTable(name).tableType == "VIEW":
             self.spark.sql(f"DROP VIEW {name}")
@@ -103,7 +112,7 @@ class Lakehouse:
         One folder becomes an external table; several become a view over their union.
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-        self._drop(layer, table)
+        self.forget(layer, table)
         if len(paths) == 1:
             self.spark.catalog.createTable(f"`{layer}`.`{table}`", path=paths[0], source="parquet")
         else:
