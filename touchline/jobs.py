@@ -351,6 +351,10 @@ def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return PL.approx_distinct_players(_players(spark, data_dir))
 
 
+def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PL.similar_players(_players(spark, data_dir))
+
+
 # --- teams -----------------------------------------------------------------------------------
 
 

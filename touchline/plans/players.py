@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import parsing as P
-from touchline.operators.relational import number_within
+from touchline.operators.neighbours import nearest_points
+from touchline.operators.relational import broadcast_if_few, number_within
 from touchline.operators.schema import cast_inferred, infer_types, normalize_player_names
+from touchline.sources.catalog import checkpoint_root
 from touchline.sources.raw import distinct_rows
 
 SCOPE = ["competition_id", "season"]
@@ -168,3 +170,42 @@ def approx_distinct_players(raw: DataFrame, log_size: int = 15) -> DataFrame:
     overall = players.agg(count).select(
         F.lit(None).cast("long").alias("competition_id"), F.lit(None).cast("string").alias("season"), "distinct_players")
     return players.groupBy(*SCOPE).agg(count).unionByName(overall)
+
+
+#: Figures by which players are compared.
+SIMILARITY_FIGURES = ("minutes_played_overall", "goals_overall", "assists_overall", "yellow_cards_overall", "clean_sheets_overall",
+                      "conceded_overall")
+
+
+def similar_players(raw: DataFrame, k: int = 5) -> DataFrame:
+    """For every player of a season, the ``k`` players of the same position with the most similar figures.
+
+    Distances are Euclidean over figures divided by their standard deviation among the season's players of
+    the position; a figure that is the same for all is ignored.  Players with equal figures are one point
+    of the search, of which up to k + 1 players are kept as neighbours.
+    """
+    checkpoint_root(raw.sparkSession)
+    texts = [F.trim(F.col(c)) for c in SIMILARITY_FIGURES]
+    figures = F.array(*(F.when(t.rlike(P.SIGNED_INTEGER), t.try_cast("long")) for t in texts))
+    first = raw.where("full_name is not null and birthday_gmt is not null and season is not null").groupBy(
+        "season", *player_key()).agg(F.min_by(F.struct(F.lower(F.trim("position")).alias("position"), figures.alias("figures")), F.struct(*ROW_ID)).alias("row"))
+    players = first.select("season", "full_name", "birthday_gmt", "row.*").where(
+        F.col("position").isNotNull() & ~F.exists("figures", lambda f: f.isNull())).checkpoint()
+    group = ["season", "position"]
+    spread = players.groupBy(*group).agg(F.array(*(F.stddev_pop(F.col("figures")[i]) for i in range(len(SIMILARITY_FIGURES)))).alias("spread"))
+    scaled = F.zip_with("figures", "spread", lambda f, s: F.when(s > 0, f / s).otherwise(0.0))
+    points = players.select(*group, "figures").distinct().join(broadcast_if_few(spread), group).select(
+        *group, "figures", F.concat_ws("\0", *group).alias("group"), scaled.alias("x"), F.monotonically_increasing_id().alias("id")).checkpoint()
+    near = nearest_points(points, len(SIMILARITY_FIGURES), k + 1)
+
+    placed = players.join(points.select(*group, "figures", "id"), [*group, "figures"]).select("id", "season", "full_name", "birthday_gmt").checkpoint()
+    some = Window.partitionBy("id").orderBy("full_name", "birthday_gmt")
+    members = placed.withColumn("_n", F.row_number().over(some)).where(F.col("_n") <= k + 1).select(
+        F.col("id").alias("neighbour"), "full_name", "birthday_gmt")
+    found = near.join(members, "neighbour").groupBy("id").agg(
+        F.sort_array(F.collect_list(F.struct("distance", "full_name", "birthday_gmt"))).alias("near"))
+    me = F.struct("full_name", "birthday_gmt")
+    others = F.slice(F.filter("near", lambda o: F.struct(o["full_name"], o["birthday_gmt"]) != me), 1, k)
+    return placed.join(found, "id").select("season", "full_name", "birthday_gmt", F.posexplode(others).alias("place", "o")).select(
+        "season", "full_name", "birthday_gmt", (F.col("place") + 1).cast("long").alias("neighbour_rank"),
+        F.col("o.full_name").alias("similar_full_name"), F.col("o.birthday_gmt").alias("similar_birthday_gmt"), "o.distance")
