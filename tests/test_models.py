@@ -175,3 +175,21 @@ def test_approximate_distinct_players_within_two_percent(spark, data_root):
     exact[(None, None)] = players.select("n", "birthday_gmt").distinct().count()
     assert set(got) == set(exact)
     assert all(abs(got[k] - exact[k]) <= 0.02 * exact[k] for k in exact)
+
+
+def test_teams_without_common_opponents_are_fitted_apart(spark):
+    """Made-up results of two groups that never meet, and of a third in which one team never scores."""
+    results = {("A", "B"): (2, 1), ("B", "A"): (1, 1), ("B", "C"): (3, 1), ("C", "B"): (1, 2), ("A", "C"): (2, 2), ("C", "A"): (0, 1)}
+    rows = [(500, "s", g + h, g + a, hg + (g == "y"), ag) for g in "xy" for (h, a), (hg, ag) in results.items()]
+    rows += [(500, "s", "z" + h, "z" + a, hg * (h != "C"), ag * (a != "C")) for (h, a), (hg, ag) in results.items()]
+    matches = spark.createDataFrame(rows, "competition_id long, season string, home_team_name string, away_team_name string, "
+                                          "home_team_goal_count long, away_team_goal_count long")
+    found = {r.team_name: r for r in MO.team_strength_model(matches).collect()}
+    assert len(found) == 9
+    for group in "xy":
+        games = [(h, a, hg, ag) for _, _, h, a, hg, ag in rows if h[0] == group]
+        mu, home, attack, defence = _fit_by_coordinate_ascent(games)
+        for team in (group + t for t in "ABC"):
+            r = found[team]
+            assert (r.mu, r.home, r.attack, r.defence) == pytest.approx((mu, home, attack[team], defence[team]), abs=1e-3)
+    assert all(found["z" + t][c] is None for t in "ABC" for c in ("mu", "home", "attack", "defence"))

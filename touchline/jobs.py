@@ -20,6 +20,7 @@ from touchline.operators.profile import columns_below_max as _below_max
 from touchline.operators.profile import columns_with_nulls as _with_nulls
 from touchline.operators.profile import total_nulls as _total_nulls
 from touchline.operators.relational import SCOPE
+from touchline.plans import changes as CH
 from touchline.plans import cleanse as C
 from touchline.plans import incremental as I
 from touchline.plans import lakehouse as LH
@@ -27,6 +28,7 @@ from touchline.plans import marts as M
 from touchline.plans import match_analytics as MA
 from touchline.plans import models as MO
 from touchline.plans import players as PL
+from touchline.plans import projection as PR
 from touchline.plans import quality as Q
 from touchline.plans import star as ST
 from touchline.plans import strict_load as SL
@@ -355,6 +357,10 @@ def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return PL.similar_players(_players(spark, data_dir))
 
 
+def player_club_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CH.player_club_spells(_players(spark, data_dir))
+
+
 # --- teams -----------------------------------------------------------------------------------
 
 
@@ -463,6 +469,10 @@ def daily_goals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.daily_goals(spark, _raw_stream(spark, data_dir), f"{state}/tables", f"{state}/checkpoint")
 
 
+def match_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CH.match_change_log(R.read_raw(spark, data_dir, R.MATCHES))
+
+
 # --- publication and strict loads ------------------------------------------------------------
 
 # Deliveries before this instant make the first load of jobs that show how a later load adds to it.
@@ -545,3 +555,13 @@ def attendance_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_attendance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return MO.approx_attendance_quantiles(_matches(spark, data_dir))
+
+
+def season_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points at half-season, expected points and title chances; needs the raw odds texts."""
+    return PR.season_projection(cleansed_snapshot(spark, data_dir))
+
+
+def odds_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the odds predicted each season; needs the raw odds texts."""
+    return PR.odds_evaluation(cleansed_snapshot(spark, data_dir))

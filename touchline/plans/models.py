@@ -5,8 +5,8 @@
   sorted within partitions, and a ``mapInPandas`` pass streams them in kick-off order keeping only
   a rating per team, so memory is O(teams), never O(matches).  Groups run in parallel.
 - ``team_strength_model`` reduces each season to per-fixture sufficient statistics in Spark (goal
-  sums and match counts per home/away pair) and fits the Poisson model per season with Newton's
-  method in ``applyInPandas``; the fit sees one row per fixture pair, not raw rows.
+  sums and match counts per home/away pair) and fits the Poisson model per linked group of teams with
+  Newton's method in ``applyInPandas``; the fit sees one row per fixture pair, not raw rows.
 - ``result_predictor`` trains Spark ML's multinomial logistic regression on pre-match features.
 - ``attendance_forecast`` predicts crowds from earlier seasons with medians computed by Spark.
 """
@@ -93,10 +93,10 @@ STRENGTH_SCHEMA = (
 
 
 def _poisson_fitter():
-    """The per-season fit, built as a closure so Spark ships it to Python workers by value."""
+    """The fit of one linked group of teams, built as a closure so Spark ships it to Python workers by value."""
 
     def _fit_poisson(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Maximum-likelihood fit of one season's attack/defence model from fixture-pair sums."""
+        """Maximum-likelihood fit of a linked group's attack/defence model from fixture-pair sums."""
         teams = sorted(set(pdf["home_team_name"]) | set(pdf["away_team_name"]))
         n_teams = len(teams)
         idx = {t: i for i, t in enumerate(teams)}
@@ -112,20 +112,6 @@ def _poisson_fitter():
         nan = pd.Series(np.nan, index=out.index)
         if n_teams < 2 or (scored <= 0).any() or (conceded <= 0).any():
             return out.assign(attack=nan, defence=nan, mu=nan, home=nan)
-        # Fixtures that split into separate groups leave the optimum non-unique: checked with a
-        # union-find over the fixture pairs before any matrix work.
-        parent = list(range(n_teams))
-
-        def root(i: int) -> int:
-            while parent[i] != i:
-                parent[i] = parent[parent[i]]
-                i = parent[i]
-            return i
-
-        for x, y in zip(h, a):
-            parent[root(x)] = root(y)
-        if len({root(i) for i in range(n_teams)}) > 1:
-            return out.assign(attack=nan, defence=nan, mu=nan, home=nan)
         # Parameters: mu, home, attack[0..T-2], defence[0..T-2]; the last team's value keeps each sum at 0.
         t1 = n_teams - 1
         p = 2 + 2 * t1
@@ -169,13 +155,19 @@ def _poisson_fitter():
 
 
 def team_strength_model(matches: DataFrame) -> DataFrame:
-    """Attack and defence strength per team and season from a Poisson goals model (exact MLE)."""
+    """Attack and defence strength per team and season from a Poisson goals model (exact MLE).
+
+    Teams linked by matches, directly or through others, are fitted together; strengths of teams that are
+    not linked cannot be compared.  A group without a finite, unique optimum has null parameters.
+    """
     pairs = matches.groupBy(*SCOPE, "home_team_name", "away_team_name").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("home_team_goal_count").alias("hg"),
         F.sum("away_team_goal_count").alias("ag"),
     )
-    return pairs.groupBy(*SCOPE).applyInPandas(_poisson_fitter(), STRENGTH_SCHEMA)
+    links = pairs.select(*SCOPE, F.col("home_team_name").alias("a"), F.col("away_team_name").alias("b"))
+    groups = connected_groups(links, SCOPE).withColumnRenamed("node", "home_team_name")
+    return pairs.join(groups, [*SCOPE, "home_team_name"]).groupBy(*SCOPE, "group").applyInPandas(_poisson_fitter(), STRENGTH_SCHEMA)
 
 
 # --- result predictor --------------------------------------------------------------------------
