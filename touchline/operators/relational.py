@@ -102,6 +102,14 @@ def broadcast_if_few(df: DataFrame, rows: int = 5000) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def spread_work(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows to all shuffle partitions, by ``keys`` if given, for steps that cost far more than their bytes suggest.
+
+    Spark joins small partitions by size and would leave such a step to one or two tasks.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """Double quotient, NULL when the denominator is 0 or NULL."""
     n = F.col(numerator) if isinstance(numerator, str) else numerator
