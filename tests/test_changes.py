@@ -8,6 +8,8 @@ from tests.test_golden import match
 from touchline import jobs
 from touchline.plans import changes as CH
 from touchline.plans import cleanse as C
+from touchline.plans import models as MO
+from touchline.plans import team_analytics as TA
 
 UTC = dt.timezone.utc
 
@@ -77,3 +79,15 @@ def test_every_listed_season_lies_in_one_spell(spark, data_root):
         assert r.seasons == last - first + 1 and {(*who, first - 1), (*who, last + 1)}.isdisjoint(listed)
         covered += [(*who, y) for y in range(first, last + 1)]
     assert sorted(covered) == sorted(listed)
+
+
+def test_crowds_behind_closed_doors(spark):
+    """Made-up seasons in which one host never had a spectator."""
+    rows = [(1, s, a, "h0", f"a{i}", 0) for i in range(3) for s, a in (("2020/2021", 1), ("2022/2023", 2))]
+    rows += [(1, s, a, "h1", f"a{i}", 100 * i) for i in range(3) for s, a in (("2020/2021", 1), ("2022/2023", 2))]
+    matches = spark.createDataFrame(rows, "competition_id long, season string, game_week long, home_team_name string, away_team_name string, attendance long")
+    uplift = {(r.team_a, r.team_b): r.uplift for r in TA.rivalry_attendance_uplift(matches).where("season = '2020/2021'").collect()}
+    assert uplift["a0", "h0"] is None and uplift["a2", "h1"] == 1.0
+    register = spark.createDataFrame([(1, 2)], "competition_id long, tier int")
+    forecast = {r.home_team_name: r.predicted_attendance for r in MO.attendance_forecast(matches, register).collect()}
+    assert forecast["h0"] == 0 and forecast["h1"] > 0

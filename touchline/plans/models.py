@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import parsing as P
-from touchline.operators.relational import connected_groups
+from touchline.operators.relational import connected_groups, safe_ratio
 
 SCOPE = ["competition_id", "season"]
 TEST_SEASONS = ("2022/2023", "2023/2024")
@@ -251,7 +251,7 @@ def attendance_forecast(matches: DataFrame, competitions: DataFrame,
         F.percentile_approx("attendance", 0.5, 10000).alias("tier_median"))
     ratio = train.join(host_all.select("competition_id", F.col("team").alias("home_team_name"), "host_median"),
                        ["competition_id", "home_team_name"]).select(
-        "competition_id", F.col("away_team_name").alias("team"), (F.col("attendance") / F.col("host_median")).alias("r"))
+        "competition_id", F.col("away_team_name").alias("team"), safe_ratio("attendance", "host_median").alias("r")).where("r is not null")
     visitor = ratio.groupBy("competition_id", "team").agg(
         F.percentile_approx("r", 0.5, 10000).alias("visitor_factor"), F.count(F.lit(1)).alias("visits"))
     test = matches.where(F.col("season").isin(*test_seasons)).select(*SCOPE, "home_team_name", "away_team_name")

@@ -293,12 +293,15 @@ def peak_attendance_by_team(matches: DataFrame) -> DataFrame:
 
 
 def rivalry_attendance_uplift(matches: DataFrame) -> DataFrame:
-    """Pairings whose crowds exceed the host's usual attendance: mean ratio minus 1 per pair and season."""
+    """Pairings whose crowds exceed the host's usual attendance: mean ratio minus 1 per pair and season.
+
+    A host whose crowds were all 0, as behind closed doors, has no usual attendance and gives no ratio.
+    """
     m = _home_with_attendance(matches)
     host_mean = F.avg("attendance").over(Window.partitionBy(*SCOPE, "home_team_name"))
     h, a = F.col("home_team_name"), F.col("away_team_name")
     ratios = m.select(*SCOPE, F.least(h, a).alias("team_a"), F.greatest(h, a).alias("team_b"),
-                      (F.col("attendance") / host_mean).alias("ratio"))
+                      safe_ratio("attendance", host_mean).alias("ratio"))
     return ratios.groupBy(*SCOPE, "team_a", "team_b").agg(
         F.count(F.lit(1)).alias("legs"), (F.avg("ratio") - 1).alias("uplift")
     )

@@ -106,17 +106,18 @@ class Lakehouse:
             self.spark.sql(f"DROP VIEW {name}")
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
-    def publish(self, layer: str, table: str, *paths: str) -> DataFrame:
+    def publish(self, layer: str, table: str, *paths: str, columns: list[str] | None = None) -> DataFrame:
         """Point a name at already written, immutable Parquet folders (replacing it whole).
 
-        One folder becomes an external table; several become a view over their union.
+        One folder becomes an external table; several, or only some ``columns``, become a view.
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
         self.forget(layer, table)
-        if len(paths) == 1:
+        if len(paths) == 1 and not columns:
             self.spark.catalog.createTable(f"`{layer}`.`{table}`", path=paths[0], source="parquet")
         else:
-            union = " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in paths)
+            shown = ", ".join(f"`{c}`" for c in columns or []) or "*"
+            union = " UNION ALL ".join(f"SELECT {shown} FROM parquet.`{p}`" for p in paths)
             self.spark.sql(f"CREATE VIEW `{layer}`.`{table}` AS {union}")
         return self.read(layer, table)
 
