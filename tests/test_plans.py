@@ -48,7 +48,9 @@ def test_products_stay_in_the_jvm_and_scan_once(stored, product):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_team_totals_read_each_match_once(stored):
+def test_team_totals_read_each_match_once(stored, monkeypatch):
+    # Numbering stores the totals, which would hide from the plan how they are made.
+    monkeypatch.setattr(M, "number_within", lambda df, name, *_: df.withColumn(name, F.lit(1)))
     plan = physical(M.dim_goals(stored))
     assert len(re.findall(r"FileScan parquet|Scan parquet", plan)) == 1
     assert "Join" not in plan
