@@ -5,9 +5,10 @@ and hand the freed mass to the same lower-order distribution, built from continu
 both classes.  A rare expression that neither class has seen enough of is therefore judged by the
 shared counts, and its two likelihoods are equal.
 
-A word's evidence is its log-likelihood under the toxic model minus that under the ordinary one,
-over its length.  A text is judged by the mean of its evidence and by its most toxic words, so that
-one insult counts in a long text as well.  A logistic function turns both into a probability.
+A word's evidence is its log-likelihood under the toxic model minus that under the ordinary one.  A
+text is judged by its most toxic words, over their lengths, so that one insult counts in a long text as
+well, and by sums over all its words, so that many mildly telling ones count together.  A logistic
+function turns these into a probability.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ from touchline.llm.words import Block, blocks
 
 ORDER = 6
 DISCOUNT = 0.75
+#: Sums over a text's words count only what a word's evidence has beyond these limits.
+BEYOND = (1.0, 2.0)
+FEATURES = 4 + len(BEYOND)
 
 
 def _grams(block: Block, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,8 +98,8 @@ class ToxicityModel:
         return np.bincount(owner, ratio, len(words)) / np.maximum(np.bincount(owner, minlength=len(words)), 5)
 
     def evidence(self, block: Block) -> np.ndarray:
-        """Per text: the mean evidence of its words, and that of the most toxic word and of the third."""
-        out = np.zeros((len(block.texts), 3))
+        """Per text, over its distinct words: the greatest and third greatest evidence for a word's length, sums, and the number."""
+        out = np.zeros((len(block.texts), FEATURES))
         if not len(block.hashes) or not len(self.grams):
             return out
         if self.recent is None:  # words met before in this process, by the low bits of their hash
@@ -109,10 +113,13 @@ class ToxicityModel:
             found = self._words(block, new[first])
             each[new] = found[same]
             keys[slot[new[first]]], values[slot[new[first]]] = block.hashes[new[first]], found
+        lengths = np.maximum(block.ends - block.starts + 1, 5)
         for i, (a, b) in enumerate(zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist())):
             if b > a:
-                top = np.sort(each[a:b])[-3:] if b - a < 50 else np.sort(np.partition(each[a:b], b - a - 3)[-3:])
-                out[i] = each[a:b].mean(), top[-1], top[0] if b - a >= 3 else 0
+                own = a + np.unique(block.hashes[a:b], return_index=True)[1]
+                top, whole = np.sort(each[own])[::-1], each[own] * lengths[own]
+                sums = [whole.sum(), *(np.maximum(whole - limit, 0).sum() for limit in BEYOND)]
+                out[i] = top[0], top[2] if len(own) > 2 else 0, *(x / np.sqrt(len(own)) for x in sums), np.log(len(own))
         return out
 
     def probability(self, block: Block) -> np.ndarray:
@@ -126,9 +133,10 @@ def _ratios(texts: list[pa.Array]) -> ToxicityModel:
     for part in texts:
         counted = [(np.zeros(0, np.uint64), np.zeros(0))]
         for block in blocks(part):
-            _, first, n = np.unique(block.hashes, return_index=True, return_counts=True)
-            _, gram, owner = _grams(block, first)
-            counted.append(_counts(gram, n[owner]))
+            # A word counts once per text, so that no long text outweighs the others.
+            once = [a + np.unique(block.hashes[a:b], return_index=True)[1] for a, b in zip(block.offsets[:-1], block.offsets[1:])]
+            _, gram, _ = _grams(block, np.concatenate(once))
+            counted.append(_counts(gram, np.ones(len(gram))))
         seen.append(_counts(*(np.concatenate(x) for x in zip(*counted))))
     every = np.union1d(seen[0][0], seen[1][0])
     backoff = _shared(every, ORDER - 1)
@@ -143,11 +151,11 @@ def _ratios(texts: list[pa.Array]) -> ToxicityModel:
         kept = np.maximum(_find(keys, n, every) - DISCOUNT, 0) / np.maximum(whole, 1)
         log.append(np.log(kept + _find(known, rest, own, 1.0) * backoff))
         freed.append(np.log(_find(known, rest, contexts, 1.0)))
-    return ToxicityModel(every, log[1] - log[0], contexts, freed[1] - freed[0], np.zeros(4))
+    return ToxicityModel(every, log[1] - log[0], contexts, freed[1] - freed[0], np.zeros(FEATURES + 1))
 
 
 def train_toxicity(texts: pd.Series, toxic: pd.Series) -> ToxicityModel:
-    """Fit the models to one half of the labelled texts and the logistic weights to the other, then refit on all.
+    """Fit the models to each half of the labelled texts and the logistic weights to the other, then refit the models on all.
 
     Without texts of both classes every text scores the share of toxic ones, one half if there are none.
     """
@@ -156,17 +164,21 @@ def train_toxicity(texts: pd.Series, toxic: pd.Series) -> ToxicityModel:
     half = np.zeros(len(texts), bool)
     for c in (False, True):
         half[np.flatnonzero(toxic == c)[::2]] = True
-    model = _ratios(arrays(half))
-    x = np.concatenate([np.zeros((0, 3)), *(model.evidence(b) for b in blocks(pa.array(texts[~half], pa.string())))])
-    x, y = np.column_stack([x, np.ones(len(x))]), toxic[~half].astype(float)
-    weights = np.zeros(4)
-    if 0 < y.sum() < len(y) and 0 < toxic[half].sum() < half.sum():
+    weights = np.zeros(FEATURES + 1)
+    if all(0 < toxic[part].sum() < part.sum() for part in (half, ~half)):
+        x = np.concatenate([model.evidence(b) for part in (half, ~half) for model in [_ratios(arrays(~part))]
+                            for b in blocks(pa.array(texts[part], pa.string()))])
+        y = np.concatenate([toxic[half], toxic[~half]]).astype(float)
+        middle, spread = x.mean(axis=0), x.std(axis=0) + 1e-9
+        x = np.column_stack([(x - middle) / spread, np.ones(len(x))])
         for _ in range(50):  # Newton's method with a small ridge
             p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-            weights += np.linalg.solve((x.T * (p * (1 - p))) @ x + 0.01 * np.eye(4), x.T @ (y - p) - 0.01 * weights)
+            weights += np.linalg.solve((x.T * (p * (1 - p))) @ x + 0.1 * np.eye(len(weights)), x.T @ (y - p) - 0.1 * weights)
+        weights[:-1] /= spread
+        weights[-1] -= weights[:-1] @ middle
     elif len(toxic):
         share = (toxic.sum() + 0.5) / (len(toxic) + 1)
-        weights[3] = np.log(share / (1 - share))
+        weights[-1] = np.log(share / (1 - share))
     model = _ratios(arrays(np.full(len(texts), True)))
     model.weights, model.recent = weights, None
     return model
