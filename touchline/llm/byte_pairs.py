@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import base64
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +27,29 @@ from pyspark.sql import functions as F
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LEAF_BYTES = 24
 #: Pieces of text whose tokens a process remembers, in each of two generations.
-KEPT_PIECES = 100_000
+KEPT_PIECES = 200_000
+
+
+class Pieces(dict):
+    """Token ids by piece of text; a piece that is not known is encoded when it is looked up.
+
+    Remembers two generations of KEPT_PIECES pieces each, and no piece of over 64 characters.
+    """
+
+    def __init__(self, encode: Callable[[str], tuple[int, ...]]):
+        super().__init__()
+        self.encode, self.older = encode, {}
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = self.encode(piece)
+        if len(self) >= KEPT_PIECES:
+            self.older = dict(self)
+            self.clear()
+        if len(piece) <= 64:
+            self[piece] = ids
+        return ids
 
 
 class BytePairs:
@@ -37,8 +61,7 @@ class BytePairs:
         for token, rank in ranks.items():
             self.bytes_of[rank] = token
         self.split = regex.compile(SPLIT)
-        self.pieces: dict[str, tuple[int, ...]] = {}
-        self.older: dict[str, tuple[int, ...]] = {}
+        self.pieces = Pieces(self._encode_text_piece)
         self.stays = lru_cache(1 << 16)(self._stays)
 
     def _merge(self, data: bytes) -> list[int]:
@@ -85,24 +108,14 @@ class BytePairs:
         half = len(data) // 2
         return self.join(self.encode_piece(data[:half]), self.encode_piece(data[half:]))
 
+    def _encode_text_piece(self, piece: str) -> tuple[int, ...]:
+        data = piece.encode()
+        whole = self.ranks.get(data)
+        return tuple(self.encode_piece(data)) if whole is None else (whole,)
+
     def encode(self, text: str) -> list[int]:
         """Token ids of a text; each match of the split pattern is encoded by itself."""
-        out: list[int] = []
-        known = self.pieces
-        for piece in self.split.findall(text):
-            ids = known.get(piece)
-            if ids is None:
-                ids = self.older.get(piece)
-                if ids is None:
-                    data = piece.encode()
-                    whole = self.ranks.get(data)
-                    ids = tuple(self.encode_piece(data)) if whole is None else (whole,)
-                if len(known) >= KEPT_PIECES:
-                    self.older, self.pieces = known, (known := {})
-                if len(piece) <= 64:
-                    known[piece] = ids
-            out += ids
-        return out
+        return list(chain.from_iterable(map(self.pieces.__getitem__, self.split.findall(text))))
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, ids))
