@@ -5,10 +5,11 @@
    round that reached it.  From round 128 on, a round serves one bin only, so each bin fills.
 2. Documents with equal sets are one class.  Class representatives meet in 32 bands of 4 values.
 3. In each band all documents are compared with a lead, the one that meets most others over all its
-   bands, such as the original of many edited copies.  Only documents that the lead does not cover
-   are compared with others of the band, and only with those that share a rare shingle the lead lacks.
-   No link is lost, and a large group of similar documents costs about one comparison per document.
-4. Candidates are confirmed on the full shingle sets.
+   bands, such as the original of many edited copies.  Documents linked so form components.
+4. Followers of a lead that are still in different components are compared if they share enough of what
+   sets them apart from the lead.  No link between components is lost, and a large group of similar
+   documents costs about one comparison per document.
+5. All links are decided on the full shingle sets, or on their differences from that of a lead.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.words import blocks, mix, shingles
@@ -84,6 +85,44 @@ def _shingle_sets(docs: DataFrame, k: int) -> DataFrame:
         collect, "doc_id long, shingles array<long>")
 
 
+def _links_among_followers(followers: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between components that followers of one lead bring about.
+
+    ``followers`` has lead, lead_n, doc, n, component, linked (with the lead) and ``apart``, the shingles
+    that only one of lead and document has.  Two documents differ in what is in one ``apart`` only, so a
+    similarity of p means that at least (size + other size - q * (n + other n)) / 2 of it is common, with
+    q = (1 - p) / (1 + p).  If one of them is not linked with the lead, that is never zero, and more than
+    half of what sets the other one apart, sizes being equal.  So both meet in their rarest such shingles.
+    """
+    several = followers.groupBy("lead").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    q = (100 - percent) / (100 + percent)
+    unsettled = followers.join(several.select("lead"), "lead").withColumns({
+        "size": F.size("apart"),
+        "from_any": F.greatest(F.lit(1), F.ceil((F.size("apart") - q * (F.col("n") + F.col("lead_n"))) / 2 - 1e-6)),
+        "from_unlinked": F.greatest(F.lit(1), F.floor((F.size("apart") + q * (F.col("lead_n") - F.col("n"))) / 2 - 1e-6) + 1)})
+    facts = ["lead", "doc", "component", "linked", "n", "size", "from_any", "from_unlinked"]
+    each = unsettled.select(*facts, F.explode("apart").alias("shingle"))
+    often = each.groupBy("lead", "shingle").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
+    rarest = each.join(often, ["lead", "shingle"]).groupBy(*facts).agg(
+        F.sort_array(F.collect_list(F.struct("often", "shingle"))).alias("shared")).checkpoint()
+
+    def keys(least: str) -> Column:
+        return F.explode(F.expr(f"slice(shared, 1, greatest(0, size(shared) - int({least}) + 1)).shingle")).alias("shingle")
+
+    one = rarest.where("not linked").select("lead", "doc", "component", "n", "size", keys("from_any"))
+    other = rarest.select("lead", keys("from_unlinked"), "linked", *(
+        F.col(c).alias(f"other_{c}") for c in ("doc", "component", "n", "size")))
+    meeting = one.join(other, ["lead", "shingle"]).where(
+        f"component != other_component and (linked or doc < other_doc)"
+        f" and {100 + percent} * abs(size - other_size) <= {100 - percent} * (n + other_n)")
+    chosen = meeting.groupBy("doc", "other_doc").agg(F.min("lead").alias("lead"))
+    facts = ["doc", "component", "n", "apart"]
+    return chosen.join(followers.select("lead", *facts), ["lead", "doc"]).join(
+        followers.select("lead", *(F.col(c).alias(f"other_{c}") for c in facts)), ["lead", "other_doc"]).where(
+            f"{100 + percent} * (size(apart) + size(other_apart) - 2 * size(array_intersect(apart, other_apart)))"
+            f" <= {100 - percent} * (n + other_n)").select(F.col("component").alias("a"), F.col("other_component").alias("b"))
+
+
 def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose k-word shingle sets have a Jaccard similarity of at least ``percent`` / 100.
 
@@ -109,40 +148,17 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = _shingle_sets(texts, k).checkpoint()
 
-    def compared(pairs: DataFrame) -> DataFrame:
-        """Pairs (a, b) with their shingle sets, the number of common shingles and whether they are similar enough."""
-        both = pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b").withColumn(
-            "common", F.size(F.array_intersect("a_set", "b_set")))
-        return both.withColumn("linked", F.expr(f"100 * common >= {percent} * (size(a_set) + size(b_set) - common)"))
-
-    known = compared(led.toDF("a", "b")).select(
-        F.col("a").alias("lead"), F.col("b").alias("doc"), F.size("b_set").alias("n"), "common", "linked",
-        F.array_except("b_set", "a_set").alias("own")).checkpoint()
-
-    # Whoever is not linked with the lead can still be linked with another of its followers.  Two similar
-    # sets have `percent` of the larger one in common.  What the lead does not cover of that must be
-    # among the shingles it lacks, so two such sets already meet in their rarest ones.
-    lacking = known.select("lead", "doc", "linked", F.greatest(
-        F.lit(1), F.ceil(percent * F.col("n") / 100 - 1e-6) - F.col("common")).alias("least"), F.explode("own").alias("shingle"))
-    often = lacking.groupBy("lead", "shingle").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
-    rarest = lacking.join(often, ["lead", "shingle"]).groupBy("lead", "doc", "linked", "least").agg(
-        F.sort_array(F.collect_list(F.struct("often", "shingle"))).alias("own")).where("size(own) >= least").select(
-        "lead", "doc", "linked", F.explode(F.expr("slice(own, 1, size(own) - least + 1).shingle")).alias("shingle")).checkpoint()
-    sharing = rarest.where("not linked").join(
-        rarest.select("lead", F.col("doc").alias("other"), "shingle"), ["lead", "shingle"]).where("doc != other")
-
-    # Where the lead covers enough of both sets, they need not share another shingle: they meet by their size.
-    covered = known.where(f"100 * common >= {percent} * n").select("lead", "doc", "n", "common", "linked")
-    sizes = F.expr(f"sequence(ceil({percent} * n / 100 - 1e-6), floor({100 + percent} * common / {percent} + 1e-6) - n)")
-    small = covered.where(f"not linked and {100 + percent} * common >= {percent} * (n + {percent} * n / 100)").select(
-        "lead", "doc", F.explode(sizes).alias("other_n")).join(covered.select(
-            "lead", F.col("doc").alias("other"), F.col("n").cast("long").alias("other_n")), ["lead", "other_n"]).where("doc != other")
-    pairs = sharing.select("doc", "other").unionByName(small.select("doc", "other"))
-    late = compared(pairs.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()).where("linked")
-
+    pairs = led.join(sets.toDF("lead", "lead_set"), "lead").join(sets.toDF("doc", "doc_set"), "doc")
+    known = pairs.select(
+        "lead", "doc", F.size("lead_set").alias("lead_n"), F.size("doc_set").alias("n"),
+        F.concat(F.array_except("lead_set", "doc_set"), F.array_except("doc_set", "lead_set")).alias("apart")).withColumn(
+            "linked", F.expr(f"{100 + percent} * size(apart) <= {100 - percent} * (n + lead_n)")).checkpoint()
     alone = involved.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b"))
-    links = known.where("linked").select(F.col("lead").alias("a"), F.col("doc").alias("b")).unionByName(late.select("a", "b"))
-    final = connected_groups(links.unionByName(alone)).toDF("doc", "component")
+    first = connected_groups(known.where("linked").select(F.col("lead").alias("a"), F.col("doc").alias("b")).unionByName(alone)).toDF(
+        "doc", "component").checkpoint()
+    late = _links_among_followers(known.join(first, "doc"), percent)
+    final = first.join(connected_groups(late).toDF("component", "joined"), "component", "left").select(
+        "doc", F.coalesce("joined", "component").alias("component"))
 
     of_class = classes.join(final, "doc", "left").select("set_key", F.coalesce("component", "doc").alias("component"))
     component = F.coalesce("component", "doc_id")
