@@ -106,15 +106,17 @@ def _links_among_followers(followers: DataFrame, percent: int) -> DataFrame:
     rarest = each.join(often, ["lead", "shingle"]).groupBy(*facts).agg(
         F.sort_array(F.collect_list(F.struct("often", "shingle"))).alias("shared")).checkpoint()
 
-    def keys(least: str) -> Column:
-        return F.explode(F.expr(f"slice(shared, 1, greatest(0, size(shared) - int({least}) + 1)).shingle")).alias("shingle")
-
-    one = rarest.where("not linked").select("lead", "doc", "component", "n", "size", keys("from_any"))
-    other = rarest.select("lead", keys("from_unlinked"), "linked", *(
-        F.col(c).alias(f"other_{c}") for c in ("doc", "component", "n", "size")))
-    meeting = one.join(other, ["lead", "shingle"]).where(
-        f"component != other_component and (linked or doc < other_doc)"
-        f" and {100 + percent} * abs(size - other_size) <= {100 - percent} * (n + other_n)")
+    def keys(least: str, name: str) -> Column:
+        """The shingles to meet in, with the number of shared ones from there on."""
+        return F.inline(F.expr(
+            f"transform(slice(shared, 1, greatest(0, size(shared) - int({least}) + 1)), (x, i) -> struct(x.shingle, size(shared) - i as {name}))"))
+
+    facts = ["doc", "component", "n", "size"]
+    other = rarest.select("lead", "linked", *(F.col(c).alias(f"other_{c}") for c in facts), keys("from_unlinked", "other_left"))
+    unlinked = rarest.where("not linked")
+    common = f"(size + other_size - {q} * (n + other_n)) / 2 - 1e-6"
+    meeting = unlinked.select("lead", *facts, keys("from_any", "left")).join(other, ["lead", "shingle"]).where(
+        f"component != other_component and (linked or doc < other_doc) and least(left, other_left, size, other_size) >= {common}")
     chosen = meeting.groupBy("doc", "other_doc").agg(F.min("lead").alias("lead"))
     facts = ["doc", "component", "n", "apart"]
     return chosen.join(followers.select("lead", *facts), ["lead", "doc"]).join(
