@@ -26,6 +26,14 @@ def test_nearest_points_match_all_distances(spark, slack):
     assert np.allclose(np.sqrt(((x[got.id] - x[got.neighbour]) ** 2).sum(axis=1)), got.distance)
 
 
+def test_cells_travel_once_however_many_ask_them(spark):
+    """A join would copy a cell's points for every other cell with points that ask it."""
+    points = spark.createDataFrame([("g", i, [float(i), 0.0]) for i in range(200)], "group string, id long, x array<double>")
+    near = nearest_points(points, 2, 3, cell_points=20)
+    assert "Join" not in near._jdf.queryExecution().optimizedPlan().toString()
+    assert near.count() == 600
+
+
 def check(raw: pd.DataFrame, found: pd.DataFrame, k: int = 5) -> None:
     """Hold neighbours against all distances of each season and position."""
     raw = raw.dropna(subset=["full_name", "birthday_gmt", "season"]).assign(full_name=lambda d: d.full_name.str.strip(" "))
