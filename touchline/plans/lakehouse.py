@@ -30,8 +30,8 @@ def refresh_lakehouse(spark: SparkSession, data_dir: str, lake: Lakehouse | None
     lake.create_layers()
     written: list[tuple[str, str]] = []
 
-    validated = C.validate(R.read_raw(spark, data_dir, R.MATCHES))
-    cleansed, quarantined = C.cleanse_validated(validated), C.quarantine(validated)
+    raw = R.read_raw(spark, data_dir, R.MATCHES)
+    cleansed, quarantined = C.cleanse_matches(raw), C.quarantine(C.validate(raw))
     matches = lake.overwrite(C.cleansed_view(cleansed), lake.cleansed, "matches")
     written.append((lake.cleansed, "matches"))
     lake.overwrite(quarantined, lake.cleansed, "match_quarantine")
