@@ -1,7 +1,5 @@
 """The latest delivery of every match, on made-up rows."""
 
-import datetime as dt
-
 from pyspark.sql import functions as F
 
 from touchline.plans import cleanse as C
