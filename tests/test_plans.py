@@ -38,6 +38,15 @@ def test_cleansing_is_one_scan_and_one_shuffle(raw):
     assert len(re.findall(r"FileScan parquet|Scan parquet", plan)) == 1
 
 
+def test_cleansing_sorts_rows_once_after_the_shuffle_without_a_column_per_count(raw):
+    plan = physical(C.cleanse_matches(raw))
+    before, after = plan[plan.index("Exchange"):], plan[:plan.index("Exchange")]
+    assert len(re.findall(r"\bSort \[", after)) == 1
+    assert not re.search(r"\bSort \[", before)
+    shuffled = C.valid_deliveries(C.validate(raw)).columns
+    assert "counts" in shuffled and not {*C.REQUIRED_COUNTS, *C.OPTIONAL_COUNTS} & {*shuffled}
+
+
 @pytest.mark.parametrize("product", [M.dim_goals, M.dim_fouls, M.dim_referee, M.dim_shooting, M.card_extremes,
                                      M.foul_extremes, TA.league_table, TA.head_to_head, TA.team_form,
                                      MA.goals_by_time_window, TA.first_goal_advantage])

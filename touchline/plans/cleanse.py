@@ -4,8 +4,9 @@ Plan shape (no Python in the data path):
 
 1. one projection validates every raw row and names the first failing rule;
 2. valid rows compete per match key (competition_id, season, trimmed team names); the winner is the
-   row with the greatest (ingested_at, source_file, line_no).  This is a ``max_by`` aggregation, so
-   Spark combines repeated deliveries map-side before the one shuffle on the match key;
+   row with the greatest (ingested_at, source_file, line_no).  The rows are shuffled once, by match
+   key, with all their counts in one short CSV line, which takes much less memory and disk than a
+   column per count;
 3. one projection types the winners.
 
 Invalid rows form the quarantine side output; valid rows that lose to a later delivery are not
@@ -42,6 +43,8 @@ OPTIONAL_COUNTS = [
     "home_team_possession", "away_team_possession",
 ]
 
+COUNTS = [*REQUIRED_COUNTS, *OPTIONAL_COUNTS]
+
 TIMING_COLUMNS = ["home_team_goal_timings", "away_team_goal_timings"]
 TIMING_COLUMNS_RAW = tuple(TIMING_COLUMNS)
 
@@ -99,16 +102,16 @@ def quarantine(validated: DataFrame) -> DataFrame:
 def latest_per_match(df: DataFrame) -> DataFrame:
     """Keep, per match key, the row with the greatest delivery (ingested_at, source_file, line_no).
 
-    A ``max_by`` aggregate: partial aggregation keeps one row per match key in every map task
-    before the shuffle, so repeated deliveries (files landed twice, or one match delivered very
-    many times) collapse map-side and no match key can flood a single reducer.
+    A ``max`` over rows that begin with their delivery.  Rows are dealt by match key first: Spark
+    sorts rows this wide to aggregate them, and few matches are delivered twice, so aggregating
+    before the shuffle as well would sort, and spill, every input split for next to nothing.
     """
-    payload = [c for c in df.columns if c not in MATCH_KEY]
-    order = F.struct(*[F.col(c) for c in DELIVERY_COLUMNS])
+    payload = [c for c in df.columns if c not in (*MATCH_KEY, *DELIVERY_COLUMNS)]
     return (
-        df.groupBy(*MATCH_KEY)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in payload]), order).alias("_w"))
-        .select(*MATCH_KEY, "_w.*")
+        df.repartition(*MATCH_KEY)
+        .groupBy(*MATCH_KEY)
+        .agg(F.max(F.struct(*DELIVERY_COLUMNS, *payload)).alias("_w"))
+        .select(*[F.col(c) if c in MATCH_KEY else F.col(f"_w.{c}") for c in df.columns])
     )
 
 
@@ -119,15 +122,12 @@ def _typed_columns(keep: tuple[str, ...] = ()) -> list[Column]:
         "competition_id": F.col("competition_id"),
         "season": F.col("season"),
         "date_gmt": kickoff,
-        "attendance": P.digits_to_long("attendance"),
-        "home_team_name": F.col("home_key"),
-        "away_team_name": F.col("away_key"),
+        "home_team_name": F.col("home_team_name"),
+        "away_team_name": F.col("away_team_name"),
         "referee": P.clean_text("referee"),
     }
-    for c in REQUIRED_COUNTS:
-        cols[c] = P.digits_to_long(c)
-    for c in OPTIONAL_COUNTS[1:]:
-        cols[c] = P.digits_to_long(c)
+    for c in COUNTS:
+        cols[c] = F.col(f"counts.{c}")
     for c in TIMING_COLUMNS:
         cols[c] = P.parse_minutes(c)
     cols.update({
@@ -148,13 +148,16 @@ def _typed_columns(keep: tuple[str, ...] = ()) -> list[Column]:
 
 
 def valid_deliveries(validated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Valid raw rows, still as text, keyed by the trimmed match key and tagged with their delivery."""
-    raw_cols = sorted({*REQUIRED_COUNTS, *OPTIONAL_COUNTS, *TIMING_COLUMNS, "referee", "stadium_name",
-                       "team_a_xg", "team_b_xg", *keep})
+    """Valid raw rows, still as text, keyed by the trimmed match key and tagged with their delivery.
+
+    ``counts`` holds all ``COUNTS`` of a row as one CSV line; those that are not digit text are empty.
+    """
+    counts = F.to_csv(F.struct(*[P.digits_to_long(c).alias(c) for c in COUNTS]))
+    raw_cols = sorted({*TIMING_COLUMNS, "referee", "stadium_name", "team_a_xg", "team_b_xg", *keep})
     return validated.where(F.col("reason").isNull()).select(
         "competition_id", "season",
         F.col("home_key").alias("home_team_name"), F.col("away_key").alias("away_team_name"),
-        F.col("home_key"), F.col("away_key"), "kickoff", *raw_cols,
+        "kickoff", counts.alias("counts"), *raw_cols,
         F.col("ingested_at").alias("delivery_ingested_at"),
         F.col("source_file").alias("delivery_source_file"),
         F.col("line_no").alias("delivery_line_no"),
@@ -164,7 +167,8 @@ def valid_deliveries(validated: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
 def cleanse_validated(validated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed cleansed matches (plus ``delivery_*`` and ``raw_<keep>`` columns) from validated rows."""
     winners = latest_per_match(valid_deliveries(validated, keep))
-    return winners.select(*_typed_columns(keep))
+    counts = F.from_csv("counts", ", ".join(f"{c} long" for c in COUNTS))
+    return winners.withColumn("counts", counts).select(*_typed_columns(keep))
 
 
 def cleanse_matches(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
