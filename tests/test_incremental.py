@@ -114,3 +114,23 @@ def test_daily_goals_do_not_depend_on_micro_batches(spark, raw):
                          f"{state_a}/t", f"{state_a}/c")
     one = S.daily_goals(spark, S.raw_match_stream(spark, f"{landing}/*", raw.schema), f"{state_b}/t", f"{state_b}/c")
     assert spark_rows(many) == spark_rows(one)
+
+
+def test_a_batch_rewrites_only_the_folders_of_its_season(spark, raw, expected):
+    table = I.VersionedTable(spark, fresh("seasons"), buckets=I.MATCH_BUCKETS)
+    I.merge_batch(table, raw, 0)
+    before = {b["path"] for b in table.head()["buckets"]}
+    merged = I.merge_batch(table, raw.where("season = '2014/2015'"), 1)
+    assert len(before - {b["path"] for b in table.head()["buckets"]}) == 1
+    assert spark_rows(C.cleansed_view(merged)) == expected
+
+
+def test_a_table_with_folders_of_an_earlier_layout_is_taken_over_whole(spark, raw, expected, monkeypatch):
+    state = fresh("layout")
+    with monkeypatch.context() as earlier:
+        earlier.setattr(I, "BUCKET", "_bucket")
+        I.merge_batch(I.VersionedTable(spark, state, buckets=16, bucket_by=("competition_id", "season")), raw, 0)
+    table = I.VersionedTable(spark, state, buckets=I.MATCH_BUCKETS)
+    merged = I.merge_batch(table, raw.where("season = '2014/2015'"), 1)
+    assert spark_rows(C.cleansed_view(merged)) == expected
+    assert all(f"/{I.BUCKET}=" in b["path"] for b in table.head()["buckets"])
