@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from touchline.plans import cleanse as C
 from touchline.plans import marts as M
 from touchline.plans import match_analytics as MA
+from touchline.plans import quality as Q
 from touchline.plans import team_analytics as TA
 from touchline.sources import raw as R
 
@@ -47,6 +48,11 @@ def test_cleansing_sorts_rows_once_after_the_shuffle_without_a_column_per_count(
     assert "counts" in shuffled and not {*C.REQUIRED_COUNTS, *C.OPTIONAL_COUNTS} & {*shuffled}
 
 
+def test_sparse_columns_are_counted_without_sorting_raw_texts(spark, data_root, raw):
+    competitions = R.read_competitions(spark, os.path.join(data_root, "sf0.001"))
+    assert "SortAggregate" not in physical(Q.columns_below_count(raw, competitions))
+
+
 @pytest.mark.parametrize("product", [M.dim_goals, M.dim_fouls, M.dim_referee, M.dim_shooting, M.card_extremes,
                                      M.foul_extremes, TA.league_table, TA.head_to_head, TA.team_form,
                                      MA.goals_by_time_window, TA.first_goal_advantage])

@@ -30,9 +30,17 @@ def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def columns_below_count(matches_raw: DataFrame, competitions: DataFrame) -> DataFrame:
-    """Provider columns filled for fewer rows than a full season has matches, per competition season."""
-    rows = distinct_rows(matches_raw).where(~F.col("date_gmt").eqNullSafe("date_gmt"))
-    counts = non_null_counts_by(rows, SCOPE, MATCH_PROVIDER_COLUMNS)
+    """Provider columns filled for fewer rows than a full season has matches, per competition season.
+
+    Only which columns a row fills is needed to count it once, so rows are told apart with one bit per column.
+    """
+    filled = F.lit(0).cast("long")
+    for i, c in enumerate(MATCH_PROVIDER_COLUMNS):
+        filled = filled.bitwiseOR(F.when(F.col(c).isNull(), F.lit(0).cast("long")).otherwise(F.lit(1 << i).cast("long")))
+    rows = matches_raw.where(~F.col("date_gmt").eqNullSafe("date_gmt")).select(
+        *SCOPE, "source_file", "line_no", filled.alias("filled")).distinct()
+    flags = [F.when(F.getbit("filled", F.lit(i)) == 1, True).alias(c) for i, c in enumerate(MATCH_PROVIDER_COLUMNS)]
+    counts = non_null_counts_by(rows.select(*SCOPE, *flags), SCOPE, MATCH_PROVIDER_COLUMNS)
     exp = expected_matches(competitions).where(F.col("expected").isNotNull())
     return counts.join(exp, "competition_id").where(F.col("non_null_count") < F.col("expected")).select(
         *SCOPE, "column_name", "non_null_count", F.col("expected").alias("expected_count")
