@@ -76,3 +76,9 @@ def test_filters_and_columns_reach_the_parquet_scan(stored):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(season), EqualTo(season,2018/2019)]" in plan
     assert re.search(r"ReadSchema: struct<competition_id:bigint,season:string,home_team_goal_count:bigint>", plan)
+
+
+def test_copies_are_told_apart_only_after_the_shuffle(raw):
+    """Input splits of whole rows are neither sorted nor aggregated."""
+    before_shuffle = physical(R.distinct_rows(raw)).split("Exchange")[-1]
+    assert "Scan" in before_shuffle and "Sort" not in before_shuffle and "Aggregate" not in before_shuffle
