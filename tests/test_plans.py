@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from touchline.plans import changes as CH
 from touchline.plans import cleanse as C
 from touchline.plans import marts as M
 from touchline.plans import match_analytics as MA
@@ -82,3 +83,7 @@ def test_copies_are_told_apart_only_after_the_shuffle(raw):
     """Input splits of whole rows are neither sorted nor aggregated."""
     before_shuffle = physical(R.distinct_rows(raw)).split("Exchange")[-1]
     assert "Scan" in before_shuffle and "Sort" not in before_shuffle and "Aggregate" not in before_shuffle
+
+
+def test_matches_delivered_again_are_found_without_sorting(raw):
+    assert re.search(r"HashAggregate\(.*partial_min\(", physical(CH.match_change_log(raw)))

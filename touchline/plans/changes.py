@@ -23,9 +23,10 @@ def match_change_log(raw: DataFrame) -> DataFrame:
     """
     teams = [P.clean_text(c) for c in ("home_team_name", "away_team_name")]
     key = ["competition_id", "season", "home_key", "away_key"]
-    delivery = F.struct(*DELIVERY)
+    # A number stands for each delivery: Spark finds the least and greatest number without sorting the rows.
+    delivery = F.xxhash64(*DELIVERY)
     again = raw.select("competition_id", "season", teams[0].alias("home_key"), teams[1].alias("away_key"), delivery.alias("d")).groupBy(
-        *key).agg(F.min("d").alias("first"), F.max("d").alias("last")).where("first != last").select(*key)
+        *key).agg(F.min("d").alias("least"), F.max("d").alias("greatest")).where("least != greatest").select(*key)
     valid = C.validate(raw).join(again, key, "left_semi").where("reason is null")
     rows = distinct_rows(valid).select(*key, *DELIVERY, F.array(*(P.clean_text(c) for c in COMPARED)).alias("values"))
     order = Window.partitionBy(*key).orderBy(*DELIVERY)
