@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from touchline.operators.schema import promote_header
 from touchline.plans import changes as CH
 from touchline.plans import cleanse as C
 from touchline.plans import marts as M
@@ -87,3 +88,9 @@ def test_copies_are_told_apart_only_after_the_shuffle(raw):
 
 def test_matches_delivered_again_are_found_without_sorting(raw):
     assert re.search(r"HashAggregate\(.*partial_min\(", physical(CH.match_change_log(raw)))
+
+
+def test_header_promotion_joins_only_rows_that_read_like_the_header(spark):
+    rows = spark.createDataFrame([("f", 0, "x"), ("f", 1, "1")], "source_file string, row_no long, _c0 string")
+    plan = physical(promote_header(rows, "row_no", "source_file"))
+    assert plan.count("Join") == 1 and "Union" in plan.split("Join")[0]

@@ -98,23 +98,25 @@ def promote_header(df: DataFrame, order_col: str, group_col: str | None = None)
     """Use the first row (smallest ``order_col``, per ``group_col`` if given) as column names.
 
     That row is dropped; later rows that repeat the header stay as data.  All groups must carry the
-    same header.  The first row per group is found with an aggregate and an equi-join on the group,
-    and only the distinct header values (one row) come back to the driver.
+    same header.  Only rows that read like the header are compared with the first row of their group,
+    so no other row is shuffled; ``df`` is read several times and should be a stored table.
     """
     data_cols = [c for c in df.columns if c not in (order_col, group_col)]
     key = group_col or "_group"
-    keyed = df if group_col else df.withColumn(key, F.lit(0))
-    firsts = keyed.groupBy(key).agg(F.min(order_col).alias("_first"))
-    marked = keyed.join(firsts, key).withColumn("_is_header", F.col(order_col) == F.col("_first"))
-    headers = (
-        marked.where("_is_header").select(F.array(*[F.col(c) for c in data_cols]).alias("h")).distinct().limit(2).collect()
-    )
-    if len(headers) != 1:
+    keyed = (df if group_col else df.withColumn(key, F.lit(0))).where(F.col(key).isNotNull() & F.col(order_col).isNotNull())
+    first = keyed.orderBy(order_col).select(F.array(*[F.col(c) for c in data_cols]).alias("h")).first()
+    header = first["h"] if first else []
+    like = F.lit(True)
+    for c, value in zip(data_cols, header):
+        like = like & F.col(c).cast("string").eqNullSafe(F.lit(value))
+    firsts = keyed.groupBy(key).agg(F.min(order_col).alias("_first"), F.min(F.when(~like, F.col(order_col))).alias("_first_other"))
+    if first is None or not firsts.where("_first = _first_other").isEmpty():
         raise ValueError("groups disagree on the header row")
-    names = [n if n is not None else f"_c{i}" for i, n in enumerate(headers[0]["h"])]
-    body = marked.where(~F.col("_is_header"))
+    names = [n if n is not None else f"_c{i}" for i, n in enumerate(header)]
+    repeats = keyed.where(like).join(firsts.select(key, "_first"), key).where(F.col(order_col) != F.col("_first"))
     lead = [F.col(group_col)] if group_col else []
-    return body.select(*lead, *[F.col(c).alias(n) for c, n in zip(data_cols, names)])
+    columns = [*lead, *[F.col(c).alias(n) for c, n in zip(data_cols, names)]]
+    return keyed.where(~like).select(*columns).union(repeats.select(*columns))
 
 
 def reorder_columns(df: DataFrame, columns: list[str], types: dict[str, str] | None = None) -> DataFrame:
