@@ -64,6 +64,11 @@ def test_projection_matches_full_enumeration(spark, monkeypatch, crowd):
     assert (found[2, "X"].points, found[2, "X"].expected_points) == (0, pytest.approx(4 / 3))
 
 
+def test_a_season_of_one_crowd_is_drawn_in_one_step(spark):
+    plan = PR.season_projection(spark.createDataFrame([(1, "2018/2019", *m) for m in SEASON], SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("FlatMapCoGroupsInPandas")[0].count("FlatMapGroupsInPandas") == 1
+
+
 def test_registered_projection_shares_out_every_title(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     rows = jobs.season_projection(spark, folder)
