@@ -170,6 +170,12 @@ def test_repeated_passages_match_brute_force_where_others_share_a_part(spark):
     assert len(covered) >= 12 * 60 and sorted(got) == sorted(covered)
 
 
+def test_repeated_passages_shuffle_their_windows_once(spark):
+    text = " ".join(prose(5, 80))
+    plan = repeated_passages(table(spark, [text, text]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(window") == 1
+
+
 def test_boilerplate_goes_and_copied_documents_stay(spark):
     own = [[" ".join(prose(100 + 10 * i + j, 9)) for j in range(3)] for i in range(8)]
     texts = ["\n".join([*lines, f"Page {i} of 99"]) for i, lines in enumerate(own)]

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.words import blocks, mix
@@ -111,8 +111,10 @@ def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
     windows = _windows(texts.join(wanted, "doc_id"), least).checkpoint()
     each = windows.select("doc_id", "start", F.posexplode("windows").alias("after", "window")).select(
         "doc_id", (F.col("start") + F.col("after")).alias("at"), "window")
-    common = each.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("window")
-    found = each.join(common, "window").groupBy("doc_id").agg(F.array_sort(F.collect_list("at")).alias("at"))
+    # Windows are by far the most rows, so they are shuffled once: documents are compared where equal windows meet.
+    same = Window.partitionBy("window")
+    common = each.withColumns({"low": F.min("doc_id").over(same), "high": F.max("doc_id").over(same)}).where("low < high")
+    found = common.groupBy("doc_id").agg(F.array_sort(F.collect_list("at")).alias("at"))
     # A passage ends where the next window neither overlaps nor touches.
     firsts = F.filter("at", lambda x, i: F.coalesce(x - F.get("at", i - 1) > least, F.lit(True)))
     lasts = F.filter("at", lambda x, i: F.coalesce(F.get("at", i + 1) - x > least, F.lit(True)))
