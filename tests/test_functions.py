@@ -174,3 +174,13 @@ def test_connected_groups(spark):
     got = {(r["k"], r["node"]): r["group"] for r in connected_groups(df, ["k"]).collect()}
     assert got == {(1, "a"): "a", (1, "b"): "a", (1, "c"): "a", (1, "d"): "a", (1, "x"): "x", (1, "y"): "x",
                    (2, "a"): "a", (2, "z"): "a"}
+
+
+def test_few_links_connect_the_same_nodes(spark):
+    from touchline.operators.relational import connected_groups, few_links
+
+    league = [("x", a, b) for a in range(12) for b in range(12) if a != b]
+    edges = spark.createDataFrame([*league, ("x", 20, 21), ("x", 22, 21), ("y", 5, 5)], "k string, a long, b long")
+    few = few_links(edges, ["k"])
+    assert few.where("a < 12 and k = 'x'").count() == 12
+    assert sorted(connected_groups(few, ["k"]).collect()) == sorted(connected_groups(edges, ["k"]).collect())

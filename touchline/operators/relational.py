@@ -122,6 +122,18 @@ def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.when(d != 0, n.cast("double") / d.cast("double"))
 
 
+def few_links(edges: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    """Edges (key..., a, b) that connect the same nodes, about one per node, for graphs with many links per node.
+
+    All neighbours of a node ``a``, and the node itself, are linked to the smallest of them instead of to
+    ``a``.  The result is checkpointed, so ``connected_groups`` can read it repeatedly.
+    """
+    checkpoint_root(edges.sparkSession)
+    lowest = F.least("a", F.min("b").over(Window.partitionBy(*key, "a")))
+    return edges.where("a is not null and b is not null").select(*key, F.array("a", "b").alias("ends"), lowest.alias("b")).select(
+        *key, F.explode("ends").alias("a"), "b").distinct().checkpoint()
+
+
 def connected_groups(edges: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     """Connected components of an undirected graph per ``key``: (key..., node, group).
 

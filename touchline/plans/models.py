@@ -18,11 +18,11 @@ import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import parsing as P
-from touchline.operators.relational import connected_groups, safe_ratio
+from touchline.operators.relational import connected_groups, few_links, safe_ratio
 
 SCOPE = ["competition_id", "season"]
 TEST_SEASONS = ("2022/2023", "2023/2024")
@@ -165,8 +165,8 @@ def team_strength_model(matches: DataFrame) -> DataFrame:
         F.sum("home_team_goal_count").alias("hg"),
         F.sum("away_team_goal_count").alias("ag"),
     )
-    links = pairs.select(*SCOPE, F.col("home_team_name").alias("a"), F.col("away_team_name").alias("b"))
-    groups = connected_groups(links, SCOPE).withColumnRenamed("node", "home_team_name")
+    links = matches.select(*SCOPE, F.col("home_team_name").alias("a"), F.col("away_team_name").alias("b"))
+    groups = connected_groups(few_links(links, SCOPE), SCOPE).withColumnRenamed("node", "home_team_name")
     return pairs.join(groups, [*SCOPE, "home_team_name"]).groupBy(*SCOPE, "group").applyInPandas(_poisson_fitter(), STRENGTH_SCHEMA)
 
 
