@@ -11,6 +11,7 @@ from touchline.plans import changes as CH
 from touchline.plans import cleanse as C
 from touchline.plans import marts as M
 from touchline.plans import match_analytics as MA
+from touchline.plans import models as MO
 from touchline.plans import quality as Q
 from touchline.plans import team_analytics as TA
 from touchline.sources import raw as R
@@ -50,6 +51,11 @@ def test_cleansing_sorts_rows_once_after_the_shuffle_without_a_column_per_count(
     assert "counts" in shuffled and not {*C.REQUIRED_COUNTS, *C.OPTIONAL_COUNTS} & {*shuffled}
 
 
+def test_forecast_reads_crowds_once_for_each_kind_of_median(spark, stored):
+    competitions = spark.createDataFrame([(1, 1)], "competition_id long, tier long")
+    assert len(re.findall(r"FileScan parquet", physical(MO.attendance_forecast(stored, competitions)))) <= 5
+
+
 def test_sparse_columns_are_counted_without_sorting_raw_texts(spark, data_root, raw):
     competitions = R.read_competitions(spark, os.path.join(data_root, "sf0.001"))
     assert "SortAggregate" not in physical(Q.columns_below_count(raw, competitions))

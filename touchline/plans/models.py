@@ -237,30 +237,27 @@ def attendance_forecast(matches: DataFrame, competitions: DataFrame,
     """
     first_test = min(test_seasons)
     train = matches.where((F.col("season") < first_test) & F.col("attendance").isNotNull())
-    host_all = train.groupBy("competition_id", F.col("home_team_name").alias("team")).agg(
+    host = ["competition_id", "home_team_name"]
+    # One row per host: crowds are dealt by host once for both medians.
+    crowds = train.select(*host, "season", "attendance").withColumn("last_season", F.max("season").over(Window.partitionBy(*host)))
+    hosts = crowds.groupBy(*host).agg(
         F.percentile_approx("attendance", 0.5, 10000).alias("host_median"),
-        F.max("season").alias("last_season"),
-    )
-    last = train.join(host_all.select("competition_id", F.col("team").alias("home_team_name"), "last_season"),
-                      ["competition_id", "home_team_name"]).where(F.col("season") == F.col("last_season"))
-    host_last = last.groupBy("competition_id", F.col("home_team_name").alias("team")).agg(
-        F.percentile_approx("attendance", 0.5, 10000).alias("host_last_median"))
+        F.percentile_approx(F.when(F.col("season") == F.col("last_season"), F.col("attendance")), 0.5, 10000).alias("host_last_median"))
     comp = train.groupBy("competition_id").agg(F.percentile_approx("attendance", 0.5, 10000).alias("comp_median"))
     tiers = competitions.select("competition_id", "tier")
     tier = train.join(tiers, "competition_id").groupBy("tier").agg(
         F.percentile_approx("attendance", 0.5, 10000).alias("tier_median"))
-    ratio = train.join(host_all.select("competition_id", F.col("team").alias("home_team_name"), "host_median"),
-                       ["competition_id", "home_team_name"]).select(
+    # One short row per competition; joining matches by tier would bring them to one task for each of the few tiers.
+    levels = tiers.join(tier, "tier", "left").join(comp, "competition_id", "full").select("competition_id", "comp_median", "tier_median")
+    host_median = F.percentile_approx("attendance", 0.5, 10000).over(Window.partitionBy(*host))
+    ratio = train.select(*host, "away_team_name", "attendance", host_median.alias("host_median")).select(
         "competition_id", F.col("away_team_name").alias("team"), safe_ratio("attendance", "host_median").alias("r")).where("r is not null")
     visitor = ratio.groupBy("competition_id", "team").agg(
         F.percentile_approx("r", 0.5, 10000).alias("visitor_factor"), F.count(F.lit(1)).alias("visits"))
     test = matches.where(F.col("season").isin(*test_seasons)).select(*SCOPE, "home_team_name", "away_team_name")
     joined = (
-        test.join(host_all.withColumnRenamed("team", "home_team_name"), ["competition_id", "home_team_name"], "left")
-        .join(host_last.withColumnRenamed("team", "home_team_name"), ["competition_id", "home_team_name"], "left")
-        .join(comp, "competition_id", "left")
-        .join(tiers, "competition_id", "left")
-        .join(tier, "tier", "left")
+        test.join(hosts, host, "left")
+        .join(F.broadcast(levels), "competition_id", "left")
         .join(visitor.withColumnRenamed("team", "away_team_name"), ["competition_id", "away_team_name"], "left")
     )
     shrink = F.coalesce(F.col("visits"), F.lit(0)) / (F.coalesce(F.col("visits"), F.lit(0)) + F.lit(3.0))
