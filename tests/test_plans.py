@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from touchline.operators import relational
 from touchline.operators.schema import promote_header
 from touchline.plans import changes as CH
 from touchline.plans import cleanse as C
@@ -51,6 +52,11 @@ def test_cleansing_sorts_rows_once_after_the_shuffle_without_a_column_per_count(
     assert "counts" in shuffled and not {*C.REQUIRED_COUNTS, *C.OPTIONAL_COUNTS} & {*shuffled}
 
 
+def test_more_rows_are_cleansed_by_more_tasks(raw, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_SORT", 10)
+    assert re.search(rf"Exchange hashpartitioning\(.*, {-(-raw.count() // 10)}\)", physical(C.cleanse_matches(raw)))
+
+
 def test_forecast_reads_crowds_once_for_each_kind_of_median(spark, stored):
     competitions = spark.createDataFrame([(1, 1)], "competition_id long, tier long")
     assert len(re.findall(r"FileScan parquet", physical(MO.attendance_forecast(stored, competitions)))) <= 5

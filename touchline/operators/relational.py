@@ -19,6 +19,8 @@ from touchline.functions import parsing as P
 from touchline.sources.catalog import checkpoint_root
 
 SCOPE = ["competition_id", "season"]
+#: Match rows that one task sorts in about 125 MB.
+ROWS_PER_SORT = 250_000
 
 
 #: A team's own figures by their name in match rows, and its opponent's.
@@ -107,6 +109,16 @@ def broadcast_if_few(df: DataFrame, rows: int = 5000) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def deal_rows(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Deal about ``rows`` wide rows by ``keys`` to so many tasks that each can sort its share in memory.
+
+    Up to the session's number of shuffle partitions, Spark chooses the number itself.
+    """
+    tasks = -(-rows // ROWS_PER_SORT)
+    few = tasks <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(*keys) if few else df.repartition(tasks, *keys)
+
+
 def spread_work(df: DataFrame, *keys: str) -> DataFrame:
     """Deal rows to all shuffle partitions, by ``keys`` if given, for steps that cost far more than their bytes suggest.
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import parsing as P
+from touchline.operators.relational import deal_rows
 
 MATCH_KEY = ["competition_id", "season", "home_team_name", "away_team_name"]
 DELIVERY_COLUMNS = ["delivery_ingested_at", "delivery_source_file", "delivery_line_no"]
@@ -99,16 +100,17 @@ def quarantine(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS).dropDuplicates(["source_file", "line_no"])
 
 
-def latest_per_match(df: DataFrame) -> DataFrame:
+def latest_per_match(df: DataFrame, rows: int = 0) -> DataFrame:
     """Keep, per match key, the row with the greatest delivery (ingested_at, source_file, line_no).
 
     A ``max`` over rows that begin with their delivery.  Rows are dealt by match key first: Spark
     sorts rows this wide to aggregate them, and few matches are delivered twice, so aggregating
-    before the shuffle as well would sort, and spill, every input split for next to nothing.
+    before the shuffle as well would sort, and spill, every input split for next to nothing.  ``rows``,
+    if known, is about how many there are; many rows are dealt to more tasks, so that none spills.
     """
     payload = [c for c in df.columns if c not in (*MATCH_KEY, *DELIVERY_COLUMNS)]
     return (
-        df.repartition(*MATCH_KEY)
+        deal_rows(df, rows, *MATCH_KEY)
         .groupBy(*MATCH_KEY)
         .agg(F.max(F.struct(*DELIVERY_COLUMNS, *payload)).alias("_w"))
         .select(*[F.col(c) if c in MATCH_KEY else F.col(f"_w.{c}") for c in df.columns])
@@ -166,7 +168,8 @@ def valid_deliveries(validated: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
 
 def cleanse_validated(validated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed cleansed matches (plus ``delivery_*`` and ``raw_<keep>`` columns) from validated rows."""
-    winners = latest_per_match(valid_deliveries(validated, keep))
+    # Without columns, rows are counted from the footers of stored files.
+    winners = latest_per_match(valid_deliveries(validated, keep), validated.count())
     counts = F.from_csv("counts", ", ".join(f"{c} long" for c in COUNTS))
     return winners.withColumn("counts", counts).select(*_typed_columns(keep))
 
